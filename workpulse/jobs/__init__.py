@@ -27,7 +27,7 @@ DEFAULT_TOP_K = 3
 def reference_sql(job: str) -> str:
     """Reference SQL of ``job`` with the default parameters filled in."""
     text = resources.files(__package__).joinpath(f"{job}.sql").read_text()
-    return Template(text).substitute(AS_OF=DEFAULT_AS_OF, HOURS=DEFAULT_HOURS, TOP_K=DEFAULT_TOP_K)
+    return Template(text).safe_substitute(AS_OF=DEFAULT_AS_OF, HOURS=DEFAULT_HOURS, TOP_K=DEFAULT_TOP_K)
 
 
 def reference_sql_jobs() -> list[str]:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from workpulse.jobs import reports
-
-JOBS = {
-    name: getattr(module, name)
-    for module in (reports,)
-    for name in dir(module)
-    if not name.startswith("_") and callable(getattr(module, name))
-    and getattr(getattr(module, name), "__module__", "") == module.__name__
-}
+from workpulse.jobs import lake, quality, reports, staff, topics
+
+JOB_MODULES = (reports, staff, quality, topics, lake)
+
+
+def _public_jobs(module) -> dict:
+    return {
+        name: fn for name, fn in vars(module).items()
+        if not name.startswith("_") and callable(fn) and getattr(fn, "__module__", "") == module.__name__
+        and not name.startswith("stage_")
+    }
+
+
+JOBS = {name: fn for module in JOB_MODULES for name, fn in _public_jobs(module).items()}

@@ -18,6 +18,9 @@ SESSION_SETTINGS = {
     # Parquet timestamps as INT64 micros so row groups carry usable min/max
     # statistics and time filters can skip them.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Topic payloads with a repeated key still parse; the last value wins, as
+    # in common JSON readers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
