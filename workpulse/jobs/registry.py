@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from workpulse.jobs import lake, quality, reports, staff, topics
+from workpulse.jobs import intervals, lake, quality, reports, staff, topics
 
-JOB_MODULES = (reports, staff, quality, topics, lake)
+JOB_MODULES = (reports, staff, quality, topics, lake, intervals)
 
 
 def _public_jobs(module) -> dict:
