@@ -102,33 +102,53 @@ def _islands(rows: DataFrame, group_cols: list[str], start: str, reach: Column,
     return chunked_scan(flagged, group_cols, chunk, order, F.col("_island_start"), "max", "island_start")
 
 
+def merge_spans(spans: DataFrame, group_cols: list[str], touching_merges: bool,
+                chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Merge weighted spans ``(start, reach, weight)`` per group into maximal spans.
+
+    With ``touching_merges`` spans are closed and merge when they overlap or
+    touch; otherwise they are half-open and merge only when they overlap.
+    Returns the group columns, ``span_start``, ``span_end`` and the summed
+    ``weight`` of each merged span.
+    """
+    if touching_merges:
+        def new_island(s, prev_reach):
+            return s > prev_reach
+    else:
+        def new_island(s, prev_reach):
+            return s >= prev_reach
+    islands = _islands(spans, group_cols, "start", F.col("reach"), new_island, chunk_seconds)
+    return (islands.groupBy(*group_cols, F.col("island_start").alias("span_start"))
+            .agg(F.max("reach").alias("span_end"), F.sum("weight").cast("bigint").alias("weight")))
+
+
 def merge_busy_intervals(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Maximal busy periods per employee from overlapping or touching intervals.
 
     Closed intervals merge when they overlap or touch, so a row opens a new
     period only when it starts strictly after every earlier row has ended.
     """
-    usable = usable_intervals(activity).select("employees_id", "start_date", "end_date")
-    islands = _islands(usable, ["employees_id"], "start_date", F.col("end_date"),
-                       lambda s, prev_end: s > prev_end, chunk_seconds)
-    return (islands.groupBy("employees_id", F.col("island_start").alias("busy_start"))
-            .agg(F.max("end_date").alias("busy_end"), F.count(F.lit(1)).alias("events")))
+    spans = usable_intervals(activity).select(
+        "employees_id", F.col("start_date").alias("start"), F.col("end_date").alias("reach"),
+        F.lit(1).cast("bigint").alias("weight"))
+    return merge_spans(spans, ["employees_id"], True, chunk_seconds).select(
+        "employees_id", F.col("span_start").alias("busy_start"), F.col("span_end").alias("busy_end"),
+        F.col("weight").alias("events"))
 
 
 def sessionize(activity: DataFrame, gap_minutes: int = 30, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Activity sessions per employee with an inactivity gap.
 
     Each event covers ``[start, start + gap)``; events whose spans overlap,
-    directly or through others, form one session.  Spans of equal length
-    overlap exactly when the next start is less than ``gap`` after the
-    previous one.
+    directly or through others, form one session.
     """
     gap = F.make_dt_interval(mins=F.lit(int(gap_minutes)))
-    rows = activity.select("employees_id", "start_date")
-    islands = _islands(rows, ["employees_id"], "start_date", F.col("start_date") + gap,
-                       lambda s, prev_reach: s >= prev_reach, chunk_seconds)
-    return (islands.groupBy("employees_id", F.col("island_start").alias("session_start"))
-            .agg((F.max("start_date") + gap).alias("session_end"), F.count(F.lit(1)).alias("events")))
+    spans = activity.select(
+        "employees_id", F.col("start_date").alias("start"), (F.col("start_date") + gap).alias("reach"),
+        F.lit(1).cast("bigint").alias("weight"))
+    return merge_spans(spans, ["employees_id"], False, chunk_seconds).select(
+        "employees_id", F.col("span_start").alias("session_start"), F.col("span_end").alias("session_end"),
+        F.col("weight").alias("events"))
 
 
 def shift_lengths(activity: DataFrame, chunk_seconds: int = 86400) -> DataFrame:
