@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from workpulse.jobs import intervals, lake, quality, reports, sinks, staff, streams, topics
+from workpulse.jobs import intervals, lake, quality, reports, simulate, sinks, staff, streams, topics
 
-JOB_MODULES = (reports, staff, quality, topics, lake, intervals, sinks, streams)
+JOB_MODULES = (reports, staff, quality, topics, lake, intervals, sinks, streams, simulate)
 
 
 def _public_jobs(module) -> dict:

@@ -158,3 +158,21 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return agg.approx_duration_quantiles(activity, catalog)
 
 
+
+
+# An example analyst question over the registered views: minutes and events
+# per department and category.
+ANALYST_QUERY = """
+SELECT department_name, category, count(*) AS events, sum(duration_minutes) AS minutes
+FROM employees_activity
+GROUP BY department_name, category
+"""
+
+
+def sql_over_activity_views(spark: SparkSession, root: str, query: str = ANALYST_QUERY) -> DataFrame:
+    """Analyst SQL over raw and enriched activity registered as views."""
+    from workpulse.plans.views import register_activity_views, run_sql
+
+    activity, staff, departments, catalog = tables(spark, root, *ENRICH_TABLES)
+    register_activity_views(activity, staff, departments, catalog)
+    return run_sql(spark, query)
