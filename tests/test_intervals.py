@@ -67,3 +67,18 @@ def test_shift_lengths_do_not_depend_on_chunk_width(spark, odd):
     df = read_table(spark, odd, "activity_log")
     assert (canonical_rows(intervals.shift_lengths(df, chunk_seconds=3600).collect())
             == canonical_rows(intervals.shift_lengths(df, chunk_seconds=30 * 86400).collect()))
+
+
+def test_top_k_with_ties_matches_a_full_rank(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from workpulse.operators.aggregates import top_k_with_ties
+
+    # Made-up totals with many ties and one large group.
+    rows = [("big", i, (i * 7919) % 23) for i in range(2000)] + [("small", i, i % 3) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, member long, v long")
+    got = top_k_with_ties(df, ["g"], "v", 3, "member", buckets=16)
+    full = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())).cast("int"))
+    want = full.where("rank <= 3")
+    assert canonical_rows(got.select("g", "member", "v", "rank").collect()) == canonical_rows(want.collect())

@@ -67,8 +67,7 @@ def parsed_payload(payload: Column) -> Column:
     return F.try_parse_json(payload)
 
 
-def rejection_reason(v: Column, spec: RecordSpec) -> Column:
-    """Null for a valid record, otherwise the failed checks joined by '; '."""
+def _reason_of(v: Column, spec: RecordSpec) -> Column:
     is_object = F.coalesce(F.startswith(_kind(v), F.lit("OBJECT")), F.lit(False))
     problems = [F.when(v.isNull(), F.lit("payload is not valid JSON")),
                 F.when(v.isNotNull() & ~is_object, F.lit("payload is not a JSON object"))]
@@ -81,6 +80,16 @@ def rejection_reason(v: Column, spec: RecordSpec) -> Column:
     return F.when(joined != F.lit(""), joined)
 
 
+def rejection_reason(payload: Column, spec: RecordSpec) -> Column:
+    """Null for a valid record, otherwise the failed checks joined by '; '.
+
+    The payload is parsed once and bound to a lambda variable, so the many
+    field checks share one parse even where the optimizer copies the whole
+    expression (for example into a filter pushed below the projection).
+    """
+    return F.transform(F.array(parsed_payload(payload)), lambda v: _reason_of(v, spec))[0]
+
+
 def typed_fields(v: Column, spec: RecordSpec) -> list[Column]:
     """The record's fields as typed columns (epoch milliseconds become timestamps)."""
     out = []
@@ -104,7 +113,7 @@ def validate_messages(messages: DataFrame, spec: RecordSpec) -> DataFrame:
     """
     topic = messages.where(F.col("topic") == spec.topic)
     parsed = topic.withColumn("_v", parsed_payload(F.col("payload")))
-    reasoned = parsed.withColumn("reason", rejection_reason(F.col("_v"), spec))
+    reasoned = parsed.withColumn("reason", rejection_reason(F.col("payload"), spec))
     return reasoned.select(
         "msg_key", "topic", "kafka_partition", "kafka_offset", "published_at", "payload",
         F.col("reason").isNull().alias("valid"), "reason",

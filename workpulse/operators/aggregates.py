@@ -88,14 +88,34 @@ def department_category_rollup(enriched: DataFrame) -> DataFrame:
 def top_workers_per_department(enriched: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` employees with the most work minutes per department, ties kept.
 
-    The rank window runs over per-employee totals (one row per employee and
-    department), never over events.
+    The ranking runs over per-employee totals, never over events, and in
+    two phases so a department with millions of employees is not ranked in
+    one task.
     """
     totals = (in_category(enriched, "work").groupBy("department_name", "employees_id")
               .agg(F.sum("duration_minutes").cast("bigint").alias("total_minutes"))
               .where(F.col("total_minutes").isNotNull()))
-    w = Window.partitionBy("department_name").orderBy(F.col("total_minutes").desc())
-    return totals.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
+    return top_k_with_ties(totals, ["department_name"], "total_minutes", k, "employees_id")
+
+
+def top_k_with_ties(df: DataFrame, group_cols: list[str], value_col: str, k: int, member_col: str,
+                    buckets: int = 64) -> DataFrame:
+    """Rows whose ``rank`` (1 + members of the group with a strictly larger value) is at most ``k``.
+
+    Exact, without ranking a whole group in one task.  Members are first
+    spread over ``buckets`` hash buckets per group and only each bucket's top
+    ``k`` (ties kept) survive: a member of the global top ``k`` is in its
+    bucket's top ``k``, and every member ranked above it survives too, so
+    ranking the survivors (at most about ``buckets * k`` per group) gives
+    the exact global rank.
+    """
+    value = F.col(value_col)
+    bucket = F.pmod(F.xxhash64(F.col(member_col)), F.lit(buckets))
+    local = Window.partitionBy(*group_cols, bucket).orderBy(value.desc())
+    survivors = df.withColumn("_local_rank", F.rank().over(local)).where(F.col("_local_rank") <= k)
+    overall = Window.partitionBy(*group_cols).orderBy(value.desc())
+    return (survivors.withColumn("rank", F.rank().over(overall).cast("int"))
+            .where(F.col("rank") <= k).drop("_local_rank"))
 
 
 def hourly_location_starts(activity: DataFrame) -> DataFrame:

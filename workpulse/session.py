@@ -24,10 +24,18 @@ SESSION_SETTINGS = {
 }
 
 
+# Streaming state kept in RocksDB spills to local disk instead of the JVM
+# heap; applied only where a session has not chosen a provider (an existing
+# checkpoint keeps the provider it was written with).
+STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs depend on and return the session."""
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
     return spark
 
 
