@@ -60,13 +60,16 @@ def test_result_does_not_depend_on_chunk_width(spark, odd, op):
     fn = getattr(intervals, op)
     fine = canonical_rows(fn(df, chunk_seconds=60).collect())
     coarse = canonical_rows(fn(df, chunk_seconds=7 * 86400).collect())
-    assert fine == coarse
+    # A tiny row target makes every busy group "hot" and narrows its chunks.
+    narrowed = canonical_rows(fn(df, chunk_seconds=7 * 86400, target_rows=20).collect())
+    assert fine == coarse == narrowed
 
 
 def test_shift_lengths_do_not_depend_on_chunk_width(spark, odd):
     df = read_table(spark, odd, "activity_log")
     assert (canonical_rows(intervals.shift_lengths(df, chunk_seconds=3600).collect())
-            == canonical_rows(intervals.shift_lengths(df, chunk_seconds=30 * 86400).collect()))
+            == canonical_rows(intervals.shift_lengths(df, chunk_seconds=30 * 86400).collect())
+            == canonical_rows(intervals.shift_lengths(df, chunk_seconds=30 * 86400, target_rows=5).collect()))
 
 
 def test_top_k_with_ties_matches_a_full_rank(spark):

@@ -6,7 +6,7 @@ WITH m AS (
   FROM activity_log
 ), g AS (
   SELECT *, sum(CASE WHEN prev_s IS NULL OR s >= prev_s + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
-              OVER (PARTITION BY employees_id ORDER BY s ROWS UNBOUNDED PRECEDING) AS grp
+              OVER (PARTITION BY employees_id ORDER BY s RANGE UNBOUNDED PRECEDING) AS grp
   FROM m
 )
 SELECT employees_id, min(s) AS session_start, max(s) + INTERVAL 30 MINUTE AS session_end, count(*) AS events

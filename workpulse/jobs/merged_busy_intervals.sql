@@ -8,7 +8,7 @@ WITH u AS (
   FROM u
 ), g AS (
   SELECT *, sum(CASE WHEN prev_end IS NULL OR s > prev_end THEN 1 ELSE 0 END)
-              OVER (PARTITION BY employees_id ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS grp
+              OVER (PARTITION BY employees_id ORDER BY s, e RANGE UNBOUNDED PRECEDING) AS grp
   FROM m
 )
 SELECT employees_id, min(s) AS busy_start, max(e) AS busy_end, count(*) AS events

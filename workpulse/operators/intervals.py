@@ -11,22 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workpulse.functions.time import utc_day
-from workpulse.operators.scan import chunked_scan
+from workpulse.operators.scan import DEFAULT_TARGET_ROWS, add_time_chunks, chunked_scan
 
 DEFAULT_CHUNK_SECONDS = 3600
 
 
-def time_chunk(ts: Column, seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
-    """Index of the ``seconds``-wide UTC time slice holding ``ts``."""
-    return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
-
-
 def usable_intervals(activity: DataFrame) -> DataFrame:
     """Rows with a known end not before their start."""
     return activity.where(F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date")))
 
 
-def peak_concurrency(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def peak_concurrency(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                     target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Largest number of simultaneous activities per location and start day.
 
     Each positive-length interval ``[start, end)`` becomes a +1 event at its
@@ -44,12 +40,14 @@ def peak_concurrency(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SEC
             F.struct(F.col("end_date").alias("t"), F.lit(-1).alias("delta")),
         )).alias("e"),
     ).select("location", "day", F.col("e.t").alias("t"), F.col("e.delta").alias("delta"))
-    running = chunked_scan(edges, ["location", "day"], time_chunk(F.col("t"), chunk_seconds),
+    chunked = add_time_chunks(edges, ["location", "day"], F.col("t"), chunk_seconds, target_rows)
+    running = chunked_scan(chunked, ["location", "day"], "_chunk",
                            [F.col("t"), F.col("delta")], F.col("delta"), "sum", "open")
     return running.groupBy("location", "day").agg(F.max("open").cast("bigint").alias("peak"))
 
 
-def overlapping_pairs(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def overlapping_pairs(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                      target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Per employee: usable events and unordered pairs of them sharing an instant.
 
     Among ``m`` positive-length intervals, the pairs that do not overlap are
@@ -71,7 +69,8 @@ def overlapping_pairs(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SE
             F.struct(F.col("start_date").alias("t"), F.lit(1).alias("kind")),
         )).alias("e"),
     ).select("employees_id", F.col("e.t").alias("t"), F.col("e.kind").alias("kind"))
-    ends_before = chunked_scan(edges, ["employees_id"], time_chunk(F.col("t"), chunk_seconds),
+    chunked = add_time_chunks(edges, ["employees_id"], F.col("t"), chunk_seconds, target_rows)
+    ends_before = chunked_scan(chunked, ["employees_id"], "_chunk",
                                [F.col("t"), F.col("kind")], (F.col("kind") == 0).cast("bigint"),
                                "sum", "ends_so_far")
     disjoint = (ends_before.where(F.col("kind") == 1).groupBy("employees_id")
@@ -84,26 +83,27 @@ def overlapping_pairs(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SE
 
 
 def _islands(rows: DataFrame, group_cols: list[str], start: str, reach: Column, new_island,
-             chunk_seconds: int) -> DataFrame:
+             chunk_seconds: int, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Assign each row the start of its island.
 
     ``reach`` is how far a row extends; a row starts a new island when
     ``new_island(start, previous_reach)`` holds, where ``previous_reach`` is
     the largest reach among the rows before it.
     """
-    chunk = time_chunk(F.col(start), chunk_seconds)
     order = [F.col(start), F.col("_reach")]
-    with_reach = rows.withColumn("_reach", reach)
-    prev = chunked_scan(with_reach, group_cols, chunk, order, F.col("_reach"), "max", "_prev_reach",
+    with_reach = add_time_chunks(rows.withColumn("_reach", reach), group_cols, F.col(start),
+                                 chunk_seconds, target_rows)
+    prev = chunked_scan(with_reach, group_cols, "_chunk", order, F.col("_reach"), "max", "_prev_reach",
                         include_current=False)
     flagged = prev.withColumn(
         "_island_start",
         F.when(F.col("_prev_reach").isNull() | new_island(F.col(start), F.col("_prev_reach")), F.col(start)))
-    return chunked_scan(flagged, group_cols, chunk, order, F.col("_island_start"), "max", "island_start")
+    return chunked_scan(flagged, group_cols, "_chunk", order, F.col("_island_start"), "max",
+                        "island_start").drop("_chunk")
 
 
 def merge_spans(spans: DataFrame, group_cols: list[str], touching_merges: bool,
-                chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+                chunk_seconds: int = DEFAULT_CHUNK_SECONDS, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Merge weighted spans ``(start, reach, weight)`` per group into maximal spans.
 
     With ``touching_merges`` spans are closed and merge when they overlap or
@@ -117,12 +117,13 @@ def merge_spans(spans: DataFrame, group_cols: list[str], touching_merges: bool,
     else:
         def new_island(s, prev_reach):
             return s >= prev_reach
-    islands = _islands(spans, group_cols, "start", F.col("reach"), new_island, chunk_seconds)
+    islands = _islands(spans, group_cols, "start", F.col("reach"), new_island, chunk_seconds, target_rows)
     return (islands.groupBy(*group_cols, F.col("island_start").alias("span_start"))
             .agg(F.max("reach").alias("span_end"), F.sum("weight").cast("bigint").alias("weight")))
 
 
-def merge_busy_intervals(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def merge_busy_intervals(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                         target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Maximal busy periods per employee from overlapping or touching intervals.
 
     Closed intervals merge when they overlap or touch, so a row opens a new
@@ -131,12 +132,13 @@ def merge_busy_intervals(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK
     spans = usable_intervals(activity).select(
         "employees_id", F.col("start_date").alias("start"), F.col("end_date").alias("reach"),
         F.lit(1).cast("bigint").alias("weight"))
-    return merge_spans(spans, ["employees_id"], True, chunk_seconds).select(
+    return merge_spans(spans, ["employees_id"], True, chunk_seconds, target_rows).select(
         "employees_id", F.col("span_start").alias("busy_start"), F.col("span_end").alias("busy_end"),
         F.col("weight").alias("events"))
 
 
-def sessionize(activity: DataFrame, gap_minutes: int = 30, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+def sessionize(activity: DataFrame, gap_minutes: int = 30, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+               target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Activity sessions per employee with an inactivity gap.
 
     Each event covers ``[start, start + gap)``; events whose spans overlap,
@@ -146,12 +148,13 @@ def sessionize(activity: DataFrame, gap_minutes: int = 30, chunk_seconds: int =
     spans = activity.select(
         "employees_id", F.col("start_date").alias("start"), (F.col("start_date") + gap).alias("reach"),
         F.lit(1).cast("bigint").alias("weight"))
-    return merge_spans(spans, ["employees_id"], False, chunk_seconds).select(
+    return merge_spans(spans, ["employees_id"], False, chunk_seconds, target_rows).select(
         "employees_id", F.col("span_start").alias("session_start"), F.col("span_end").alias("session_end"),
         F.col("weight").alias("events"))
 
 
-def shift_lengths(activity: DataFrame, chunk_seconds: int = 86400) -> DataFrame:
+def shift_lengths(activity: DataFrame, chunk_seconds: int = 86400,
+                  target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Pair each arrival with the employee's next departure.
 
     The departure of an arrival at ``t`` is the employee's departure with the
@@ -168,14 +171,16 @@ def shift_lengths(activity: DataFrame, chunk_seconds: int = 86400) -> DataFrame:
     events = (arrivals.select("employees_id", "t", F.lit(0).alias("kind"), F.lit(None).cast("timestamp").alias("end_date"))
               .unionByName(leaving.select("employees_id", "t", F.lit(1).alias("kind"), "end_date")))
     departure = F.when(F.col("kind") == 1, F.struct(F.col("t").alias("dep_start"), F.col("end_date").alias("dep_end")))
-    with_dep = chunked_scan(events, ["employees_id"], time_chunk(F.col("t"), chunk_seconds),
+    chunked = add_time_chunks(events, ["employees_id"], F.col("t"), chunk_seconds, target_rows)
+    with_dep = chunked_scan(chunked, ["employees_id"], "_chunk",
                             [F.col("t"), F.col("kind")], departure, "min", "next_departure", reverse=True)
-    arrivals_with_dep = with_dep.where(F.col("kind") == 0)
+    arrivals_with_dep = with_dep.where(F.col("kind") == 0).drop("_chunk")
     # Next strictly later arrival, over distinct arrival times.
     distinct_times = arrivals.distinct()
-    next_arrival = chunked_scan(distinct_times, ["employees_id"], time_chunk(F.col("t"), chunk_seconds),
-                                [F.col("t")], F.col("t"), "min", "next_arrival", reverse=True,
-                                include_current=False)
+    next_arrival = chunked_scan(add_time_chunks(distinct_times, ["employees_id"], F.col("t"), chunk_seconds,
+                                                target_rows),
+                                ["employees_id"], "_chunk", [F.col("t")], F.col("t"), "min", "next_arrival",
+                                reverse=True, include_current=False).drop("_chunk")
     paired = arrivals_with_dep.join(next_arrival, ["employees_id", "t"], "left")
     dep_start = F.col("next_departure.dep_start")
     blocked = F.col("next_arrival").isNotNull() & (F.col("next_arrival") < dep_start)

@@ -22,6 +22,42 @@ from pyspark.sql import functions as F
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
+MICROS = 1_000_000
+# Groups with more rows than this get chunks narrower than the base width.
+DEFAULT_TARGET_ROWS = 1_000_000
+# At most this many hot groups are broadcast; their number is bounded by
+# total rows / target rows, so the cap is only reached beyond ~10^12 rows.
+MAX_BROADCAST_HOT_GROUPS = 1_000_000
+
+
+def add_time_chunks(df: DataFrame, group_cols: list[str], ts: Column, base_seconds: int,
+                    target_rows: int = DEFAULT_TARGET_ROWS, out_col: str = "_chunk") -> DataFrame:
+    """Add ``out_col``: the index of each row's time chunk within its group.
+
+    Chunks are ``base_seconds`` wide, except in groups holding more than
+    ``target_rows`` rows, whose chunks are narrowed (by powers of two) so that
+    an evenly spread group has about ``target_rows`` rows per chunk.  A group
+    holding a third of all events is thus cut into many tasks, while ordinary
+    groups keep wide chunks and a small summary.  The per-group statistics
+    are a hash aggregate; only the hot groups are kept, and there are at most
+    total rows / ``target_rows`` of them, so that list is broadcast.
+    """
+    micros = F.unix_micros(ts)
+    base = F.lit(int(base_seconds) * MICROS)
+    stats = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"),
+                                        F.max(micros).alias("_hi"))
+    # Width such that the group's span splits into about n / target chunks.
+    ideal = (F.col("_hi") - F.col("_lo") + 1) / (F.col("_n") / F.lit(target_rows))
+    halvings = F.greatest(F.lit(0), F.ceil(F.log2(base / F.greatest(ideal, F.lit(1.0)))))
+    hot = (stats.where(F.col("_n") > target_rows)
+           .select(*group_cols, F.greatest(F.lit(1), F.floor(base / F.pow(F.lit(2.0), halvings)))
+                   .cast("bigint").alias("_width")))
+    if hot.count() <= MAX_BROADCAST_HOT_GROUPS:
+        hot = F.broadcast(hot)
+    with_width = df.join(hot, group_cols, "left")
+    width = F.coalesce(F.col("_width"), base)
+    return with_width.withColumn(out_col, F.floor(micros / width).cast("bigint")).drop("_width")
+
 
 def _combine(how: str, carry: Column, local: Column) -> Column:
     if how == "sum":
@@ -31,21 +67,24 @@ def _combine(how: str, carry: Column, local: Column) -> Column:
     return F.least(carry, local)
 
 
-def chunked_scan(df: DataFrame, group_cols: list[str], chunk: Column, order_cols: list[Column],
+def chunked_scan(df: DataFrame, group_cols: list[str], chunk: Column | str, order_cols: list[Column],
                  value: Column, how: str, out_col: str, reverse: bool = False,
                  include_current: bool = True) -> DataFrame:
     """Add ``out_col``: the ``how`` aggregate of ``value`` over the rows before
     (or, with ``reverse``, after) each row of its group, in ``order_cols`` order.
 
     ``chunk`` must be non-decreasing along the order (for example the hour of
-    the ordering timestamp).  ``include_current`` adds the row itself and its
+    the ordering timestamp, or a column added by ``add_time_chunks``; a
+    column name is kept, so consecutive scans reuse one partitioning).  ``include_current`` adds the row itself and its
     peers (rows equal on the order keys).  Without it, the frame stops just
     before the row, so among peers the first one (in sort order) sees none of
     the others; use it only where peers are interchangeable.
     """
     agg = _AGGS[how]
-    keyed = df.withColumn("_chunk", chunk).withColumn("_value", value)
-    part = [*group_cols, "_chunk"]
+    chunk_col = chunk if isinstance(chunk, str) else "_chunk"
+    keyed = df if isinstance(chunk, str) else df.withColumn(chunk_col, chunk)
+    keyed = keyed.withColumn("_value", value)
+    part = [*group_cols, chunk_col]
     # An inclusive scan uses a RANGE frame so rows tied on the order keys
     # (peers) all see each other: the result must not depend on how a sort
     # happened to arrange equal keys.
@@ -63,5 +102,5 @@ def chunked_scan(df: DataFrame, group_cols: list[str], chunk: Column, order_cols
     carry_w = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(*carry_frame)
     carries = summaries.select(*part, agg("_chunk_value").over(carry_w).alias("_carry"))
     joined = local.join(carries, part, "inner")
-    return joined.withColumn(out_col, _combine(how, F.col("_carry"), F.col("_local"))).drop(
-        "_chunk", "_value", "_local", "_carry")
+    dropped = ["_value", "_local", "_carry"] + ([] if isinstance(chunk, str) else [chunk_col])
+    return joined.withColumn(out_col, _combine(how, F.col("_carry"), F.col("_local"))).drop(*dropped)

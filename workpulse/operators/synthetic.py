@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from workpulse.functions.time import as_timestamp
 
 INDEX_BUCKETS = 256
+# Rows per bucket aimed for by ``dense_index`` when the row count is known.
+ROWS_PER_INDEX_BUCKET = 1_000_000
 
 
 def draw(row_id: Column, seed: int, purpose: str, k) -> Column:
@@ -107,10 +109,11 @@ def generate_activity(staff: DataFrame, catalog: DataFrame, n: int, seed: int, a
     60 whole minutes; (location, action) is uniform over the catalog's pairs.
     """
     spark = staff.sparkSession
+    m = staff.count()
+    buckets = max(INDEX_BUCKETS, m // ROWS_PER_INDEX_BUCKET + 1)
     people = dense_index(staff.select("id", "created_at", "department_id", "full_name"),
-                         ["id", "created_at", "department_id", "full_name"]).select(
+                         ["id", "created_at", "department_id", "full_name"], buckets).select(
         F.col("row_index"), F.col("id").alias("employees_id"))
-    m = staff.count()
     slots = action_slots(catalog).cache()
     s = slots.count()
     if m == 0 or s == 0:
