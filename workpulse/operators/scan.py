@@ -25,9 +25,6 @@ _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 MICROS = 1_000_000
 # Groups with more rows than this get chunks narrower than the base width.
 DEFAULT_TARGET_ROWS = 1_000_000
-# At most this many hot groups are broadcast; their number is bounded by
-# total rows / target rows, so the cap is only reached beyond ~10^12 rows.
-MAX_BROADCAST_HOT_GROUPS = 1_000_000
 
 
 def add_time_chunks(df: DataFrame, group_cols: list[str], ts: Column, base_seconds: int,
@@ -39,8 +36,10 @@ def add_time_chunks(df: DataFrame, group_cols: list[str], ts: Column, base_secon
     an evenly spread group has about ``target_rows`` rows per chunk.  A group
     holding a third of all events is thus cut into many tasks, while ordinary
     groups keep wide chunks and a small summary.  The per-group statistics
-    are a hash aggregate; only the hot groups are kept, and there are at most
-    total rows / ``target_rows`` of them, so that list is broadcast.
+    are a hash aggregate; only the hot groups are kept.  There are at most
+    total rows / ``target_rows`` of them (a million hot groups, about 30 MB,
+    for 10^12 rows at the default target), so that list is broadcast and the
+    big side is never shuffled by group.
     """
     micros = F.unix_micros(ts)
     base = F.lit(int(base_seconds) * MICROS)
@@ -52,9 +51,7 @@ def add_time_chunks(df: DataFrame, group_cols: list[str], ts: Column, base_secon
     hot = (stats.where(F.col("_n") > target_rows)
            .select(*group_cols, F.greatest(F.lit(1), F.floor(base / F.pow(F.lit(2.0), halvings)))
                    .cast("bigint").alias("_width")))
-    if hot.count() <= MAX_BROADCAST_HOT_GROUPS:
-        hot = F.broadcast(hot)
-    with_width = df.join(hot, group_cols, "left")
+    with_width = df.join(F.broadcast(hot), group_cols, "left")
     width = F.coalesce(F.col("_width"), base)
     return with_width.withColumn(out_col, F.floor(micros / width).cast("bigint")).drop("_width")
 
