@@ -23,11 +23,23 @@ DEFAULT_AS_OF = "2024-03-29 01:00:00"
 DEFAULT_HOURS = 1
 DEFAULT_TOP_K = 3
 
+# A curated table is bootstrapped from the first window of the lake: the
+# first landing day.
+BOOTSTRAP_AS_OF = "2024-03-02 00:00:00"
+BOOTSTRAP_HOURS = 24
+
+JOB_PARAMETERS = {
+    "bootstrap_curated_activity": {"AS_OF": BOOTSTRAP_AS_OF, "HOURS": BOOTSTRAP_HOURS},
+    "bootstrap_curated_staff": {"AS_OF": BOOTSTRAP_AS_OF, "HOURS": BOOTSTRAP_HOURS},
+}
+
 
 def reference_sql(job: str) -> str:
-    """Reference SQL of ``job`` with the default parameters filled in."""
+    """Reference SQL of ``job`` with the job's default parameters filled in."""
     text = resources.files(__package__).joinpath(f"{job}.sql").read_text()
-    return Template(text).safe_substitute(AS_OF=DEFAULT_AS_OF, HOURS=DEFAULT_HOURS, TOP_K=DEFAULT_TOP_K)
+    params = {"AS_OF": DEFAULT_AS_OF, "HOURS": DEFAULT_HOURS, "TOP_K": DEFAULT_TOP_K}
+    params.update(JOB_PARAMETERS.get(job, {}))
+    return Template(text).safe_substitute(params)
 
 
 def reference_sql_jobs() -> list[str]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workpulse.functions.time import repair_millis_as_micros, time_partition_values as _partition_values
-from workpulse.jobs import DEFAULT_AS_OF, DEFAULT_HOURS
+from workpulse.jobs import BOOTSTRAP_AS_OF, BOOTSTRAP_HOURS, DEFAULT_AS_OF, DEFAULT_HOURS
 from workpulse.jobs._io import tables
 from workpulse.plans import layout as layout_plan
 from workpulse.plans import refresh as plan
@@ -105,15 +105,16 @@ def _fresh_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
-def bootstrap_curated_activity(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
-                               hours=DEFAULT_HOURS) -> DataFrame:
+def bootstrap_curated_activity(spark: SparkSession, root: str, as_of=BOOTSTRAP_AS_OF,
+                               hours=BOOTSTRAP_HOURS) -> DataFrame:
     """Create a curated activity table from the first window when it is absent."""
     (activity,) = tables(spark, root, "activity_log")
     location = scratch_path(spark, "bootstrap_activity")
     return plan.bootstrap_curated_activity(activity, _fresh_table_name("curated_activity"), as_of, hours, location)
 
 
-def bootstrap_curated_staff(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours=DEFAULT_HOURS) -> DataFrame:
+def bootstrap_curated_staff(spark: SparkSession, root: str, as_of=BOOTSTRAP_AS_OF,
+                            hours=BOOTSTRAP_HOURS) -> DataFrame:
     """Create a curated staff table from the first window when it is absent."""
     (staff,) = tables(spark, root, "staff")
     location = scratch_path(spark, "bootstrap_staff")

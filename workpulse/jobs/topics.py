@@ -17,13 +17,13 @@ def decode_activity_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_valid_activity_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Validation verdict and reason for every activity topic record."""
+    """Validation outcome and reason for every activity topic record."""
     (messages,) = tables(spark, root, "activity_messages")
     return validate_messages(messages, ACTIVITY_RECORD).select("kafka_partition", "kafka_offset", "valid", "reason")
 
 
 def split_valid_staff_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Validation verdict and reason for every staff topic record."""
+    """Validation outcome and reason for every staff topic record."""
     (messages,) = tables(spark, root, "activity_messages")
     return validate_messages(messages, STAFF_RECORD).select("kafka_partition", "kafka_offset", "valid", "reason")
 
