@@ -50,3 +50,25 @@ def test_valid_plus_rejected_is_every_message(spark, odd):
         assert valid.count() + rejected.count() == topic.count()
         keys = valid.select("kafka_partition", "kafka_offset").union(rejected.select("kafka_partition", "kafka_offset"))
         assert keys.distinct().count() == topic.select("kafka_partition", "kafka_offset").distinct().count()
+
+
+def test_employee_objects_flatten_to_records(spark):
+    from workpulse.functions.records import employee_records
+    from workpulse.schemas import STAFF_COLUMNS
+
+    # A made-up employee object with a nested department.
+    objects = spark.createDataFrame(
+        [(7, "Ada Example", "QA Engineer", "+1-555-0000000", (1, "IT"), dt.datetime(2024, 3, 1))],
+        "id int, full_name string, position string, phone_number string, "
+        "department struct<id: int, name: string>, created_at timestamp")
+    rec = employee_records(objects)
+    assert rec.columns == STAFF_COLUMNS
+    assert tuple(rec.first()) == (7, "Ada Example", "QA Engineer", "+1-555-0000000", 1, dt.datetime(2024, 3, 1))
+
+
+def test_text_times_normalize_with_nulls_for_junk(spark):
+    from workpulse.functions.time import normalize_times
+
+    df = spark.createDataFrame([("2024-03-01 10:00:00", "soon")], "start_date string, end_date string")
+    row = normalize_times(df, "start_date", "end_date").first()
+    assert row["start_date"] == dt.datetime(2024, 3, 1, 10, 0) and row["end_date"] is None

@@ -134,6 +134,28 @@ def split_valid(messages: DataFrame, spec: RecordSpec) -> tuple[DataFrame, DataF
     return valid, rejected
 
 
+def employee_records(employees: DataFrame) -> DataFrame:
+    """Flat staff records from employee objects.
+
+    The objects carry a nested ``department`` struct and the attribute names
+    ``position`` and ``phone_number``; records flatten the department to its
+    id and use the record field names.
+    """
+    return employees.select(
+        F.col("id").cast("bigint").alias("id"),
+        F.col("full_name"),
+        F.col("position").alias("employee_position"),
+        F.col("phone_number").alias("contact_info"),
+        F.col("department.id").cast("bigint").alias("department_id"),
+        F.col("created_at"),
+    )
+
+
+def activity_records(events: DataFrame) -> DataFrame:
+    """Activity records: the six record fields of event objects, in record order."""
+    return events.select(*ACTIVITY_RECORD.columns)
+
+
 def with_message_key(df: DataFrame, name: str = "msg_key") -> DataFrame:
     """A random UUID text key per record."""
     return df.withColumn(name, F.expr("uuid()"))

@@ -37,6 +37,21 @@ def hours_before(as_of, hours: int) -> Column:
     return as_timestamp(as_of) - F.make_dt_interval(hours=F.lit(int(hours)))
 
 
+def normalize_times(df, *cols: str):
+    """Cast interval endpoints to timestamps; unparsable text becomes null.
+
+    ``try_cast`` keeps bad values from failing the job under ANSI mode.
+    """
+    for c in cols:
+        df = df.withColumn(c, F.col(c).try_cast("timestamp"))
+    return df
+
+
+def with_window_bounds(df, as_of, hours: int, start_col: str = "window_start", end_col: str = "window_end"):
+    """Add the bounds of the trailing window ``(as_of - hours, as_of]`` as columns."""
+    return df.withColumn(start_col, hours_before(as_of, hours)).withColumn(end_col, as_timestamp(as_of))
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole epoch seconds of a timestamp, rounded down."""
     micros = F.unix_micros(ts)

@@ -86,13 +86,15 @@ def ingest_staff_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def _activity_stream(spark: SparkSession, root: str):
     configure(spark)
-    return stream_table(spark, root, "activity_log"), tables(spark, root, *STATIC_TABLES)
+    staff, departments, catalog = tables(spark, root, *STATIC_TABLES)
+    dims = aggregates.materialized_staff_dimension(staff, departments)
+    return stream_table(spark, root, "activity_log"), (dims, catalog)
 
 
 def hourly_department_complexity_stream(spark: SparkSession, root: str) -> DataFrame:
     """Department complexity per event hour, maintained continuously."""
-    activity, (staff, departments, catalog) = _activity_stream(spark, root)
-    agg = aggregates.hourly_department_complexity(activity, staff, departments, catalog)
+    activity, (dims, catalog) = _activity_stream(spark, root)
+    agg = aggregates.hourly_department_complexity(activity, dims, catalog)
     path = scratch_path(spark, "hourly_department_complexity")
     run_to_end(write_changelog(agg, path, f"{path}_checkpoint"))
     return latest_view(spark, path, ["window_start", "department_name"]).select(
@@ -101,8 +103,8 @@ def hourly_department_complexity_stream(spark: SparkSession, root: str) -> DataF
 
 def hourly_work_minutes_stream(spark: SparkSession, root: str) -> DataFrame:
     """Work minutes per employee per event hour, maintained continuously."""
-    activity, (staff, departments, catalog) = _activity_stream(spark, root)
-    agg = aggregates.hourly_work_minutes(activity, staff, departments, catalog)
+    activity, (dims, catalog) = _activity_stream(spark, root)
+    agg = aggregates.hourly_work_minutes(activity, dims, catalog)
     path = scratch_path(spark, "hourly_work_minutes")
     run_to_end(write_changelog(agg, path, f"{path}_checkpoint"))
     return latest_view(spark, path, ["window_start", "employees_id"]).select(
@@ -111,8 +113,8 @@ def hourly_work_minutes_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def watermarked_hourly_stats(spark: SparkSession, root: str, delay: str = "2 hours") -> DataFrame:
     """Hourly department complexity behind an event-time watermark: closed windows only."""
-    activity, (staff, departments, catalog) = _activity_stream(spark, root)
-    agg = aggregates.watermarked_hourly_complexity(activity, staff, departments, catalog, delay)
+    activity, (dims, catalog) = _activity_stream(spark, root)
+    agg = aggregates.watermarked_hourly_complexity(activity, dims, catalog, delay)
     path = scratch_path(spark, "watermarked_hourly_stats")
     run_to_end(topics.start_file_sink(agg, path, f"{path}_checkpoint"))
     return spark.read.schema(agg.schema).parquet(path)
@@ -139,10 +141,10 @@ def activity_sessions_stream(spark: SparkSession, root: str, gap_minutes: int =
 
 def stream_report_to_indexes(spark: SparkSession, root: str) -> DataFrame:
     """Detail and both aggregates published from the activity stream batch by batch; detail read back."""
-    activity, (staff, departments, catalog) = _activity_stream(spark, root)
+    activity, (dims, catalog) = _activity_stream(spark, root)
     sink = IndexSink("files", scratch_path(spark, "stream_indexes"))
     query = (activity.writeStream.option("checkpointLocation", f"{sink.root}_checkpoint")
-             .foreachBatch(report_batch_writer(staff, departments, catalog, sink))
+             .foreachBatch(report_batch_writer(dims, catalog, sink))
              .trigger(availableNow=True).start())
     run_to_end(query)
     schema = T.StructType([f for f in _enriched_schema()])

@@ -16,6 +16,27 @@ def with_duration(df: DataFrame) -> DataFrame:
     return df.withColumn("duration_minutes", duration_minutes(F.col("start_date"), F.col("end_date")))
 
 
+def staff_dimension(staff: DataFrame, departments: DataFrame) -> DataFrame:
+    """``(employees_id, department_id, department_name)`` of every current employee
+    whose current department exists."""
+    return staff_departments(
+        current_staff(staff.select("id", "full_name", "employee_position", "contact_info",
+                                   "department_id", "created_at")),
+        departments,
+    )
+
+
+def enrich_events(activity: DataFrame, dims: DataFrame, catalog: DataFrame, profile: str = DEFAULT) -> DataFrame:
+    """Enrich events against a prepared staff dimension (see ``staff_dimension``)."""
+    how = "inner" if profile == AS_WRITTEN else "left"
+    if profile not in (DEFAULT, AS_WRITTEN):
+        raise ValueError(f"unknown profile {profile!r}")
+    events = activity.select("employees_id", "action", "location", "start_date", "end_date")
+    joined = events.join(dims, "employees_id", "inner")
+    classified = classify(joined, activity_taxonomy(catalog, profile), how)
+    return with_duration(classified).select(*ENRICHED_COLUMNS)
+
+
 def enrich(activity: DataFrame, staff: DataFrame, departments: DataFrame, catalog: DataFrame,
            profile: str = DEFAULT) -> DataFrame:
     """Enrich events with department, category, complexity and duration.
@@ -26,15 +47,4 @@ def enrich(activity: DataFrame, staff: DataFrame, departments: DataFrame, catalo
     output needs are read from the scan.  ``profile='as_written'`` keeps only
     the seven actions the original job loaded and drops unmatched events.
     """
-    how = "inner" if profile == AS_WRITTEN else "left"
-    if profile not in (DEFAULT, AS_WRITTEN):
-        raise ValueError(f"unknown profile {profile!r}")
-    events = activity.select("employees_id", "action", "location", "start_date", "end_date")
-    dims = staff_departments(
-        current_staff(staff.select("id", "full_name", "employee_position", "contact_info",
-                                   "department_id", "created_at")),
-        departments,
-    )
-    joined = events.join(dims, "employees_id", "inner")
-    classified = classify(joined, activity_taxonomy(catalog, profile), how)
-    return with_duration(classified).select(*ENRICHED_COLUMNS)
+    return enrich_events(activity, staff_dimension(staff, departments), catalog, profile)

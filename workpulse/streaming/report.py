@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workpulse.operators.taxonomy import in_category
-from workpulse.plans.enrich import enrich
+from workpulse.plans.enrich import enrich_events
 from workpulse.plans.report import DEPARTMENT_INDEX, DETAIL_INDEX, WORKING_HOURS_INDEX
 from workpulse.sinks.index import IndexSink, write_index
 
 
-def report_batch_writer(staff: DataFrame, departments: DataFrame, catalog: DataFrame, sink: IndexSink):
+def report_batch_writer(dims: DataFrame, catalog: DataFrame, sink: IndexSink):
     """``foreachBatch`` function publishing one micro-batch to the three indexes.
 
     The detail documents are the batch's enriched events.  The aggregates are
@@ -22,7 +22,7 @@ def report_batch_writer(staff: DataFrame, departments: DataFrame, catalog: DataF
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        detail = enrich(batch, staff, departments, catalog).persist(StorageLevel.MEMORY_AND_DISK)
+        detail = enrich_events(batch, dims, catalog).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             hour = F.date_trunc("hour", F.col("start_date")).alias("hour_start")
             dept = (detail.groupBy(hour, "department_name")
