@@ -176,3 +176,8 @@ def sql_over_activity_views(spark: SparkSession, root: str, query: str = ANALYST
     activity, staff, departments, catalog = tables(spark, root, *ENRICH_TABLES)
     register_activity_views(activity, staff, departments, catalog)
     return run_sql(spark, query)
+
+
+def weekly_department_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly complexity and work minutes per department with week-over-week change."""
+    return agg.weekly_department_workload(_enriched_all(spark, root))

@@ -155,3 +155,24 @@ def approx_duration_quantiles(activity: DataFrame, catalog: DataFrame, accuracy:
                  F.percentile_approx(d, [0.5, 0.9], accuracy).alias("q"))
             .select("action", "events", F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90")))
+
+
+def weekly_department_workload(enriched: DataFrame) -> DataFrame:
+    """Events, complexity and work minutes per department and ISO week, with the
+    change in complexity and work minutes against the department's previous
+    week with data.
+
+    The week-over-week window runs over one row per department and week.
+    """
+    week = F.date_trunc("week", F.col("start_date")).cast("date").alias("week_start")
+    weekly = enriched.groupBy("department_name", week).agg(
+        F.count(F.lit(1)).alias("events"),
+        _sum_long("complexity").alias("total_complexity"),
+        F.sum(F.when(F.col("category") == "work", F.col("duration_minutes"))).cast("bigint").alias("work_minutes"),
+    )
+    w = Window.partitionBy("department_name").orderBy("week_start")
+    return weekly.select(
+        "department_name", "week_start", "events", "total_complexity", "work_minutes",
+        (F.col("total_complexity") - F.lag("total_complexity").over(w)).alias("complexity_change"),
+        (F.col("work_minutes") - F.lag("work_minutes").over(w)).alias("work_minutes_change"),
+    )
