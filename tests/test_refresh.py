@@ -70,3 +70,22 @@ def test_layout_rewrite_keeps_rows_and_reports_partitions(spark, small):
     assert all(r["files"] >= 1 and r["bytes"] > 0 for r in got.values())
     files = spark.read.parquet(dest).select(F.input_file_name().alias("f")).distinct().collect()
     assert all(".zstd." in r["f"] for r in files)
+
+
+def test_upsert_in_place_is_idempotent(spark, small):
+    from workpulse.operators.staff import current_staff
+    from workpulse.operators.windows import trailing_window
+
+    staff = read_table(spark, small, "staff")
+    curated = read_table(spark, small, "curated_staff")
+    base = scratch_path(spark, "test_upsert")
+    name = "test_current_staff"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    refresh.bootstrap_table(current_staff(curated), name, f"{base}/version=initial")
+    source = trailing_window(staff, "2024-03-20 00:00:00", 24 * 20, time_col="created_at")
+    once = refresh.upsert_current_staff_table(source, name, base).collect()
+    twice = refresh.upsert_current_staff_table(source, name, base).collect()
+    assert sorted(once) == sorted(twice)
+    ids = [r["id"] for r in once]
+    assert len(ids) == len(set(ids))
+    spark.sql(f"DROP TABLE IF EXISTS {name}")

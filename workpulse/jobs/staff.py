@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from workpulse.jobs import DEFAULT_AS_OF, DEFAULT_HOURS
 from workpulse.jobs._io import tables
 from workpulse.operators import staff as ops
 from workpulse.operators.windows import trailing_window
+from workpulse.plans.refresh import bootstrap_table, upsert_current_staff_table
+from workpulse.session import scratch_path
 
 
 def current_staff(spark: SparkSession, root: str) -> DataFrame:
@@ -41,11 +45,18 @@ def idle_staff(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours=DEFAUL
 
 
 def upsert_current_staff(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours=DEFAULT_HOURS) -> DataFrame:
-    """Current-staff table after merging the window's newly landed staff records."""
+    """Current-staff table after merging the window's newly landed staff records.
+
+    The table starts as the current records of curated staff, created as a
+    catalog table under the session's checkpoint folder, and is merged in
+    place.
+    """
     curated, staff = tables(spark, root, "curated_staff", "staff")
-    target = ops.current_staff(curated)
+    base = scratch_path(spark, "current_staff")
+    table = f"current_staff_{uuid.uuid4().hex[:12]}"
+    bootstrap_table(ops.current_staff(curated), table, f"{base}/version=initial")
     source = trailing_window(staff, as_of, hours, time_col="created_at")
-    return ops.upsert_current(target, source)
+    return upsert_current_staff_table(source, table, base)
 
 
 def read_departments(spark: SparkSession, root: str) -> DataFrame:

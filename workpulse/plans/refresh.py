@@ -169,3 +169,27 @@ def bootstrap_curated_staff(staff: DataFrame, table: str, as_of, hours: int = 1,
     """Create the curated staff table from the first refresh window if absent."""
     first = conform_staff(trailing_window(staff, as_of, hours, time_col="created_at", inclusive=True))
     return bootstrap_table(first, table, location).select(*STAFF_COLUMNS)
+
+
+def upsert_current_staff_table(source: DataFrame, table: str, base_location: str) -> DataFrame:
+    """Merge staff records into the one-row-per-id catalog table ``table``.
+
+    A source row replaces the table's row of its id when it is later by
+    ``(created_at, department_id)``; new ids are inserted.  Plain Parquet has
+    no MERGE and a job cannot overwrite the files it reads, so the merged
+    table is written as a new version folder under ``base_location`` and the
+    catalog entry is pointed at it in one metadata operation; readers see
+    either the old or the new version.  Merging the same records again
+    produces the same rows.  Returns the table after the merge.
+    """
+    import uuid
+
+    from workpulse.operators.staff import upsert_current
+
+    spark = source.sparkSession
+    merged = upsert_current(spark.table(table), source)
+    version = f"{base_location.rstrip('/')}/version={uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").parquet(version)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
