@@ -84,3 +84,15 @@ def test_report_edge_cases(inputs, profile):
     assert {r[0]: r[1] for r in stats_per_department(report.detail).collect()} == want["stats"]
     assert {r[0]: r[1] for r in working_minutes(report.detail).collect()} == want["minutes"]
     assert {(r[0], r[1]) for r in departures(report.detail).collect()} == want["departures"]
+
+
+def test_events_carrying_their_department(inputs, spark):
+    from pyspark.sql import functions as F
+
+    from workpulse.plans.enrich import enrich
+
+    activity, staff, departments, catalog = inputs
+    with_dept = activity.withColumn("department_id", F.when(F.col("employees_id") == 2, 3).otherwise(1).cast("long"))
+    enriched = enrich(with_dept, staff, departments, catalog, event_department=True)
+    assert enriched.count() == activity.count()
+    assert {r[0] for r in enriched.select("department_name").distinct().collect()} == {"IT", "Sales"}

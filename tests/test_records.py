@@ -72,3 +72,15 @@ def test_text_times_normalize_with_nulls_for_junk(spark):
     df = spark.createDataFrame([("2024-03-01 10:00:00", "soon")], "start_date string, end_date string")
     row = normalize_times(df, "start_date", "end_date").first()
     assert row["start_date"] == dt.datetime(2024, 3, 1, 10, 0) and row["end_date"] is None
+
+
+def test_registry_header_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from workpulse.sinks.topics import registry_schema_id, strip_registry_header, with_registry_header
+
+    body = spark.createDataFrame([(bytearray(b"\x02\x04abc"),)], "body binary")
+    framed = body.select(with_registry_header(F.col("body"), 4242).alias("value"))
+    row = framed.select(registry_schema_id(F.col("value")).alias("sid"),
+                        strip_registry_header(F.col("value")).alias("body")).first()
+    assert row["sid"] == 4242 and bytes(row["body"]) == b"\x02\x04abc"
