@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from workpulse.functions.records import ACTIVITY_RECORD, STAFF_RECORD
 from workpulse.jobs._io import tables
-from workpulse.schemas import ACTIVITY_EVENT, CURATED_ACTIVITY, ENRICHED_COLUMNS, STAFF
+from workpulse.schemas import ACTIVITY_EVENT, CURATED_ACTIVITY, ENRICHED, ENRICHED_COLUMNS, STAFF
 from workpulse.session import configure, scratch_path
 from workpulse.sinks.index import IndexSink, read_index
 from workpulse.sinks.topics import Transport
@@ -51,7 +51,8 @@ def land_activity_topic(spark: SparkSession, root: str, granularity: str = "year
     for q in topics.land(records, ACTIVITY_RECORD, path, f"{path}_quarantine", f"{path}_checkpoint",
                          "start_date", granularity, max_records):
         run_to_end(q)
-    folders = ["year", "month", "day", "hour"][: ["year", "month", "day", "hour"].index(granularity) + 1]
+    levels = ["year", "month", "day", "hour"]
+    folders = levels[: levels.index(granularity) + 1]
     return spark.read.schema(_landing_schema(ACTIVITY_EVENT, folders)).parquet(path)
 
 
@@ -147,15 +148,4 @@ def stream_report_to_indexes(spark: SparkSession, root: str) -> DataFrame:
              .foreachBatch(report_batch_writer(dims, catalog, sink))
              .trigger(availableNow=True).start())
     run_to_end(query)
-    schema = T.StructType([f for f in _enriched_schema()])
-    return read_index(spark, DETAIL_INDEX, sink, schema).select(*ENRICHED_COLUMNS)
-
-
-def _enriched_schema() -> list[T.StructField]:
-    types = {
-        "employees_id": T.LongType(), "action": T.StringType(), "location": T.StringType(),
-        "start_date": T.TimestampType(), "end_date": T.TimestampType(), "department_id": T.LongType(),
-        "activity": T.StringType(), "category": T.StringType(), "complexity": T.IntegerType(),
-        "duration_minutes": T.LongType(), "department_name": T.StringType(),
-    }
-    return [T.StructField(c, types[c]) for c in ENRICHED_COLUMNS]
+    return read_index(spark, DETAIL_INDEX, sink, ENRICHED).select(*ENRICHED_COLUMNS)

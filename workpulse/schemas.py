@@ -64,10 +64,21 @@ EVENT_COLUMNS = [f.name for f in ACTIVITY_EVENT.fields]
 CURATED_ACTIVITY_COLUMNS = [f.name for f in CURATED_ACTIVITY.fields]
 STAFF_COLUMNS = [f.name for f in STAFF.fields]
 
-ENRICHED_COLUMNS = [
-    "employees_id", "action", "location", "start_date", "end_date", "department_id",
-    "activity", "category", "complexity", "duration_minutes", "department_name",
-]
+# Enriched activity: the event, its current department, taxonomy and duration.
+ENRICHED = T.StructType([
+    T.StructField("employees_id", T.LongType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("start_date", T.TimestampType()),
+    T.StructField("end_date", T.TimestampType()),
+    T.StructField("department_id", T.LongType()),
+    T.StructField("activity", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("complexity", T.IntegerType()),
+    T.StructField("duration_minutes", T.LongType()),
+    T.StructField("department_name", T.StringType()),
+])
+ENRICHED_COLUMNS = ENRICHED.fieldNames()
 
 TABLE_SCHEMAS = {
     "departments": DEPARTMENTS,
