@@ -10,6 +10,7 @@ from workpulse.operators import aggregates as agg
 from workpulse.operators.staff import attach_department as _attach_department
 from workpulse.operators.taxonomy import AS_WRITTEN, activity_taxonomy as _taxonomy, classify
 from workpulse.operators.windows import trailing_window as _window, trailing_window_as_written
+from workpulse.plans import workload
 from workpulse.plans.enrich import enrich, with_duration
 from workpulse.schemas import ACTIVITY_LOG, EVENT_COLUMNS
 
@@ -26,6 +27,15 @@ def _enriched_window(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours=
     return enrich(window, staff, departments, catalog, profile)
 
 
+def _window_inputs(spark: SparkSession, root: str, as_of, hours, profile: str = "default"):
+    activity, staff, departments, catalog = tables(spark, root, *ENRICH_TABLES)
+    if profile == AS_WRITTEN:
+        window = trailing_window_as_written(activity, as_of, hours)
+    else:
+        window = _window(activity, as_of, hours)
+    return window, staff, departments, catalog
+
+
 def _enriched_all(spark: SparkSession, root: str) -> DataFrame:
     activity, staff, departments, catalog = tables(spark, root, *ENRICH_TABLES)
     return enrich(activity, staff, departments, catalog)
@@ -71,13 +81,13 @@ def trailing_window_inclusive(spark: SparkSession, root: str, as_of=DEFAULT_AS_O
 
 def department_complexity(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours=DEFAULT_HOURS) -> DataFrame:
     """Total complexity per department over the trailing window."""
-    return agg.stats_per_department(_enriched_window(spark, root, as_of, hours))
+    return workload.department_complexity(*_window_inputs(spark, root, as_of, hours))
 
 
 def work_minutes_per_employee(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                               hours=DEFAULT_HOURS) -> DataFrame:
     """Work minutes per employee over the trailing window."""
-    return agg.working_minutes(_enriched_window(spark, root, as_of, hours))
+    return workload.work_minutes(*_window_inputs(spark, root, as_of, hours))
 
 
 def departures(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours=DEFAULT_HOURS) -> DataFrame:
@@ -88,13 +98,13 @@ def departures(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours=DEFAUL
 def department_complexity_as_written(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                                      hours=DEFAULT_HOURS) -> DataFrame:
     """Department complexity as the original job computed it."""
-    return agg.stats_per_department(_enriched_window(spark, root, as_of, hours, AS_WRITTEN))
+    return workload.department_complexity(*_window_inputs(spark, root, as_of, hours, AS_WRITTEN), profile=AS_WRITTEN)
 
 
 def work_minutes_as_written(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                             hours=DEFAULT_HOURS) -> DataFrame:
     """Work minutes per employee as the original job computed them."""
-    return agg.working_minutes(_enriched_window(spark, root, as_of, hours, AS_WRITTEN))
+    return workload.work_minutes(*_window_inputs(spark, root, as_of, hours, AS_WRITTEN), profile=AS_WRITTEN)
 
 
 def activity_taxonomy(spark: SparkSession, root: str) -> DataFrame:
@@ -105,34 +115,33 @@ def activity_taxonomy(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_department_complexity(spark: SparkSession, root: str) -> DataFrame:
     """Events and complexity per department per UTC day, whole history."""
-    return agg.daily_department_complexity(_enriched_all(spark, root))
+    return workload.daily_department_complexity(*tables(spark, root, *ENRICH_TABLES))
 
 
 def daily_work_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Work minutes per employee per UTC day, whole history."""
-    return agg.daily_work_minutes(_enriched_all(spark, root))
+    return workload.daily_work_minutes(*tables(spark, root, *ENRICH_TABLES))
 
 
 def employee_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per employee: events, distinct actions and minutes per category."""
-    return agg.employee_activity_profile(_enriched_all(spark, root))
+    return workload.employee_activity_profile(*tables(spark, root, *ENRICH_TABLES))
 
 
 def category_minutes_per_department(spark: SparkSession, root: str) -> DataFrame:
     """Minutes per category within each department, with shares."""
-    return agg.category_minutes_per_department(_enriched_all(spark, root))
+    return workload.category_minutes_per_department(*tables(spark, root, *ENRICH_TABLES))
 
 
 def department_category_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Complexity and events per department and category with subtotals."""
-    return agg.department_category_rollup(_enriched_all(spark, root))
+    return workload.department_category_rollup(*tables(spark, root, *ENRICH_TABLES))
 
 
 def top_workers_per_department(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours=DEFAULT_HOURS,
                                k: int = DEFAULT_TOP_K) -> DataFrame:
     """The top ``k`` employees by work minutes per department in the window."""
-    return agg.top_workers_per_department(_enriched_window(spark, root, as_of, hours), k).select(
-        "department_name", "employees_id", "total_minutes", "rank")
+    return workload.top_workers_per_department(*_window_inputs(spark, root, as_of, hours), k)
 
 
 def hourly_location_starts(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +158,7 @@ def daily_attendance(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_active_staff_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct active employees per department per UTC hour."""
-    return agg.approx_active_staff_hourly(_enriched_all(spark, root))
+    return workload.approx_active_staff_hourly(*tables(spark, root, *ENRICH_TABLES))
 
 
 def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -180,4 +189,4 @@ def sql_over_activity_views(spark: SparkSession, root: str, query: str = ANALYST
 
 def weekly_department_workload(spark: SparkSession, root: str) -> DataFrame:
     """Weekly complexity and work minutes per department with week-over-week change."""
-    return agg.weekly_department_workload(_enriched_all(spark, root))
+    return workload.weekly_department_workload(*tables(spark, root, *ENRICH_TABLES))

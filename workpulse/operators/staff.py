@@ -30,6 +30,17 @@ def current_staff(staff: DataFrame) -> DataFrame:
     )
 
 
+def current_department(staff: DataFrame) -> DataFrame:
+    """``(id, department_id)`` of each id's current record.
+
+    The same choice as ``current_staff`` (latest ``created_at``, ties to the
+    larger ``department_id``) but over the three columns it needs, so the
+    text columns of staff are never read.
+    """
+    latest = staff.groupBy("id").agg(F.max(F.struct("created_at", "department_id")).alias("r"))
+    return latest.select("id", F.col("r.department_id").alias("department_id"))
+
+
 def department_names(departments: DataFrame) -> DataFrame:
     """``(id, department_name)``: the only department columns reports need."""
     return departments.select("id", F.col("name").alias("department_name"))
@@ -55,9 +66,7 @@ def attach_department(activity: DataFrame, staff: DataFrame, departments: DataFr
     planner: adaptive execution broadcasts it when the measured size is small
     and otherwise splits skewed employee partitions of a sort-merge join.
     """
-    dims = staff_departments(current_staff(staff.select("id", "created_at", "department_id",
-                                                         "full_name", "employee_position",
-                                                         "contact_info")), departments)
+    dims = staff_departments(current_department(staff), departments)
     return activity.join(dims, "employees_id", "inner")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workpulse.functions.time import duration_minutes
-from workpulse.operators.staff import current_staff, staff_departments
+from workpulse.operators.staff import current_department, staff_departments
 from workpulse.operators.taxonomy import AS_WRITTEN, DEFAULT, activity_taxonomy, classify
 from workpulse.schemas import ENRICHED_COLUMNS
 
@@ -19,11 +19,7 @@ def with_duration(df: DataFrame) -> DataFrame:
 def staff_dimension(staff: DataFrame, departments: DataFrame) -> DataFrame:
     """``(employees_id, department_id, department_name)`` of every current employee
     whose current department exists."""
-    return staff_departments(
-        current_staff(staff.select("id", "full_name", "employee_position", "contact_info",
-                                   "department_id", "created_at")),
-        departments,
-    )
+    return staff_departments(current_department(staff), departments)
 
 
 def enrich_events(activity: DataFrame, dims: DataFrame, catalog: DataFrame, profile: str = DEFAULT) -> DataFrame:
