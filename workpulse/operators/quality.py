@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workpulse.schemas import ACTIVITY_LOG, EVENT_COLUMNS
-from workpulse.operators.staff import current_staff
+from workpulse.operators.staff import current_department
 
 UNIT_SUSPECT_BEFORE = "1971-01-01 00:00:00"
 
@@ -65,7 +65,7 @@ def orphan_reference_report(activity: DataFrame, staff: DataFrame, departments:
     unknown_employee = _events_of_unknown_employees(activity, staff).select(
         F.lit("activity_unknown_employee").alias("check"), "rows")
     dept_ids = departments.select(F.col("id").alias("department_id"))
-    unknown_department = (current_staff(staff).select("department_id")
+    unknown_department = (current_department(staff).select("department_id")
                           .join(F.broadcast(dept_ids), "department_id", "left_anti")
                           .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
                           .select(F.lit("staff_unknown_department").alias("check"), "rows"))

@@ -91,7 +91,7 @@ def staff_history_versions(staff: DataFrame) -> DataFrame:
 
 def department_headcount(staff: DataFrame, departments: DataFrame) -> DataFrame:
     """Current employees per department, including empty and unknown departments."""
-    counts = current_staff(staff).groupBy("department_id").agg(F.count(F.lit(1)).alias("headcount"))
+    counts = current_department(staff).groupBy("department_id").agg(F.count(F.lit(1)).alias("headcount"))
     names = departments.select(F.col("id").alias("department_id"), F.col("name").alias("department_name"))
     return names.join(counts, "department_id", "full_outer").select(
         "department_id", "department_name",
@@ -118,7 +118,7 @@ def title_department_mismatch(staff: DataFrame, departments: DataFrame, job_titl
 def idle_staff(staff: DataFrame, window_activity: DataFrame) -> DataFrame:
     """Current employees with no activity among ``window_activity``."""
     active = window_activity.select(F.col("employees_id").alias("id")).distinct()
-    return current_staff(staff).join(active, "id", "left_anti").select("id", "department_id")
+    return current_department(staff).join(active, "id", "left_anti").select("id", "department_id")
 
 
 def upsert_current(target: DataFrame, source: DataFrame) -> DataFrame:
