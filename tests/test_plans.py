@@ -54,3 +54,13 @@ def test_enrichment_broadcasts_dimensions_and_prunes_columns(spark, small):
 def test_no_python_in_the_plan(spark, small, job):
     plan = plan_text(job(spark, small))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_window_over_day_folders_prunes_partitions(spark, small):
+    path = scratch_path(spark, "test_window_days")
+    refresh.append_activity(read_table(spark, small, "curated_activity"), path)
+    df = trailing_window(refresh.read_curated_activity(spark, path), "2024-03-20 01:00:00", 2)
+    assert "PartitionFilters: [isnotnull(start_date_day" in plan_text(df)
+    full = refresh.read_curated_activity(spark, path)
+    assert df.count() == full.where("start_date > timestamp'2024-03-19 23:00:00' "
+                                    "and start_date <= timestamp'2024-03-20 01:00:00'").count()
