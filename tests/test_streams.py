@@ -49,3 +49,22 @@ def test_watermark_closes_windows_only_behind_it(spark, small):
     missing = closed.exceptAll(complete.select(*closed.columns))
     assert missing.count() == 0
     assert closed.count() <= complete.count()
+
+
+def test_landing_restart_adds_nothing_and_keeps_file_size(spark, small):
+    from pyspark.sql import functions as F
+
+    records = stream_topic_records(spark, Transport("files", small), [ACTIVITY_RECORD.topic])
+    path = scratch_path(spark, "test_landing")
+
+    def run():
+        for q in topics.land(records, ACTIVITY_RECORD, path, f"{path}_q", f"{path}_ckpt", "start_date", "year", 100):
+            run_to_end(q)
+        return spark.read.parquet(path)
+
+    first = run().count()
+    landed = run()
+    assert landed.count() == first
+    per_file = landed.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert per_file <= 100
+    assert {str(r[0]) for r in landed.select("year").distinct().collect()} <= {"1970", "2024"}
