@@ -89,3 +89,15 @@ def test_upsert_in_place_is_idempotent(spark, small):
     ids = [r["id"] for r in once]
     assert len(ids) == len(set(ids))
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_refresh_over_read_only_earlier_rows(spark, small):
+    from workpulse.sources.tables import table_path
+
+    activity = read_table(spark, small, "activity_log")
+    target = scratch_path(spark, "test_overlay")
+    earlier = [table_path(small, "curated_activity")]
+    first = refresh.refresh_activity(activity, target, AS_OF, 24, earlier).count()
+    assert refresh.refresh_activity(activity, target, AS_OF, 24, earlier).count() == 0
+    staged = staged_copy(spark, small)
+    assert refresh.refresh_activity(activity, staged, AS_OF, 24).count() == first

@@ -1,8 +1,9 @@
 """Lake jobs: conform, partition values, repair, refresh, backfill, bootstrap, layout.
 
-Jobs that change a curated table first stage a working copy of it under the
-session's checkpoint folder (the given tables are inputs, never modified),
-run the refresh against that copy and return the rows appended.
+The given curated tables are inputs and are never modified.  Jobs that add
+rows to a curated table read the given table as its earlier, read-only part
+and append to a new location under the session's checkpoint folder, then
+return the rows appended; nothing is copied.
 """
 
 from __future__ import annotations
@@ -29,21 +30,13 @@ SCAN_LAST_DAY = "2024-03-22"
 
 
 def stage_curated_activity(spark: SparkSession, root: str) -> str:
-    """Copy curated activity to a new working location, foldered by event day."""
+    """Store curated activity in a new location foldered by event day (for layout statistics)."""
     (curated,) = tables(spark, root, "curated_activity")
     path = scratch_path(spark, "curated_activity")
     plan.append_activity(curated, path)
     return path
 
 
-def stage_curated_staff(spark: SparkSession, root: str) -> str:
-    """Copy curated staff to a new working location."""
-    (curated,) = tables(spark, root, "curated_staff")
-    path = scratch_path(spark, "curated_staff")
-    plan.append_staff(curated, path)
-    return path
-
-
 def conform_activity(spark: SparkSession, root: str) -> DataFrame:
     """Raw activity projected onto the curated columns and types."""
     (activity,) = tables(spark, root, "activity_log")
@@ -71,26 +64,29 @@ def refresh_curated_activity(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
                              hours=DEFAULT_HOURS) -> DataFrame:
     """Replay-safe promotion of the window's raw activity; returns appended rows."""
     (activity,) = tables(spark, root, "activity_log")
-    return plan.refresh_activity(activity, stage_curated_activity(spark, root), as_of, hours)
+    return plan.refresh_activity(activity, scratch_path(spark, "curated_activity"), as_of, hours,
+                                 [table_path(root, "curated_activity")])
 
 
 def refresh_curated_staff(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours=DEFAULT_HOURS) -> DataFrame:
     """Replay-safe promotion of the window's raw staff records; returns appended rows."""
     (staff,) = tables(spark, root, "staff")
-    return plan.refresh_staff(staff, stage_curated_staff(spark, root), as_of, hours)
+    return plan.refresh_staff(staff, scratch_path(spark, "curated_staff"), as_of, hours,
+                              [table_path(root, "curated_staff")])
 
 
 def refresh_curated_activity_as_written(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF,
                                         hours=DEFAULT_HOURS) -> DataFrame:
     """The original blind append of every row started since as_of - hours."""
     (activity,) = tables(spark, root, "activity_log")
-    return plan.blind_append_activity(activity, stage_curated_activity(spark, root), as_of, hours)
+    return plan.blind_append_activity(activity, scratch_path(spark, "curated_activity"), as_of, hours)
 
 
 def lake_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, hours=DEFAULT_HOURS) -> DataFrame:
     """The hourly lake refresh of both curated tables; rows appended per table."""
     staff, activity = tables(spark, root, "staff", "activity_log")
-    paths = plan.LakePaths(stage_curated_staff(spark, root), stage_curated_activity(spark, root))
+    paths = plan.LakePaths(scratch_path(spark, "curated_staff"), scratch_path(spark, "curated_activity"),
+                           (table_path(root, "curated_staff"),), (table_path(root, "curated_activity"),))
     return plan.refresh_lake(staff, activity, paths, as_of, hours)
 
 
@@ -98,7 +94,8 @@ def backfill_curated_activity(spark: SparkSession, root: str, first_day=BACKFILL
                               last_day=BACKFILL_LAST_DAY) -> DataFrame:
     """Promote late or missed activity of a range of event days; returns appended rows."""
     (activity,) = tables(spark, root, "activity_log")
-    return plan.backfill_activity(activity, stage_curated_activity(spark, root), first_day, last_day)
+    return plan.backfill_activity(activity, scratch_path(spark, "curated_activity"), first_day, last_day,
+                                  [table_path(root, "curated_activity")])
 
 
 def _fresh_table_name(prefix: str) -> str:

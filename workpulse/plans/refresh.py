@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,27 @@ def read_curated_staff(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STAFF).parquet(path)
 
 
+def read_existing(spark: SparkSession, paths, schema) -> DataFrame:
+    """Union of the tables stored at ``paths``; paths that do not exist yet add no rows.
+
+    A curated table can be split over read-only earlier locations and the
+    location new rows are appended to.
+    """
+    parts = []
+    for path in paths:
+        try:
+            parts.append(spark.read.schema(schema).parquet(path))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+    if not parts:
+        return spark.createDataFrame([], schema)
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.unionByName(part)
+    return combined
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -72,31 +94,37 @@ def _promote_activity(candidates: DataFrame, target: DataFrame, path: str) -> Da
     return appended
 
 
-def refresh_activity(activity: DataFrame, target_path: str, as_of, hours: int = 1) -> DataFrame:
-    """Promote raw activity started in ``[as_of - hours, as_of]``; returns the appended rows."""
+def refresh_activity(activity: DataFrame, target_path: str, as_of, hours: int = 1,
+                     earlier_paths=()) -> DataFrame:
+    """Promote raw activity started in ``[as_of - hours, as_of]``; returns the appended rows.
+
+    The target is the table at ``target_path`` together with any read-only
+    ``earlier_paths`` holding older rows of the same table; new rows are
+    appended at ``target_path``.
+    """
     spark = activity.sparkSession
     candidates = conform_activity(trailing_window(activity, as_of, hours, inclusive=True))
     first_day = utc_day(hours_before(as_of, hours))
     last_day = utc_day(as_timestamp(as_of))
-    target = read_curated_activity(spark, target_path).where(
+    target = read_existing(spark, [target_path, *earlier_paths], CURATED_ACTIVITY).where(
         F.col(PARTITION_COLUMN).between(first_day, last_day))
     return _promote_activity(candidates, target, target_path)
 
 
-def backfill_activity(activity: DataFrame, target_path: str, first_day, last_day) -> DataFrame:
+def backfill_activity(activity: DataFrame, target_path: str, first_day, last_day, earlier_paths=()) -> DataFrame:
     """Promote raw activity of the event days ``[first_day, last_day]`` the target lacks."""
     spark = activity.sparkSession
     candidates = conform_activity(days_window(activity, first_day, last_day))
-    target = read_curated_activity(spark, target_path).where(
+    target = read_existing(spark, [target_path, *earlier_paths], CURATED_ACTIVITY).where(
         F.col(PARTITION_COLUMN).between(F.lit(str(first_day)).cast("date"), F.lit(str(last_day)).cast("date")))
     return _promote_activity(candidates, target, target_path)
 
 
-def refresh_staff(staff: DataFrame, target_path: str, as_of, hours: int = 1) -> DataFrame:
+def refresh_staff(staff: DataFrame, target_path: str, as_of, hours: int = 1, earlier_paths=()) -> DataFrame:
     """Promote raw staff records created in ``[as_of - hours, as_of]``; returns the appended rows."""
     spark = staff.sparkSession
     candidates = conform_staff(trailing_window(staff, as_of, hours, time_col="created_at", inclusive=True))
-    target = trailing_window(read_curated_staff(spark, target_path), as_of, hours,
+    target = trailing_window(read_existing(spark, [target_path, *earlier_paths], STAFF), as_of, hours,
                              time_col="created_at", inclusive=True)
     excess = multiset_excess(candidates, target, count_col="_copies")
     appended = _materialize(expand_copies(excess, "_copies"))
@@ -118,10 +146,13 @@ def blind_append_activity(activity: DataFrame, target_path: str, as_of, hours: i
 
 @dataclass(frozen=True)
 class LakePaths:
-    """Locations of the curated tables."""
+    """Locations of the curated tables (where new rows are appended), and
+    read-only locations holding their earlier rows, if any."""
 
     curated_staff: str
     curated_activity: str
+    earlier_staff: tuple = ()
+    earlier_activity: tuple = ()
 
 
 def refresh_lake(staff: DataFrame, activity: DataFrame, paths: LakePaths, as_of, hours: int = 1) -> DataFrame:
@@ -132,8 +163,9 @@ def refresh_lake(staff: DataFrame, activity: DataFrame, paths: LakePaths, as_of,
     them completes the refresh without duplicates.
     """
     spark = staff.sparkSession
-    staff_rows = refresh_staff(staff, paths.curated_staff, as_of, hours).count()
-    activity_rows = refresh_activity(activity, paths.curated_activity, as_of, hours).count()
+    staff_rows = refresh_staff(staff, paths.curated_staff, as_of, hours, paths.earlier_staff).count()
+    activity_rows = refresh_activity(activity, paths.curated_activity, as_of, hours,
+                                     paths.earlier_activity).count()
     return spark.createDataFrame(
         [("curated_staff", staff_rows), ("curated_activity", activity_rows)],
         "table_name string, rows_appended bigint",
