@@ -98,3 +98,27 @@ def test_sessions_resume_after_a_restart(spark, small):
     run()
     assert canonical_rows(sessions.current_sessions(spark, path).collect()) == canonical_rows(
         sessionize(activity).collect())
+
+
+def test_compacted_changelog_reads_the_same_as_the_full_log(spark, small):
+    from workpulse.streaming.changelog import compact_changelog
+
+    messages = read_table(spark, small, "activity_messages")
+    folder = split_by_landing(spark, messages, "published_at")
+    path = scratch_path(spark, "test_compact")
+
+    def run(max_batches_folder):
+        stream = spark.readStream.schema(MESSAGES).option("maxFilesPerTrigger", 1).parquet(max_batches_folder)
+        run_to_end(write_changelog(first_delivery(stream), path, f"{path}_ckpt"))
+
+    run(folder)
+    keys = ["topic", "msg_key", "payload"]
+    base = scratch_path(spark, "test_compact_base")
+    since = compact_changelog(spark, path, keys, base)
+    assert since >= PARTS - 1
+    # More records arrive after the compaction: a repeat of the earliest file's rows.
+    messages.limit(50).coalesce(1).write.mode("append").parquet(folder)
+    run(folder)
+    full = latest_view(spark, path, keys)
+    compacted = latest_view(spark, path, keys, base=base, since_batch=since).select(*full.columns)
+    assert canonical_rows(full.collect()) == canonical_rows(compacted.collect())
