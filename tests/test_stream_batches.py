@@ -122,3 +122,23 @@ def test_compacted_changelog_reads_the_same_as_the_full_log(spark, small):
     full = latest_view(spark, path, keys)
     compacted = latest_view(spark, path, keys, base=base, since_batch=since).select(*full.columns)
     assert canonical_rows(full.collect()) == canonical_rows(compacted.collect())
+
+
+def test_sessions_continue_from_a_compacted_base(spark, small):
+    activity = read_table(spark, small, "activity_log")
+    cut = activity.select(F.percentile_approx(F.unix_micros("landed_at"), 0.5)).first()[0]
+    folder = scratch_path(spark, "test_sessions_compact_input")
+    activity.where(F.unix_micros("landed_at") < cut).coalesce(1).write.parquet(folder)
+    path = scratch_path(spark, "test_sessions_compact")
+
+    def run(**kw):
+        stream = spark.readStream.schema(ACTIVITY_LOG).option("maxFilesPerTrigger", 1).parquet(folder)
+        run_to_end(sessions.start_sessions(stream, path, f"{path}_ckpt", **kw))
+
+    run()
+    base = scratch_path(spark, "test_sessions_base")
+    since = sessions.compact_sessions(spark, path, base)
+    activity.where(F.unix_micros("landed_at") >= cut).coalesce(1).write.mode("append").parquet(folder)
+    run(base=base, since_batch=since)
+    got = sessions.current_sessions(spark, path, base=base, since_batch=since)
+    assert canonical_rows(got.collect()) == canonical_rows(sessionize(activity).collect())

@@ -26,13 +26,38 @@ SESSION_SCHEMA = T.StructType([
 ])
 
 
-def current_sessions(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame:
-    """Sessions per employee from the latest batch that touched the employee."""
+def _session_log(spark: SparkSession, path: str, before_batch: int | None, base: str | None,
+                 since_batch: int | None) -> DataFrame:
     log = spark.read.schema(SESSION_SCHEMA).parquet(path)
+    if base is not None:
+        log = (log.where(F.col(BATCH_COLUMN) > F.lit(int(since_batch)))
+               .unionByName(spark.read.schema(SESSION_SCHEMA).parquet(base)))
     if before_batch is not None:
         log = log.where(F.col(BATCH_COLUMN) < before_batch)
     latest = log.groupBy("employees_id").agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
-    return log.join(latest, ["employees_id", BATCH_COLUMN], "left_semi").drop(BATCH_COLUMN)
+    return log.join(latest, ["employees_id", BATCH_COLUMN], "left_semi")
+
+
+def current_sessions(spark: SparkSession, path: str, before_batch: int | None = None, base: str | None = None,
+                     since_batch: int | None = None) -> DataFrame:
+    """Sessions per employee from the latest batch that touched the employee.
+
+    With ``base`` and ``since_batch`` (from ``compact_sessions``) only the
+    compacted base and later batches are read.
+    """
+    return _session_log(spark, path, before_batch, base, since_batch).drop(BATCH_COLUMN)
+
+
+def compact_sessions(spark: SparkSession, path: str, dest: str, base: str | None = None,
+                     since_batch: int | None = None) -> int:
+    """Write every employee's current sessions, with their batch id, to the new location ``dest``.
+
+    Returns the highest batch id summarized, for ``current_sessions`` and
+    ``start_sessions``; the log itself is left as it is.
+    """
+    _session_log(spark, path, None, base, since_batch).write.mode("errorifexists").parquet(dest)
+    top = spark.read.schema(SESSION_SCHEMA).parquet(dest).agg(F.max(BATCH_COLUMN)).first()[0]
+    return -1 if top is None else int(top)
 
 
 def merge_sessions(sessions: DataFrame, events: DataFrame, gap_minutes: int) -> DataFrame:
@@ -48,14 +73,15 @@ def merge_sessions(sessions: DataFrame, events: DataFrame, gap_minutes: int) ->
                          F.col("span_end").alias("session_end"), F.col("weight").alias("events"))
 
 
-def session_batch_writer(path: str, gap_minutes: int):
+def session_batch_writer(path: str, gap_minutes: int, base: str | None = None, since_batch: int | None = None):
     """``foreachBatch`` function maintaining the session changelog at ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = batch.select("employees_id", "start_date")
         touched = events.select("employees_id").distinct()
-        existing = current_sessions(spark, path, before_batch=batch_id).join(touched, "employees_id", "left_semi")
+        existing = current_sessions(spark, path, batch_id, base, since_batch).join(touched, "employees_id",
+                                                                                   "left_semi")
         updated = merge_sessions(existing, events, gap_minutes)
         (updated.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -65,10 +91,14 @@ def session_batch_writer(path: str, gap_minutes: int):
 
 
 def start_sessions(activity: DataFrame, path: str, checkpoint: str, gap_minutes: int = 30,
-                   trigger: dict | None = None):
-    """Start the query maintaining sessions from an activity stream."""
+                   trigger: dict | None = None, base: str | None = None, since_batch: int | None = None):
+    """Start the query maintaining sessions from an activity stream.
+
+    After ``compact_sessions``, pass its ``dest`` and returned batch id so
+    each micro-batch reads the compacted base instead of the whole log.
+    """
     spark = activity.sparkSession
     spark.createDataFrame([], SESSION_SCHEMA).write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
     return (activity.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(session_batch_writer(path, gap_minutes))
+            .foreachBatch(session_batch_writer(path, gap_minutes, base, since_batch))
             .trigger(**(trigger or {"availableNow": True})).start())
