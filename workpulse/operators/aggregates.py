@@ -1,4 +1,4 @@
-"""Aggregates over enriched activity.
+"""Aggregates over raw and enriched activity.
 
 Every aggregate here is a hash aggregate: Spark combines rows map-side before
 the shuffle, so a hot employee or department sends one partial row per task,
@@ -36,68 +36,6 @@ def departures(df: DataFrame, actions=("Leaving", "left")) -> DataFrame:
     return df.where(F.col("action").isin(*actions)).select("employees_id", "end_date")
 
 
-def daily_department_complexity(enriched: DataFrame) -> DataFrame:
-    """Events and complexity per UTC day and department."""
-    return (enriched.groupBy(utc_day(F.col("start_date")).alias("day"), "department_name")
-            .agg(F.count(F.lit(1)).alias("events"), _sum_long("complexity").alias("total_complexity")))
-
-
-def daily_work_minutes(enriched: DataFrame) -> DataFrame:
-    """Work minutes per employee per UTC day."""
-    return (in_category(enriched, "work")
-            .groupBy("employees_id", utc_day(F.col("start_date")).alias("day"))
-            .agg(_sum_long("duration_minutes").alias("total_minutes")))
-
-
-def employee_activity_profile(enriched: DataFrame) -> DataFrame:
-    """Per employee: events, distinct actions and minutes per category as columns.
-
-    A single aggregate with conditional sums (a static pivot), so the fixed
-    category list never needs a pass over the data to discover it.
-    """
-    per_category = [
-        F.coalesce(F.sum(F.when(F.col("category") == c, F.col("duration_minutes"))), F.lit(0))
-        .cast("bigint").alias(f"{c}_minutes")
-        for c in CATEGORIES
-    ]
-    return enriched.groupBy("employees_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("action").alias("distinct_actions"),
-        *per_category,
-    )
-
-
-def category_minutes_per_department(enriched: DataFrame) -> DataFrame:
-    """Minutes per department and category with the category's share.
-
-    The department totals are a window over the small aggregated result, not
-    over events.
-    """
-    per = (enriched.groupBy("department_name", "category")
-           .agg(F.coalesce(F.sum("duration_minutes"), F.lit(0)).cast("bigint").alias("minutes")))
-    total = F.sum("minutes").over(Window.partitionBy("department_name"))
-    return per.withColumn("share", F.when(total != 0, F.col("minutes") / total).cast("double"))
-
-
-def department_category_rollup(enriched: DataFrame) -> DataFrame:
-    """Events and complexity by (department, category), department, and overall."""
-    return (enriched.rollup("department_name", "category")
-            .agg(F.count(F.lit(1)).alias("events"), _sum_long("complexity").alias("total_complexity")))
-
-
-def top_workers_per_department(enriched: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` employees with the most work minutes per department, ties kept.
-
-    The ranking runs over per-employee totals, never over events, and in
-    two phases so a department with millions of employees is not ranked in
-    one task.
-    """
-    totals = (in_category(enriched, "work").groupBy("department_name", "employees_id")
-              .agg(F.sum("duration_minutes").cast("bigint").alias("total_minutes"))
-              .where(F.col("total_minutes").isNotNull()))
-    return top_k_with_ties(totals, ["department_name"], "total_minutes", k, "employees_id")
-
-
 def top_k_with_ties(df: DataFrame, group_cols: list[str], value_col: str, k: int, member_col: str,
                     buckets: int = 64) -> DataFrame:
     """Rows whose ``rank`` (1 + members of the group with a strictly larger value) is at most ``k``.
@@ -132,12 +70,6 @@ def daily_attendance(activity: DataFrame) -> DataFrame:
                  F.max(F.when(F.col("action").isin("Leaving", "left"), F.col("end_date"))).alias("last_leaving")))
 
 
-def approx_active_staff_hourly(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct active employees per hour and department."""
-    return (enriched.groupBy(hour_start(F.col("start_date")).alias("hour_start"), "department_name")
-            .agg(F.approx_count_distinct("employees_id", rsd).alias("active_employees")))
-
-
 def approx_duration_quantiles(activity: DataFrame, catalog: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile duration per known action.
 
@@ -155,24 +87,3 @@ def approx_duration_quantiles(activity: DataFrame, catalog: DataFrame, accuracy:
                  F.percentile_approx(d, [0.5, 0.9], accuracy).alias("q"))
             .select("action", "events", F.col("q")[0].cast("bigint").alias("p50"),
                     F.col("q")[1].cast("bigint").alias("p90")))
-
-
-def weekly_department_workload(enriched: DataFrame) -> DataFrame:
-    """Events, complexity and work minutes per department and ISO week, with the
-    change in complexity and work minutes against the department's previous
-    week with data.
-
-    The week-over-week window runs over one row per department and week.
-    """
-    week = F.date_trunc("week", F.col("start_date")).cast("date").alias("week_start")
-    weekly = enriched.groupBy("department_name", week).agg(
-        F.count(F.lit(1)).alias("events"),
-        _sum_long("complexity").alias("total_complexity"),
-        F.sum(F.when(F.col("category") == "work", F.col("duration_minutes"))).cast("bigint").alias("work_minutes"),
-    )
-    w = Window.partitionBy("department_name").orderBy("week_start")
-    return weekly.select(
-        "department_name", "week_start", "events", "total_complexity", "work_minutes",
-        (F.col("total_complexity") - F.lag("total_complexity").over(w)).alias("complexity_change"),
-        (F.col("work_minutes") - F.lag("work_minutes").over(w)).alias("work_minutes_change"),
-    )
