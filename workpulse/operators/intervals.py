@@ -22,28 +22,29 @@ def usable_intervals(activity: DataFrame) -> DataFrame:
 
 
 def peak_concurrency(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-                     target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Largest number of simultaneous activities per location and start day.
+                     target_rows: int = DEFAULT_TARGET_ROWS, group_col: str = "location") -> DataFrame:
+    """Largest number of simultaneous activities per ``group_col`` and start day.
 
     Each positive-length interval ``[start, end)`` becomes a +1 event at its
-    start and a -1 event at its end, grouped by the location and UTC day of
-    its start.  At equal instants ends sort before starts (half-open), and the
-    running sum's maximum is the peak.
+    start and a -1 event at its end, grouped by ``group_col`` and the UTC day
+    of its start.  At equal instants ends sort before starts (half-open), and
+    the running sum's maximum is the peak.  Rows with a null group are left
+    out.
     """
-    rows = (usable_intervals(activity.where(F.col("location").isNotNull()))
+    rows = (usable_intervals(activity.where(F.col(group_col).isNotNull()))
             .where(F.col("end_date") > F.col("start_date"))
-            .select("location", utc_day(F.col("start_date")).alias("day"), "start_date", "end_date"))
+            .select(group_col, utc_day(F.col("start_date")).alias("day"), "start_date", "end_date"))
     edges = rows.select(
-        "location", "day",
+        group_col, "day",
         F.explode(F.array(
             F.struct(F.col("start_date").alias("t"), F.lit(1).alias("delta")),
             F.struct(F.col("end_date").alias("t"), F.lit(-1).alias("delta")),
         )).alias("e"),
-    ).select("location", "day", F.col("e.t").alias("t"), F.col("e.delta").alias("delta"))
-    chunked = add_time_chunks(edges, ["location", "day"], F.col("t"), chunk_seconds, target_rows)
-    running = chunked_scan(chunked, ["location", "day"], "_chunk",
+    ).select(group_col, "day", F.col("e.t").alias("t"), F.col("e.delta").alias("delta"))
+    chunked = add_time_chunks(edges, [group_col, "day"], F.col("t"), chunk_seconds, target_rows)
+    running = chunked_scan(chunked, [group_col, "day"], "_chunk",
                            [F.col("t"), F.col("delta")], F.col("delta"), "sum", "open")
-    return running.groupBy("location", "day").agg(F.max("open").cast("bigint").alias("peak"))
+    return running.groupBy(group_col, "day").agg(F.max("open").cast("bigint").alias("peak"))
 
 
 def overlapping_pairs(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
