@@ -46,3 +46,26 @@ def department_peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
     dims = staff_departments(current_department(staff), departments)
     located = activity.select("employees_id", "start_date", "end_date").join(dims, "employees_id", "inner")
     return ops.peak_concurrency(located, group_col="department_name").select("department_name", "day", "peak")
+
+
+def session_length_profile(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions, events and session minutes per department, to spot fragmented working patterns.
+
+    Sessions are those of ``activity_sessions`` (30-minute gap); each is
+    attributed to the department of its employee's current record, and its
+    length is counted in whole minutes (rounded down).  The department join
+    runs on sessions, which are far fewer than events.
+    """
+    from pyspark.sql import functions as F
+
+    from workpulse.operators.staff import current_department, staff_departments
+
+    activity, staff, departments = tables(spark, root, "activity_log", "staff", "departments")
+    spans = ops.sessionize(activity, gap_minutes)
+    dims = staff_departments(current_department(staff), departments)
+    minutes = F.floor((F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(60_000_000))
+    return (spans.join(dims, "employees_id", "inner")
+            .groupBy("department_name")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("events").cast("bigint").alias("events"),
+                 F.sum(minutes).cast("bigint").alias("total_session_minutes"),
+                 F.max(minutes).cast("bigint").alias("longest_session_minutes")))
