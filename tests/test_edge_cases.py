@@ -96,3 +96,18 @@ def test_events_carrying_their_department(inputs, spark):
     enriched = enrich(with_dept, staff, departments, catalog, event_department=True)
     assert enriched.count() == activity.count()
     assert {r[0] for r in enriched.select("department_name").distinct().collect()} == {"IT", "Sales"}
+
+
+def test_after_hours_work_cuts_at_midnight(inputs, spark):
+    from workpulse.plans.workload import after_hours_work
+
+    _, staff, departments, catalog = inputs
+    landed = ts("2024-01-20 00:00:00")
+    # Made-up work rows: one crosses midnight, one sits inside office hours.
+    activity = spark.createDataFrame([
+        (1, 1, "Coding", "OFFICE", ts("2024-01-15 17:30:00"), ts("2024-01-16 08:30:00"), landed),
+        (1, 1, "Testing", "OFFICE", ts("2024-01-16 09:00:00"), ts("2024-01-16 10:00:00"), landed),
+        (2, 2, "Eating", "KITCHEN", ts("2024-01-16 20:00:00"), ts("2024-01-16 21:00:00"), landed),  # not work
+    ], ACTIVITY_LOG)
+    got = {(r[0], r[1].isoformat()): (r[2], r[3]) for r in after_hours_work(activity, staff, departments, catalog).collect()}
+    assert got == {(1, "2024-01-15"): (6.5 * 3600, 6 * 3600), (1, "2024-01-16"): (9.5 * 3600, 8 * 3600)}

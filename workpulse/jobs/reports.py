@@ -190,3 +190,8 @@ def sql_over_activity_views(spark: SparkSession, root: str, query: str = ANALYST
 def weekly_department_workload(spark: SparkSession, root: str) -> DataFrame:
     """Weekly complexity and work minutes per department with week-over-week change."""
     return workload.weekly_department_workload(*tables(spark, root, *ENRICH_TABLES))
+
+
+def after_hours_work(spark: SparkSession, root: str) -> DataFrame:
+    """Work seconds per employee and UTC day, and those outside 08:00-18:00 UTC."""
+    return workload.after_hours_work(*tables(spark, root, *ENRICH_TABLES))

@@ -139,3 +139,38 @@ def weekly_department_workload(activity, staff, departments, catalog) -> DataFra
         (F.col("total_complexity") - F.lag("total_complexity").over(w)).alias("complexity_change"),
         (F.col("work_minutes") - F.lag("work_minutes").over(w)).alias("work_minutes_change"),
     )
+
+
+def after_hours_work(activity, staff, departments, catalog, office_start_hour: int = 8,
+                     office_end_hour: int = 18) -> DataFrame:
+    """Work seconds per employee and UTC day, and how many fall outside office hours.
+
+    Each positive-length work interval ``[start, end)`` is cut at UTC
+    midnights; every piece counts towards its own day, and the part outside
+    ``[office_start_hour, office_end_hour)`` of that day is after-hours.
+    Overlapping intervals count separately, as in the working-hours report.
+    Pieces are summed per employee and day before the check that the
+    employee has a current record in an existing department.
+    """
+    day_us = 86_400_000_000
+    hour_us = 3_600_000_000
+    work = (classified_events(activity, catalog).where(F.col("category") == "work")
+            .where(F.col("end_date").isNotNull() & (F.col("end_date") > F.col("start_date")))
+            .select("employees_id", F.unix_micros("start_date").alias("s"), F.unix_micros("end_date").alias("e")))
+    first_day = F.floor(F.col("s") / F.lit(day_us))
+    last_day = F.floor((F.col("e") - 1) / F.lit(day_us))
+    pieces = work.select("employees_id", "s", "e",
+                         F.explode(F.sequence(first_day, last_day)).alias("d"))
+    day_start = F.col("d") * F.lit(day_us)
+    lo = F.greatest(F.col("s"), day_start)
+    hi = F.least(F.col("e"), day_start + F.lit(day_us))
+    office_lo = day_start + F.lit(office_start_hour * hour_us)
+    office_hi = day_start + F.lit(office_end_hour * hour_us)
+    inside = F.greatest(F.lit(0), F.least(hi, office_hi) - F.greatest(lo, office_lo))
+    per_day = (pieces.select("employees_id", F.date_from_unix_date(F.col("d").cast("int")).alias("day"),
+                             (hi - lo).alias("span"), (hi - lo - inside).alias("outside"))
+               .groupBy("employees_id", "day")
+               .agg(F.floor(F.sum("span") / F.lit(1_000_000)).cast("bigint").alias("work_seconds"),
+                    F.floor(F.sum("outside") / F.lit(1_000_000)).cast("bigint").alias("after_hours_seconds")))
+    dims = staff_dimension(staff, departments).select("employees_id")
+    return per_day.join(dims, "employees_id", "left_semi")
