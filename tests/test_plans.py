@@ -64,3 +64,20 @@ def test_window_over_day_folders_prunes_partitions(spark, small):
     full = refresh.read_curated_activity(spark, path)
     assert df.count() == full.where("start_date > timestamp'2024-03-19 23:00:00' "
                                     "and start_date <= timestamp'2024-03-20 01:00:00'").count()
+
+
+@pytest.mark.parametrize("job", [reports.daily_department_complexity, reports.department_category_rollup,
+                                 reports.employee_activity_profile, reports.daily_work_minutes])
+def test_workload_reports_aggregate_per_employee_before_the_staff_join(spark, small, job):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            job(spark, small).explain()
+        plan = out.getvalue()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    join_at = plan.find("Join [employees_id")
+    partial = plan.find("HashAggregate(keys=[employees_id")
+    # In the printed tree the per-employee aggregate appears after (below) the staff join.
+    assert partial != -1 and join_at != -1 and partial > join_at

@@ -32,6 +32,17 @@ def _with_departments(partials: DataFrame, staff: DataFrame, departments: DataFr
     return partials.join(staff_dimension(staff, departments), "employees_id", "inner")
 
 
+def _known_employees(partials: DataFrame, staff: DataFrame, departments: DataFrame) -> DataFrame:
+    """Keep partial rows of employees with a current record in an existing department.
+
+    An inner join with the one-row-per-employee dimension rather than a
+    semi join: the optimizer would push a semi join below the aggregate and
+    shuffle every event again.
+    """
+    ids = staff_dimension(staff, departments).select("employees_id")
+    return partials.join(ids, "employees_id", "inner")
+
+
 def _sum(col: str) -> F.Column:
     return F.sum(col).cast("bigint")
 
@@ -48,8 +59,7 @@ def work_minutes(activity, staff, departments, catalog, profile: str = DEFAULT)
     """``(employees_id, total_minutes)`` of work over the given events."""
     per_employee = (classified_events(activity, catalog, profile).where(F.col("category") == "work")
                     .groupBy("employees_id").agg(_sum("duration_minutes").alias("total_minutes")))
-    dims = staff_dimension(staff, departments).select("employees_id")
-    return per_employee.join(dims, "employees_id", "left_semi")
+    return _known_employees(per_employee, staff, departments)
 
 
 def daily_department_complexity(activity, staff, departments, catalog) -> DataFrame:
@@ -66,8 +76,7 @@ def daily_work_minutes(activity, staff, departments, catalog) -> DataFrame:
     partial = (classified_events(activity, catalog).where(F.col("category") == "work")
                .groupBy("employees_id", utc_day(F.col("start_date")).alias("day"))
                .agg(_sum("duration_minutes").alias("total_minutes")))
-    dims = staff_dimension(staff, departments).select("employees_id")
-    return partial.join(dims, "employees_id", "left_semi")
+    return _known_employees(partial, staff, departments)
 
 
 def employee_activity_profile(activity, staff, departments, catalog) -> DataFrame:
@@ -79,8 +88,7 @@ def employee_activity_profile(activity, staff, departments, catalog) -> DataFram
     ]
     profile = classified_events(activity, catalog).groupBy("employees_id").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("action").alias("distinct_actions"), *per_category)
-    dims = staff_dimension(staff, departments).select("employees_id")
-    return profile.join(dims, "employees_id", "left_semi")
+    return _known_employees(profile, staff, departments)
 
 
 def category_minutes_per_department(activity, staff, departments, catalog) -> DataFrame:
@@ -172,5 +180,4 @@ def after_hours_work(activity, staff, departments, catalog, office_start_hour: i
                .groupBy("employees_id", "day")
                .agg(F.floor(F.sum("span") / F.lit(1_000_000)).cast("bigint").alias("work_seconds"),
                     F.floor(F.sum("outside") / F.lit(1_000_000)).cast("bigint").alias("after_hours_seconds")))
-    dims = staff_dimension(staff, departments).select("employees_id")
-    return per_day.join(dims, "employees_id", "left_semi")
+    return _known_employees(per_day, staff, departments)
