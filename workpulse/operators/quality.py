@@ -55,8 +55,10 @@ def _events_of_unknown_employees(activity: DataFrame, staff: DataFrame) -> DataF
     employee costs one row in the shuffle, not its events.
     """
     per_employee = activity.groupBy("employees_id").agg(F.count(F.lit(1)).alias("_n"))
-    staff_ids = staff.select(F.col("id").alias("employees_id")).distinct()
-    return (per_employee.join(staff_ids, "employees_id", "left_anti")
+    staff_ids = staff.select(F.col("id").alias("employees_id"), F.lit(True).alias("_known")).distinct()
+    # A left join and a null test rather than an anti join, which the
+    # optimizer would push below the aggregate onto the raw events.
+    return (per_employee.join(staff_ids, "employees_id", "left").where(F.col("_known").isNull())
             .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows")))
 
 
