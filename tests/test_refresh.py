@@ -101,3 +101,22 @@ def test_refresh_over_read_only_earlier_rows(spark, small):
     assert refresh.refresh_activity(activity, target, AS_OF, 24, earlier).count() == 0
     staged = staged_copy(spark, small)
     assert refresh.refresh_activity(activity, staged, AS_OF, 24).count() == first
+
+
+def test_day_scan_of_empty_ranges_gives_no_rows(spark, small):
+    from workpulse.sources.lake import scan_days
+
+    path = staged_copy(spark, small)
+    assert scan_days(spark, path, "2024-03-22", "2024-03-20").count() == 0   # empty range
+    assert scan_days(spark, path, "2023-01-01", "2023-01-02").count() == 0   # days without data
+    assert scan_days(spark, path, "2024-03-20", "2024-03-20").count() > 0
+
+
+def test_missing_target_locations_read_as_empty(spark, small):
+    from workpulse.schemas import CURATED_ACTIVITY
+
+    missing = scratch_path(spark, "test_missing")
+    assert refresh.read_existing(spark, [missing], CURATED_ACTIVITY).count() == 0
+    path = staged_copy(spark, small)
+    both = refresh.read_existing(spark, [missing, path], CURATED_ACTIVITY).count()
+    assert both == read_table(spark, small, "curated_activity").count()
