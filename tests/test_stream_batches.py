@@ -142,3 +142,15 @@ def test_sessions_continue_from_a_compacted_base(spark, small):
     run(base=base, since_batch=since)
     got = sessions.current_sessions(spark, path, base=base, since_batch=since)
     assert canonical_rows(got.collect()) == canonical_rows(sessionize(activity).collect())
+
+
+def test_folder_stream_reads_every_file(spark, small):
+    from workpulse.streaming.sources import stream_folder
+
+    activity = read_table(spark, small, "activity_log")
+    folder = split_by_landing(spark, activity, "landed_at")
+    out = scratch_path(spark, "test_folder_stream")
+    query = (stream_folder(spark, folder, "activity_log", max_files_per_trigger=2).writeStream
+             .format("parquet").option("checkpointLocation", f"{out}_ckpt").trigger(availableNow=True).start(out))
+    run_to_end(query)
+    assert canonical_rows(spark.read.schema(ACTIVITY_LOG).parquet(out).collect()) == canonical_rows(activity.collect())

@@ -9,8 +9,19 @@ from workpulse.schemas import MESSAGES, TABLE_SCHEMAS
 from workpulse.sinks.topics import Transport
 
 
+def stream_folder(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of Parquet files holding table ``name`` (for example a landing
+    zone), read as a stream under the table's schema; every new file becomes
+    new rows, and folder values such as ``year=2024`` are read as columns."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``name`` under ``root`` read as a file stream (new files become new rows)."""
+    """Table ``name`` kept as ``<name>.parquet`` files in the folder ``root``, read as a
+    file stream (new files become new rows)."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
