@@ -23,10 +23,10 @@ from workpulse.session import scratch_path
 
 CLASSES, WIDTH = 128, 16
 # Windows of this many inputs; the first ones after a cut only serve as context.
-WINDOW, CONTEXT = 64, 16
-ROUNDS, RATE, BATCH = 2, 0.01, 64
+WINDOW, CONTEXT = 32, 8
+ROUNDS, RATE, BATCH = 1, 0.01, 64
 # So many windows are scored at a time; their tables stay in the processor's cache.
-SCORED_WINDOWS = 16
+SCORED_WINDOWS = 32
 # Words this frequent are scored where they stand; the others meet their counts in a join.
 FREQUENT_WORDS = 1 << 18
 

@@ -8,9 +8,9 @@ differs in at most one, so leaving out each position in turn makes a key that
 both share: no pair within that distance is missed.  Of sets that are 80 %
 alike, one pair in ten thousand lies beyond it.
 
-Links are confirmed on the full sets.  Documents of one key are first compared
-with its smallest id alone; only members of different groups found that way
-are then compared with each other.  Groups of copies thus cost their size.
+Links are confirmed on the full sets.  Documents are first compared with one
+representative; only members of different groups found that way are then
+compared with each other.  Groups of copies thus cost their size.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workpulse.llm import words
@@ -161,34 +161,85 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "ta", "tb").mapInArrow(compare, "a long, b long")
 
 
+def apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members of keys that hold several groups: key, id, component, the key's largest group ``main`` and its smallest id there."""
+    grouped = members.join(components(found), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    largest = grouped.groupBy("key", "component").agg(F.count("*").alias("size"), F.min("id").alias("first")) \
+        .groupBy("key").agg(F.max(F.struct("size", "component", "first")).alias("largest"), F.count("*").alias("groups"),
+             F.sum("size").alias("members"))
+    return grouped.join(largest.where("groups > 1"), "key") \
+        .select(*members.columns, "component", "members", F.col("largest.component").alias("main"), F.col("largest.first").alias("first"))
+
+
+def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
+    """``key`` and ``id`` of the rarest shingles of each of ``docs(id, text)``, with the set's size ``n``.
+
+    ``common`` is how many of the set's shingles any other document has.
+
+    Of two sets that are similar enough, each has too few shingles outside the
+    other to fill this list, so they share one of them, whatever the order.
+    Rarity keeps passages that many documents quote out of the lists.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in words.blocks(batch.column("text"), words.BLOCK_BYTES):
+                part = batch.slice(first, last - first)
+                hashes, before = shingles(part.column("text"), size)
+                count = np.diff(before)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), pa.array(np.repeat(part.column("id").to_numpy(), count)), pa.array(np.repeat(count, count))],
+                    names=["key", "id", "n"])
+
+    held = docs.select("id", "text").mapInArrow(listed, "key long, id long, n long")
+    spread = held.groupBy("key").agg(F.count("*").alias("documents"))
+    place = F.row_number().over(Window.partitionBy("id", "n").orderBy("documents", "key"))
+    # Shared shingles number at least 80 % of either set.
+    common = F.sum((F.col("documents") > 1).cast("long")).over(Window.partitionBy("id", "n"))
+    return held.join(spread, "key").withColumn("place", place).withColumn("common", common) \
+        .where(100 * (F.col("place") - 1) <= (100 - SIMILAR_PERCENT) * F.col("n")).where("documents > 1") \
+        .select("key", "id", "n", "common").distinct()
+
+
 def links(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
-    """Links that connect every group of similar ``classes(id, n, signature)``."""
+    """Links that connect every group of similar ``classes(id, n, signature)``.
+
+    First each document meets the smallest id that it shares a key with, then
+    the smallest of each key's largest group.  Members of a key that are still
+    apart are last compared with all those that share a rare shingle with them.
+    """
     spark = docs.sparkSession
     path = scratch_path(spark, "links")
 
-    chunk_keys(classes).groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("members")) \
-        .where("least < most").write.parquet(f"{path}/keys")
-    keys = spark.read.parquet(f"{path}/keys")
-    chunk_keys(classes).join(keys.where("members > 2").select("key", "least"), "key").write.parquet(f"{path}/members")
+    def stored(pairs: DataFrame, name: str) -> DataFrame:
+        pairs.write.parquet(f"{path}/{name}")
+        return spark.read.schema("a long, b long").parquet(f"{path}/{name}")
+
+    def pair(one: str, other: str) -> list:
+        return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+    chunk_keys(classes).groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most")) \
+        .where("least < most").select("key", "least").write.parquet(f"{path}/keys")
+    chunk_keys(classes).join(spark.read.parquet(f"{path}/keys"), "key").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
-    tried = keys.select(F.col("least").alias("a"), F.col("most").alias("b")) \
-        .union(members.where("least < id").select("least", "id")).distinct()
-    confirmed(within_distance(tried, classes), docs, size).write.parquet(f"{path}/first")
-    first = spark.read.schema("a long, b long").parquet(f"{path}/first")
-
-    # What the smallest id of a key did not join may still join another member.
-    grouped = members.select("key", "id").join(components(first), "id", "left") \
-        .select("key", "id", F.coalesce("component", "id").alias("component"))
-    sizes = grouped.groupBy("key", "component").count()
-    mixed = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")) \
-        .where("groups > 1").select("key", "main")
-    in_mixed = grouped.join(mixed, "key")
-    apart = in_mixed.where("component != main").select("key", F.col("id").alias("x"), F.col("component").alias("cx"))
-    pairs = in_mixed.join(apart, "key").where("component != cx AND (component = main OR id < x)") \
-        .select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    second = confirmed(within_distance(pairs, classes), docs, size)
-    second.write.parquet(f"{path}/second")
-    return first.union(spark.read.schema("a long, b long").parquet(f"{path}/second"))
+
+    tried = stored(members.groupBy("id").agg(F.min("least").alias("least")).where("least < id").select(*pair("least", "id")), "tried-1")
+    found = stored(confirmed(within_distance(tried, classes), docs, size), "found-1")
+
+    others = apart(members.select("key", "id"), found).where("component != main")
+    more = stored(others.select(*pair("first", "id")).distinct().join(tried, ["a", "b"], "left_anti"), "tried-2")
+    tried, found = tried.union(more), found.union(stored(confirmed(within_distance(more, classes), docs, size), "found-2"))
+
+    waiting = apart(members.select("key", "id"), found).where("members > 2").select("id").distinct()
+    docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(waiting, "id").write.parquet(f"{path}/waiting")
+    left = apart(rare_shingles(spark.read.schema("id long, text string").parquet(f"{path}/waiting"), size), found)
+    others = left.where("component != main").select(
+        "key", *[F.col(name).alias(alias) for name, alias in (("id", "x"), ("component", "cx"), ("n", "nx"), ("common", "common_x"))])
+    # Sets of these sizes must share this much, and cannot share what no other document has.
+    possible = (100 + SIMILAR_PERCENT) * F.least("common", "common_x") >= SIMILAR_PERCENT * (F.col("n") + F.col("nx"))
+    more = left.join(others, "key").where(possible).where("component != cx AND (component = main OR id < x)") \
+        .select(*pair("id", "x")).distinct().join(tried, ["a", "b"], "left_anti")
+    return found.union(stored(confirmed(within_distance(more, classes), docs, size), "found-3"))
 
 
 def group(docs: DataFrame, shingle_words: int) -> DataFrame:

@@ -11,17 +11,29 @@ from __future__ import annotations
 import json
 import os
 import re
-
-import numpy as np
-
+from array import array
 MOST_CACHED = 1_000_000
 LONGEST_CACHED = 48
 
+STOPS = (".", ",")
+
 CUT = re.compile(r" (?=\S)")
 
 _encoders: dict[str, "WordEncoder"] = {}
 
 
+class Letters(dict):
+    """How the tokenizer writes single characters, filled as they appear."""
+
+    def __init__(self, pre_tokenizer):
+        super().__init__()
+        self.pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(part for part, _ in self.pre_tokenizer.pre_tokenize_str(chr(code)))
+        return self[code]
+
+
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering words."""
 
@@ -35,42 +47,54 @@ class WordEncoder:
         self.lead = " " if "ByteLevel" in _kinds(json.loads(self.tokenizer.to_str())["pre_tokenizer"]) \
             and self.tokenizer.encode(" a", add_special_tokens=False).ids \
             != self.tokenizer.encode("a", add_special_tokens=False).ids else ""
+        self.letters = Letters(self.tokenizer.pre_tokenizer)
+        self.stops = {stop: self.tokenizer.encode(stop, add_special_tokens=False).ids for stop in STOPS}
         self.known: dict[str, bytes] = {}
         self.openings: dict[str, bytes] = {} if self.lead else self.known
 
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each word: the tokenizer's own steps without the offsets a full encoding keeps."""
+    def _ids(self, words: list[str], lead: str) -> list[bytes]:
+        """Ids of each word: the tokenizer's own steps without the offsets a full encoding keeps.
+
+        A word of letters is one part to the tokenizer, and so is the stop or
+        comma after it; only other words need its splitting pattern.
+        """
         steps = self.tokenizer
         normalize = steps.normalizer.normalize_str if steps.normalizer else str
-        split, tokenize = steps.pre_tokenizer.pre_tokenize_str, steps.model.tokenize
-        return [np.array([token.id for part, _ in split(normalize(word)) for token in tokenize(part)], dtype="<u4").tobytes()
-                for word in words]
+        split, tokenize, letters, found = steps.pre_tokenizer.pre_tokenize_str, steps.model.tokenize, self.letters, []
+        for word in words:
+            core = word[:-1] if word[-1:] in STOPS else word
+            if core.isalpha():
+                plain = core.lower() if steps.normalizer and core.isascii() else normalize(core)
+                ids = [token.id for token in tokenize((lead + plain).translate(letters))]
+                if core is not word:
+                    ids += self.stops[word[-1]]
+            else:
+                ids = [token.id for part, _ in split(normalize(lead + word)) for token in tokenize(part)]
+            found.append(array("I", ids).tobytes())
+        return found
 
     def _learn(self, words: set[str], known: dict[str, bytes], lead: str) -> None:
         new = list(words)
-        known.update(zip(new, self._ids([lead + word for word in new])))
-
-    def _cut(self, texts: list[str | None]) -> list[list[str]]:
-        """Texts cut at the spaces that a visible character follows."""
-        cut = [(text or "").split(" ") for text in texts]
-        unsafe = {word for word in set().union(*cut).difference(self.known) if not word or word[0].isspace()}
-        if unsafe:
-            cut = [words if unsafe.isdisjoint(words) else CUT.split(text or "") for text, words in zip(texts, cut)]
-        return cut
+        known.update(zip(new, self._ids(new, lead)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each whole text; nulls are empty."""
-        out = []
+        out, known, openings = [], self.known, self.openings
         for start in range(0, len(texts), 64):
-            cut = self._cut(texts[start:start + 64])
-            known, openings = self.known, self.openings
-            first = {words[0] for words in cut}
-            self._learn(first.difference(openings), openings, "")
-            rest = set().union(*[words[1:] for words in cut]).difference(known)
-            self._learn(rest, known, self.lead)
-            out += [openings[words[0]] + b"".join([known[word] for word in words[1:]]) for words in cut]
-            for held, new in ((known, rest), (openings, first)):
-                for word in new:
+            part = [text or "" for text in texts[start:start + 64]]
+            cut = [text.split(" ") for text in part]
+            new = set().union(*cut).difference(known)
+            unsafe = {word for word in new if not word or word[0].isspace()}
+            if unsafe:
+                # Only spaces before a visible character are safe to cut at.
+                cut = [words if unsafe.isdisjoint(words) else CUT.split(text) for text, words in zip(part, cut)]
+                new = set().union(*cut).difference(known)
+            self._learn(new, known, self.lead)
+            first = [words.pop(0) for words in cut]
+            self._learn(set(first).difference(openings), openings, "")
+            out += [openings[word] + b"".join(map(known.__getitem__, words)) for word, words in zip(first, cut)]
+            for held, added in ((known, new), (openings, first)):
+                for word in added:
                     if len(word) > LONGEST_CACHED or not word or word[0].isspace():
                         held.pop(word, None)
                 if len(held) > MOST_CACHED:
