@@ -81,3 +81,37 @@ def test_workload_reports_aggregate_per_employee_before_the_staff_join(spark, sm
     partial = plan.find("HashAggregate(keys=[employees_id")
     # In the printed tree the per-employee aggregate appears after (below) the staff join.
     assert partial != -1 and join_at != -1 and partial > join_at
+
+
+def test_target_row_stays_on_a_tie(spark):
+    import datetime as dt
+
+    from workpulse.operators.staff import upsert_current
+    from workpulse.schemas import STAFF_COLUMNS
+
+    kinds = {"id": "long", "department_id": "long", "created_at": "timestamp"}
+    schema = ", ".join(f"{name} {kinds.get(name, 'string')}" for name in STAFF_COLUMNS)
+
+    def row(key, name, day):
+        given = {"id": key, "department_id": 1, "created_at": dt.datetime(2024, 1, day), "full_name": name}
+        return tuple(given.get(column, "-") for column in STAFF_COLUMNS)
+
+    target = spark.createDataFrame([row(1, "a", 1), row(2, "a", 1)], schema)
+    source = spark.createDataFrame([row(1, "b", 1), row(2, "b", 2), row(3, "b", 1)], schema)
+    found = {r["id"]: r["full_name"] for r in upsert_current(target, source).collect()}
+    assert found == {1: "a", 2: "b", 3: "b"}
+
+
+def test_busy_employee_is_spread_and_kept_whole(spark, small):
+    from pyspark.sql import functions as F
+
+    from workpulse.operators.staff import attach_department, join_staff, salted
+    from workpulse.sources.tables import read_table
+
+    events = read_table(spark, small, "activity_log")
+    dims = spark.createDataFrame([(17, 1, "x")], "employees_id long, department_id long, department_name string")
+    plain = events.join(dims, "employees_id")
+    spread = join_staff(events, salted(dims))
+    assert spread.count() == plain.count() and spread.columns == plain.columns
+    assert events.select(F.pmod(F.xxhash64(*events.columns), F.lit(8))).distinct().count() == 8
+    assert attach_department(events, read_table(spark, small, "staff"), read_table(spark, small, "departments")).count() > 0

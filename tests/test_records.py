@@ -84,3 +84,26 @@ def test_registry_header_round_trip(spark):
     row = framed.select(registry_schema_id(F.col("value")).alias("sid"),
                         strip_registry_header(F.col("value")).alias("body")).first()
     assert row["sid"] == 4242 and bytes(row["body"]) == b"\x02\x04abc"
+
+
+def test_one_json_value_and_nothing_behind_it(spark):
+    # Made-up payloads, broken on purpose.
+    payloads = ['{"a": 1}', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, {"a": 2}', '{"a": 1}]x[', '{"a": 1}} {', None]
+    from workpulse.functions.records import parsed_payload
+
+    rows = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    found = [r[0] for r in rows.select(parsed_payload(rows["payload"]).isNotNull()).collect()]
+    assert found == [True, False, False, False, False, False, False]
+
+
+def test_extreme_times_stop_nothing(spark):
+    from workpulse.functions.records import ACTIVITY_RECORD, validate_messages
+
+    # Made-up records at both ends of the 64-bit range.
+    payload = '{{"id": 1, "employees_id": 2, "action": "x", "location": "y", "start_date": {0}, "end_date": {0}}}'
+    rows = spark.createDataFrame(
+        [("k", ACTIVITY_RECORD.topic, 0, 0, None, payload.format(value)) for value in (-2**63, 2**63 - 1, 0)],
+        "msg_key string, topic string, kafka_partition int, kafka_offset long, published_at timestamp, payload string")
+    found = validate_messages(rows, ACTIVITY_RECORD).select("valid", "start_date").collect()
+    assert [r["valid"] for r in found] == [True] * 3
+    assert [r["start_date"] is None for r in found] == [True, True, False]

@@ -57,3 +57,13 @@ def test_dense_index_is_a_permutation(spark, odd):
     idx = dense_index(staff, ["id", "created_at", "department_id", "full_name"])
     n = staff.count()
     assert idx.agg(F.min("row_index"), F.max("row_index"), F.count_distinct("row_index")).first() == (0, n - 1, n)
+
+
+def test_unknown_department_is_an_error(spark, small):
+    import pytest
+
+    from workpulse.jobs.simulate import simulate_staff
+
+    assert simulate_staff(spark, small, n=7).count() == 7
+    with pytest.raises(ValueError, match="Nowhere"):
+        simulate_staff(spark, small, n=7, departments=["Nowhere"])

@@ -63,8 +63,14 @@ def _is_string(v: Column, name: str) -> Column:
 
 
 def parsed_payload(payload: Column) -> Column:
-    """The payload as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(payload)
+    """The payload as a VARIANT, or null when it is not one valid JSON value.
+
+    The parser stops after the first value.  Anything behind it breaks the
+    payload inside an array or inside an object, so both must parse.
+    """
+    alone = (F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(payload))
 
 
 def _reason_of(v: Column, spec: RecordSpec) -> Column:
@@ -91,12 +97,16 @@ def rejection_reason(payload: Column, spec: RecordSpec) -> Column:
 
 
 def typed_fields(v: Column, spec: RecordSpec) -> list[Column]:
-    """The record's fields as typed columns (epoch milliseconds become timestamps)."""
+    """The record's fields as typed columns (epoch milliseconds become timestamps).
+
+    A time beyond what a timestamp holds becomes null; the record stays valid
+    and its payload keeps the number.
+    """
     out = []
     for name in spec.columns:
         if name in spec.time_fields:
             millis = F.try_variant_get(v, f"$.{name}", "bigint")
-            safe = F.when(F.abs(millis) <= F.lit(MAX_EPOCH_MILLIS), millis)
+            safe = F.when(millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis)
             out.append(F.timestamp_millis(safe).alias(name))
         elif name in spec.integer_fields:
             out.append(F.try_variant_get(v, f"$.{name}", "bigint").alias(name))

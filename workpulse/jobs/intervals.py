@@ -40,11 +40,10 @@ def activity_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) ->
 
 def department_peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
     """Largest number of simultaneous activities per department and UTC day, for staffing."""
-    from workpulse.operators.staff import current_department, staff_departments
+    from workpulse.operators.staff import attach_department
 
     activity, staff, departments = tables(spark, root, "activity_log", "staff", "departments")
-    dims = staff_departments(current_department(staff), departments)
-    located = activity.select("employees_id", "start_date", "end_date").join(dims, "employees_id", "inner")
+    located = attach_department(activity.select("employees_id", "start_date", "end_date"), staff, departments)
     return ops.peak_concurrency(located, group_col="department_name").select("department_name", "day", "peak")
 
 

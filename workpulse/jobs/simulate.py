@@ -11,13 +11,14 @@ from workpulse.operators.synthetic import generate_activity, generate_staff
 DEFAULT_SEED = 42
 
 
-def simulate_staff(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """As many synthetic staff records as the raw staff table holds."""
-    departments, titles, staff = tables(spark, root, "departments", "job_titles", "staff")
-    return generate_staff(departments, titles, staff.count(), seed, as_of)
+def simulate_staff(spark: SparkSession, root: str, n: int | None = None, seed: int = DEFAULT_SEED, as_of=DEFAULT_AS_OF,
+                   departments: list[str] | None = None) -> DataFrame:
+    """``n`` synthetic staff records, by default as many as the raw staff table holds."""
+    known, titles, staff = tables(spark, root, "departments", "job_titles", "staff")
+    return generate_staff(known, titles, staff.count() if n is None else n, seed, as_of, departments)
 
 
-def simulate_activity(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """As many synthetic activity events as the raw activity table holds, for its staff."""
+def simulate_activity(spark: SparkSession, root: str, n: int | None = None, seed: int = DEFAULT_SEED, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """``n`` synthetic activity events for the given staff, by default as many as the raw table holds."""
     staff, catalog, activity = tables(spark, root, "staff", "action_catalog", "activity_log")
-    return generate_activity(staff, catalog, activity.count(), seed, as_of)
+    return generate_activity(staff, catalog, activity.count() if n is None else n, seed, as_of)

@@ -1,5 +1,5 @@
 -- Weekly events, complexity and work minutes per department, with the change against the
--- department's previous week with data.
+-- week before, if the department has data for it.
 WITH ranked AS (
   SELECT id, department_id,
          row_number() OVER (PARTITION BY id ORDER BY created_at DESC, department_id DESC) AS rn
@@ -26,7 +26,7 @@ WITH ranked AS (
   FROM enriched GROUP BY ALL
 )
 SELECT department_name, week_start, events, total_complexity, work_minutes,
-       total_complexity - lag(total_complexity) OVER w AS complexity_change,
-       work_minutes - lag(work_minutes) OVER w AS work_minutes_change
+       CASE WHEN lag(week_start) OVER w + INTERVAL 7 DAY = week_start THEN total_complexity - lag(total_complexity) OVER w END AS complexity_change,
+       CASE WHEN lag(week_start) OVER w + INTERVAL 7 DAY = week_start THEN work_minutes - lag(work_minutes) OVER w END AS work_minutes_change
 FROM weekly
 WINDOW w AS (PARTITION BY department_name ORDER BY week_start)

@@ -76,7 +76,8 @@ def overlapping_pairs(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SE
                                "sum", "ends_so_far")
     disjoint = (ends_before.where(F.col("kind") == 1).groupBy("employees_id")
                 .agg(F.sum("ends_so_far").alias("_disjoint")))
-    m = F.col("_m")
+    # The product of two counts outgrows 64 bits long before the result does.
+    m = F.col("_m").cast("decimal(19,0)")
     return (totals.join(disjoint, "employees_id", "left")
             .select("employees_id", "events",
                     (m * (m - 1) / 2 - F.coalesce(F.col("_disjoint"), F.lit(0))).cast("bigint")

@@ -58,16 +58,35 @@ def staff_departments(current: DataFrame, departments: DataFrame) -> DataFrame:
     )
 
 
+# Tasks that the events of one employee are spread over in a shuffled join.
+SALTS = 8
+
+
+def salted(dims: DataFrame) -> DataFrame:
+    """The staff dimension once for each salt, for ``join_staff``."""
+    return dims.withColumn("_salt", F.explode(F.array(*map(F.lit, range(SALTS)))))
+
+
+def join_staff(events: DataFrame, dims: DataFrame) -> DataFrame:
+    """Join events to a staff dimension on ``employees_id``.
+
+    With a salted dimension a busy employee's events go to several tasks.
+    Adaptive execution cannot do that here: the dimension is an aggregate,
+    whose partitions it does not copy.
+    """
+    if "_salt" not in dims.columns:
+        return events.join(dims, "employees_id")
+    spread = events.withColumn("_salt", F.pmod(F.xxhash64(*events.columns), F.lit(SALTS)).cast("int"))
+    return spread.join(dims, ["employees_id", "_salt"]).drop("_salt")
+
+
 def attach_department(activity: DataFrame, staff: DataFrame, departments: DataFrame) -> DataFrame:
     """Add ``department_id`` and ``department_name`` via each employee's current record.
 
     Events of unknown employees, or of employees whose current department is
-    unknown, are dropped.  The join to the staff dimension is left to the
-    planner: adaptive execution broadcasts it when the measured size is small
-    and otherwise splits skewed employee partitions of a sort-merge join.
+    unknown, are dropped.
     """
-    dims = staff_departments(current_department(staff), departments)
-    return activity.join(dims, "employees_id", "inner")
+    return join_staff(activity, salted(staff_departments(current_department(staff), departments)))
 
 
 def staff_history_versions(staff: DataFrame) -> DataFrame:
@@ -125,7 +144,10 @@ def upsert_current(target: DataFrame, source: DataFrame) -> DataFrame:
     """Merge newer staff records into a one-row-per-id current table.
 
     A source row replaces the target row when it is later by
-    ``(created_at, department_id)``; unseen ids are inserted.  This is the
-    same "latest per id" aggregate over the union, so reruns change nothing.
+    ``(created_at, department_id)``; on a tie the target row stays, and unseen
+    ids are inserted.  Reruns change nothing.
     """
-    return current_staff(target.select(*STAFF_COLUMNS).unionByName(source.select(*STAFF_COLUMNS)))
+    others = [name for name in STAFF_COLUMNS if name not in ("id", "created_at", "department_id")]
+    rows = target.select(*STAFF_COLUMNS, F.lit(1).alias("_stays")).unionByName(source.select(*STAFF_COLUMNS, F.lit(0).alias("_stays")))
+    latest = rows.groupBy("id").agg(F.max(F.struct("created_at", "department_id", "_stays", *others)).alias("r"))
+    return latest.select("id", *[F.col(f"r.{name}").alias(name) for name in (*others, "department_id", "created_at")])

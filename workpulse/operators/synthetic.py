@@ -40,6 +40,9 @@ def eligible_departments(departments: DataFrame, job_titles: DataFrame, names=No
               .agg(F.sort_array(F.collect_set("title")).alias("titles")))
     depts = departments.select(F.col("id").alias("department_id"), F.upper("name").alias("department_key"), "name")
     if names is not None:
+        known = {r["name"] for r in depts.where(F.col("name").isin(*names)).select("name").distinct().collect()}
+        if unknown := sorted(set(names) - known):
+            raise ValueError("unknown departments: " + ", ".join(unknown))
         depts = depts.where(F.col("name").isin(*names))
         missing = depts.join(titles, "department_key", "left_anti")
         if not missing.isEmpty():

@@ -134,7 +134,7 @@ def approx_active_staff_hourly(activity, staff, departments, catalog, rsd: float
 
 def weekly_department_workload(activity, staff, departments, catalog) -> DataFrame:
     """Events, complexity and work minutes per department and ISO week, with the
-    change against the department's previous week with data."""
+    change against the week before; null where the department has no data for that week."""
     week = F.date_trunc("week", F.col("start_date")).cast("date").alias("week_start")
     partial = (classified_events(activity, catalog).groupBy("employees_id", week)
                .agg(F.count(F.lit(1)).alias("n"), _sum("complexity").alias("c"),
@@ -142,10 +142,11 @@ def weekly_department_workload(activity, staff, departments, catalog) -> DataFra
     weekly = (_with_departments(partial, staff, departments).groupBy("department_name", "week_start")
               .agg(_sum("n").alias("events"), _sum("c").alias("total_complexity"), _sum("w").alias("work_minutes")))
     w = Window.partitionBy("department_name").orderBy("week_start")
+    follows = F.date_add(F.lag("week_start").over(w), 7) == F.col("week_start")
     return weekly.select(
         "department_name", "week_start", "events", "total_complexity", "work_minutes",
-        (F.col("total_complexity") - F.lag("total_complexity").over(w)).alias("complexity_change"),
-        (F.col("work_minutes") - F.lag("work_minutes").over(w)).alias("work_minutes_change"),
+        F.when(follows, F.col("total_complexity") - F.lag("total_complexity").over(w)).alias("complexity_change"),
+        F.when(follows, F.col("work_minutes") - F.lag("work_minutes").over(w)).alias("work_minutes_change"),
     )
 
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workpulse.operators.staff import salted
 from workpulse.operators.taxonomy import in_category
 from workpulse.plans.enrich import enrich_events, staff_dimension
 from workpulse.session import checkpoint_root
@@ -32,11 +33,11 @@ def materialized_staff_dimension(staff: DataFrame, departments: DataFrame) -> Da
 
     Streaming plans are not re-planned adaptively, so the join strategy is
     fixed here: the dimension is broadcast when its counted size allows,
-    and otherwise joined by shuffle.
+    and otherwise joined by shuffle, busy employees spread over several tasks.
     """
     checkpoint_root(staff.sparkSession)
     dims = staff_dimension(staff, departments).checkpoint(eager=True)
-    return F.broadcast(dims) if dims.count() <= MAX_BROADCAST_STAFF_ROWS else dims
+    return F.broadcast(dims) if dims.count() <= MAX_BROADCAST_STAFF_ROWS else salted(dims)
 
 
 def _hourly(df: DataFrame, key: str, value: DataFrame) -> DataFrame:

@@ -19,13 +19,18 @@ def stream_folder(spark: SparkSession, path: str, name: str, max_files_per_trigg
     return reader.parquet(path)
 
 
+def file_or_folder(root: str, name: str) -> str:
+    """A pattern for table ``name`` that streams accept for a file as for a folder of files."""
+    return f"{root}/{name}.parque[t]"
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``name`` kept as ``<name>.parquet`` files in the folder ``root``, read as a
-    file stream (new files become new rows)."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Table ``<name>.parquet`` in the folder ``root``, a single file or a folder of part
+    files, read as a file stream (new files become new rows)."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(file_or_folder(root, name))
 
 
 def stream_topic_records(spark: SparkSession, transport: Transport, topics=None,
@@ -45,7 +50,7 @@ def stream_topic_records(spark: SparkSession, transport: Transport, topics=None,
             F.col("timestamp").alias("published_at"), F.col("value").cast("string").alias("payload"),
         )
     if transport.kind == "files":
-        stream = (spark.readStream.schema(MESSAGES).option("pathGlobFilter", "activity_messages.parquet")
-                  .parquet(messages_root or transport.root))
+        stream = spark.readStream.schema(MESSAGES).parquet(
+            file_or_folder(messages_root or transport.root, "activity_messages"))
         return stream.where(F.col("topic").isin(*topics)) if topics else stream
     raise ValueError(f"unknown transport kind {transport.kind!r}")
