@@ -171,15 +171,8 @@ def apart(members: DataFrame, found: DataFrame) -> DataFrame:
         .select(*members.columns, "component", "members", F.col("largest.component").alias("main"), F.col("largest.first").alias("first"))
 
 
-def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
-    """``key`` and ``id`` of the rarest shingles of each of ``docs(id, text)``, with the set's size ``n``.
-
-    ``common`` is how many of the set's shingles any other document has.
-
-    Of two sets that are similar enough, each has too few shingles outside the
-    other to fill this list, so they share one of them, whatever the order.
-    Rarity keeps passages that many documents quote out of the lists.
-    """
+def listed_shingles(docs: DataFrame, size: int) -> DataFrame:
+    """``key``, ``id`` and the set's size ``n`` for each shingle of ``docs(id, text)``."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,14 +184,41 @@ def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
                     [pa.array(hashes.view(np.int64)), pa.array(np.repeat(part.column("id").to_numpy(), count)), pa.array(np.repeat(count, count))],
                     names=["key", "id", "n"])
 
-    held = docs.select("id", "text").mapInArrow(listed, "key long, id long, n long")
-    spread = held.groupBy("key").agg(F.count("*").alias("documents"))
+    return docs.select("id", "text").mapInArrow(listed, "key long, id long, n long")
+
+
+def rarest(held: DataFrame) -> DataFrame:
+    """The rarest shingles of each set in ``held(key, id, n, documents)``.
+
+    Of two sets that are similar enough, each has too few shingles outside the
+    other to fill this list, so they share one of them, whatever the order.
+    Rarity keeps passages that many documents quote out of the lists.
+    """
     place = F.row_number().over(Window.partitionBy("id", "n").orderBy("documents", "key"))
-    # Shared shingles number at least 80 % of either set.
-    common = F.sum((F.col("documents") > 1).cast("long")).over(Window.partitionBy("id", "n"))
-    return held.join(spread, "key").withColumn("place", place).withColumn("common", common) \
-        .where(100 * (F.col("place") - 1) <= (100 - SIMILAR_PERCENT) * F.col("n")).where("documents > 1") \
-        .select("key", "id", "n", "common").distinct()
+    return held.withColumn("place", place) \
+        .where(100 * (F.col("place") - 1) <= (100 - SIMILAR_PERCENT) * F.col("n")).where("documents > 1").drop("place")
+
+
+def measured(left: DataFrame, held: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``left(key, id, n, main)`` with what each set can share with another from this shingle on.
+
+    A set's pivot is the first document of the group that it meets most often.
+    ``inside`` counts the set's shingles that the pivot has too, ``outside``
+    the others that any other set has; both leave out those rarer than ``key``.
+    Two sets whose rarest common shingle is ``key`` share no rarer one, so with
+    one pivot they share at most the smaller ``inside`` and the smaller
+    ``outside`` together.
+    """
+    pivots = left.groupBy("id", "main").count().groupBy("id").agg(F.max(F.struct("count", "main"))["main"].alias("pivot"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(pivots.select(F.col("pivot").alias("id")).distinct(), "id")
+    theirs = listed_shingles(texts, size).select(F.col("id").alias("pivot"), "key").distinct().withColumn("shared", F.lit(True))
+    onward = Window.partitionBy("id", "n").orderBy("documents", "key").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    outside = F.col("shared").isNull() & (F.col("documents") > 1)
+    counted = held.join(pivots, "id").join(theirs, ["pivot", "key"], "left") \
+        .withColumn("inside", F.count("shared").over(onward)).withColumn("outside", F.count_if(outside).over(onward))
+    # An id with several texts can list a shingle twice; the larger counts hold for both.
+    return left.join(rarest(counted).groupBy("key", "id", "n", "pivot").agg(
+        F.max("inside").alias("inside"), F.max("outside").alias("outside")), ["key", "id", "n"])
 
 
 def links(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
@@ -232,11 +252,21 @@ def links(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
 
     waiting = apart(members.select("key", "id"), found).where("members > 2").select("id").distinct()
     docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(waiting, "id").write.parquet(f"{path}/waiting")
-    left = apart(rare_shingles(spark.read.schema("id long, text string").parquet(f"{path}/waiting"), size), found)
+    shingled = listed_shingles(spark.read.schema("id long, text string").parquet(f"{path}/waiting"), size)
+    shingled.write.parquet(f"{path}/shingles")
+    shingled = spark.read.schema("key long, id long, n long").parquet(f"{path}/shingles")
+    held = shingled.join(shingled.groupBy("key").agg(F.count("*").alias("documents")), "key")
+    apart(rarest(held).select("key", "id", "n").distinct(), found).write.parquet(f"{path}/left")
+    left = spark.read.parquet(f"{path}/left")
+    measured(left, held, docs, size).write.parquet(f"{path}/measured")
+    left = spark.read.parquet(f"{path}/measured")
     others = left.where("component != main").select(
-        "key", *[F.col(name).alias(alias) for name, alias in (("id", "x"), ("component", "cx"), ("n", "nx"), ("common", "common_x"))])
-    # Sets of these sizes must share this much, and cannot share what no other document has.
-    possible = (100 + SIMILAR_PERCENT) * F.least("common", "common_x") >= SIMILAR_PERCENT * (F.col("n") + F.col("nx"))
+        "key", *[F.col(name).alias(alias) for name, alias in (
+            ("id", "x"), ("component", "cx"), ("n", "nx"), ("pivot", "px"), ("inside", "inside_x"), ("outside", "outside_x"))])
+    # Sets of these sizes must share this much.
+    most = F.when(F.col("pivot") == F.col("px"), F.least("inside", "inside_x") + F.least("outside", "outside_x")) \
+        .otherwise(F.least(F.col("inside") + F.col("outside"), F.col("inside_x") + F.col("outside_x")))
+    possible = (100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (F.col("n") + F.col("nx"))
     more = left.join(others, "key").where(possible).where("component != cx AND (component = main OR id < x)") \
         .select(*pair("id", "x")).distinct().join(tried, ["a", "b"], "left_anti")
     return found.union(stored(confirmed(within_distance(more, classes), docs, size), "found-3"))
