@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.conftest import ODD_ROWS, sentence
+from tests.llm.conftest import BASE, ODD_ROWS, sentence
 from workpulse.llm import (
     host_rules, language_model, license_scan, near_duplicates, packing, personal_data, piece_codec, quality_classifier,
     token_store, vector_search)
@@ -144,6 +144,28 @@ def test_language_model_scores(odd_docs, no_docs):
     assert language_model.score(no_docs, asked, tokenizer("word_bpe_49k.json"), 49_408, 1).count() == 0
 
 
+def test_probabilities_of_the_next_id_add_up_to_one(odd_docs):
+    docs = odd_docs.select("doc_id", F.lit(1).cast("long").alias("same"), "text", F.lit(True).alias("learn"))
+    model = language_model.train(language_model.encode(docs, tokenizer("word_bpe_49k.json"), 1), 49_408)
+    first = plain_ids("word_bpe_49k.json", BASE, 1)[:1].astype("<u2")
+    opening = 10 ** model.score([first])[0]
+    following = model.score([np.append(first, after).astype("<u2") for after in range(49_408)])
+    assert (10 ** following).sum() == pytest.approx(opening, rel=1e-4)
+
+
+def test_near_copies_of_one_text_are_grouped_as_by_brute_force(spark):
+    """Made-up texts that share from a third to nearly all of their words with one text."""
+    plain = BASE.split()[:120]
+    texts = {i: " ".join(f"w{i}x{at}" if at % 40 < i % 12 else word for at, word in enumerate(plain)) for i in range(60)}
+    sets = {i: set(zip(text.split(), text.split()[1:])) for i, text in texts.items()}
+    component = {i: i for i in sets}
+    for _ in sets:
+        component = {i: min(component[j] for j in sets if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])) for i in sets}
+    found = near_duplicates.group(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == component
+    assert 1 < len(set(component.values())) < len(component)
+
+
 def test_licences_are_read_and_inherited(spark, odd_docs):
     rows = [("a/LICENSE", "x\nReleased under the MIT License."), ("a/b/c.txt", "text"), ("a/d.txt", "Licensed under the Apache License, Version 2.0."),
             ("e/f.txt", "text"), (None, None), ("a/b/c.txt", "text")]

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ from workpulse.llm import words
 from workpulse.llm.subwords import encoder
 from workpulse.session import scratch_path
 
-CLASSES, WIDTH = 128, 16
+CLASSES, WIDTH = 64, 16
 # Windows of this many inputs; the first ones after a cut only serve as context.
 WINDOW, CONTEXT = 32, 8
 ROUNDS, RATE, BATCH = 1, 0.01, 64
+# The model remembers this many pairs of neighbouring ids, the most frequent ones.
+REMEMBERED_PAIRS = 1 << 20
 # So many windows are scored at a time; their tables stay in the processor's cache.
 SCORED_WINDOWS = 32
 # Words this frequent are scored where they stand; the others meet their counts in a join.
@@ -56,20 +59,31 @@ def id_arrays(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.frombuffer(value.as_buffer(), "<u2")
 
 
-def count_ids(encoded: DataFrame, size: int) -> np.ndarray:
-    """How often each id occurs in the training documents."""
+def id_pairs(ids: list[np.ndarray], start: int) -> np.ndarray:
+    """Each id of the texts with the one before it (``start`` for the first) in the higher bits."""
+    flat = np.concatenate(ids).astype(np.int64)
+    before = np.concatenate([[start], flat[:-1]])
+    before[np.cumsum([0, *map(len, ids[:-1])])] = start
+    return before << 16 | flat
+
+
+def count_pairs(encoded: DataFrame, size: int) -> DataFrame:
+    """``before``, ``id`` and ``n`` for neighbouring ids of the training documents; ``size`` stands before the first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            for ids in id_arrays(batch.column("ids")):
-                np.add.at(counts, ids, 1)
-        at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], names=["id", "n"])
+            if batch.num_rows:
+                pairs, n = np.unique(id_pairs(list(id_arrays(batch.column("ids"))), size), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs >> 16), pa.array(pairs & 0xFFFF), pa.array(n)], names=["before", "id", "n"])
+
+    return encoded.where("learn").select("ids").mapInArrow(count, "before long, id long, n long").groupBy("before", "id").agg(F.sum("n").alias("n"))
 
+
+def totals(pairs: DataFrame, side: str, size: int) -> np.ndarray:
+    """How often each id stands on one side of a pair."""
     counts = np.zeros(size, dtype=np.int64)
-    for row in encoded.where("learn").select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
-        counts[row["id"]] = row["n"]
+    for row in pairs.groupBy(side).agg(F.sum("n").alias("n")).collect():
+        counts[row[side]] = row["n"]
     return counts
 
 
@@ -195,7 +209,7 @@ def averaged(parts: DataFrame, into: int = 16) -> tuple[np.ndarray | None, int]:
 
 
 class AttentionModel:
-    """Class tables, within-class log-probabilities and attention weights."""
+    """Class tables, within-class log-probabilities, attention weights and frequent pairs of ids."""
 
     def __init__(self, counts: np.ndarray):
         frequent = np.argsort(-counts, kind="stable")[:CLASSES - 1]
@@ -207,35 +221,49 @@ class AttentionModel:
         self.pairs = np.zeros((CLASSES + 1, CLASSES), dtype=np.float32)
         self.weights = first_weights()
 
+    def remember(self, pairs: pa.Table, followed: np.ndarray) -> None:
+        """Keep frequent ``pairs(before, id, n)``; ``followed`` is how often each id stands before another.
+
+        An id leaves the attention model as much as it has had different
+        followers, and the share of the pairs that are not kept.
+        """
+        before, n = pairs["before"].to_numpy(), pairs["n"].to_numpy()
+        kinds, kept = np.bincount(before, minlength=len(followed)), np.bincount(before, n, minlength=len(followed))
+        self.remembered = pd.Index(before << 16 | pairs["id"].to_numpy())
+        self.shares = np.append(n / (followed + kinds)[before], 0)
+        self.rest = 1 - kept / np.maximum(followed + kinds, 1)
+
     def score(self, ids: list[np.ndarray]) -> np.ndarray:
         """The log10 probability of each id sequence, every id scored once."""
-        totals = np.array([self.within[one].sum(dtype=np.float64) for one in ids])
         cut = [windows(self.classes[one]) for one in ids]
-        owner = np.repeat(np.arange(len(ids)), [len(inputs) for inputs, _ in cut])
         inputs, targets = (np.concatenate(parts) for parts in zip(*cut))
-        for first in range(0, len(inputs), SCORED_WINDOWS):
-            some = slice(first, first + SCORED_WINDOWS)
-            found = log_probabilities(self.weights, self.pairs, inputs[some], targets[some])
-            np.add.at(totals, np.repeat(owner[some], (targets[some] >= 0).sum(axis=1)), found)
-        return totals / np.log(10)
+        found = np.concatenate([log_probabilities(self.weights, self.pairs, inputs[first:first + SCORED_WINDOWS], targets[first:first + SCORED_WINDOWS])
+                                for first in range(0, len(inputs), SCORED_WINDOWS)])
+        pairs = id_pairs(ids, len(self.classes))
+        # A pair that is not remembered is at -1, where the share is 0.
+        likely = self.shares[self.remembered.get_indexer(pairs)] + self.rest[pairs >> 16] * np.exp(found + self.within[pairs & 0xFFFF], dtype=np.float64)
+        return words.sums_between(np.log10(likely), np.cumsum([0, *map(len, ids)]))
 
 
 def train(encoded: DataFrame, size: int) -> AttentionModel:
     """Fit on the rows of ``encoded(learn, ids)`` with ``learn``; without any, all ids are equally likely."""
-    model = AttentionModel(count_ids(encoded, size))
+    spark, path = encoded.sparkSession, scratch_path(encoded.sparkSession, "pairs")
+    count_pairs(encoded, size).write.parquet(path)
+    neighbours = spark.read.schema("before long, id long, n long").parquet(path)
+    model = AttentionModel(totals(neighbours, "id", size))
+    model.remember(neighbours.orderBy(F.desc("n"), "before", "id").limit(REMEMBERED_PAIRS).toArrow(), totals(neighbours, "before", size + 1))
     classes, learning = model.classes, encoded.where("learn").select("ids")
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((CLASSES + 1) * CLASSES, dtype=np.int64)
+    def count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, of = np.zeros((CLASSES + 1) * CLASSES, dtype=np.int64), np.append(classes, CLASSES)
         for batch in batches:
-            for ids in id_arrays(batch.column("ids")):
-                of = classes[ids]
-                np.add.at(counts, np.concatenate([[CLASSES], of[:-1]]) * CLASSES + of, 1)
+            before, after, n = (column.to_numpy() for column in batch.columns)
+            np.add.at(counts, of[before] * CLASSES + of[after], n)
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], names=["pair", "n"])
 
     counts = np.zeros((CLASSES + 1) * CLASSES)
-    for row in learning.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+    for row in neighbours.mapInArrow(count_classes, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         counts[row["pair"]] = row["n"]
     counts = counts.reshape(CLASSES + 1, CLASSES)
     overall = (counts.sum(axis=0) + 1) / (counts.sum() + CLASSES)
