@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("departments", "job_titles", "action_catalog", "staff", "curated_staff",
-          "activity_log", "curated_activity", "activity_messages")
+          "activity_log", "curated_activity", "activity_messages", "department_time_zones")
 
 
 def duckdb_tables(root: str) -> duckdb.DuckDBPyConnection:

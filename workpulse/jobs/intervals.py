@@ -68,3 +68,11 @@ def session_length_profile(spark: SparkSession, root: str, gap_minutes: int = 30
             .agg(F.count(F.lit(1)).alias("sessions"), F.sum("events").cast("bigint").alias("events"),
                  F.sum(minutes).cast("bigint").alias("total_session_minutes"),
                  F.max(minutes).cast("bigint").alias("longest_session_minutes")))
+
+
+def room_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Moves from one room to another per UTC day, and how many employees made them."""
+    from workpulse.operators import movement
+
+    (activity,) = tables(spark, root, "activity_log")
+    return movement.room_flow(activity)

@@ -18,6 +18,7 @@ from workpulse.jobs import BOOTSTRAP_AS_OF, BOOTSTRAP_HOURS, DEFAULT_AS_OF, DEFA
 from workpulse.jobs._io import tables
 from workpulse.plans import layout as layout_plan
 from workpulse.plans import refresh as plan
+from workpulse.plans.history import ACTIVITY_HISTORY, write_activity_history
 from workpulse.schemas import CURATED_ACTIVITY_COLUMNS
 from workpulse.session import scratch_path
 from workpulse.sources.lake import scan_days
@@ -140,3 +141,8 @@ def layout_stats(spark: SparkSession, root: str) -> DataFrame:
     return layout_plan.layout_stats(spark, path)
 
 
+def build_activity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Activity with the department each employee belonged to when the event began, stored by event day; read back."""
+    path = scratch_path(spark, "activity_history")
+    write_activity_history(*tables(spark, root, "activity_log", "staff", "departments"), path)
+    return spark.read.schema(ACTIVITY_HISTORY).parquet(path).select(*ACTIVITY_HISTORY.names)

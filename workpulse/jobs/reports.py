@@ -195,3 +195,8 @@ def weekly_department_workload(spark: SparkSession, root: str) -> DataFrame:
 def after_hours_work(spark: SparkSession, root: str) -> DataFrame:
     """Work seconds per employee and UTC day, and those outside 08:00-18:00 UTC."""
     return workload.after_hours_work(*tables(spark, root, *ENRICH_TABLES))
+
+
+def after_hours_work_local(spark: SparkSession, root: str) -> DataFrame:
+    """Work seconds per employee and local day, and those outside 08:00-18:00 in the department's time zone."""
+    return workload.after_hours_work_local(*tables(spark, root, "activity_log", "staff", "action_catalog", "department_time_zones"))

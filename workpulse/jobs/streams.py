@@ -18,7 +18,7 @@ from workpulse.schemas import ACTIVITY_EVENT, CURATED_ACTIVITY, ENRICHED, ENRICH
 from workpulse.session import configure, scratch_path
 from workpulse.sinks.index import IndexSink, read_index
 from workpulse.sinks.topics import Transport
-from workpulse.streaming import aggregates, sessions, topics
+from workpulse.streaming import aggregates, avro_values, sessions, topics
 from workpulse.streaming.changelog import latest_view, run_to_end, write_changelog
 from workpulse.streaming.report import report_batch_writer
 from workpulse.streaming.sources import stream_table, stream_topic_records
@@ -149,3 +149,19 @@ def stream_report_to_indexes(spark: SparkSession, root: str) -> DataFrame:
              .trigger(availableNow=True).start())
     run_to_end(query)
     return read_index(spark, DETAIL_INDEX, sink, ENRICHED).select(*ENRICHED_COLUMNS)
+
+
+def staff_whereabouts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Where each employee was last seen and whether they have left, maintained as activity lands."""
+    configure(spark)
+    path = scratch_path(spark, "whereabouts")
+    run_to_end(write_changelog(aggregates.latest_whereabouts(stream_table(spark, root, "activity_log")), path, f"{path}_checkpoint"))
+    return latest_view(spark, path, ["employees_id"]).select("employees_id", "seen_at", "action", "location", "has_left")
+
+
+def ingest_avro_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Both topics ingested from Avro values into raw tables; one row per message, read back."""
+    configure(spark)
+    path = scratch_path(spark, "avro_topics")
+    run_to_end(avro_values.start_avro_ingest(stream_table(spark, root, "avro_messages"), path, f"{path}_checkpoint"))
+    return spark.read.schema(avro_values.DECODED).parquet(f"{path}/messages").drop("value")

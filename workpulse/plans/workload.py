@@ -12,11 +12,12 @@ before it.  The results equal aggregating the enriched events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workpulse.functions.time import hour_start, utc_day
 from workpulse.operators.aggregates import CATEGORIES, top_k_with_ties
+from workpulse.operators.staff import current_department, join_staff, salted
 from workpulse.operators.taxonomy import DEFAULT, activity_taxonomy, classify
 from workpulse.plans.enrich import staff_dimension, with_duration
 
@@ -182,3 +183,30 @@ def after_hours_work(activity, staff, departments, catalog, office_start_hour: i
                .agg(F.floor(F.sum("span") / F.lit(1_000_000)).cast("bigint").alias("work_seconds"),
                     F.floor(F.sum("outside") / F.lit(1_000_000)).cast("bigint").alias("after_hours_seconds")))
     return _known_employees(per_day, staff, departments)
+
+
+def after_hours_work_local(activity: DataFrame, staff: DataFrame, catalog: DataFrame, time_zones: DataFrame,
+                           office_start_hour: int = 8, office_end_hour: int = 18) -> DataFrame:
+    """Work seconds per employee and local day, and how many fall outside office hours there.
+
+    Intervals are cut at the midnights of the time zone of the employee's
+    current department.  Seconds are elapsed time, so clock changes neither add
+    nor remove any.  Employees without a department or time zone are left out.
+    """
+    zones = current_department(staff).join(F.broadcast(time_zones), "department_id") \
+        .select(F.col("id").alias("employees_id"), "time_zone")
+    at_work = catalog.where("category = 'work'").select("action").distinct()
+    work = activity.where("end_date > start_date").join(F.broadcast(at_work), "action", "left_semi") \
+        .select("employees_id", "start_date", "end_date")
+    last_instant = F.timestamp_micros(F.unix_micros("end_date") - 1)
+    days = F.sequence(*[F.to_date(F.from_utc_timestamp(at, F.col("time_zone"))) for at in (F.col("start_date"), last_instant)])
+    pieces = join_staff(work, salted(zones)).withColumn("day", F.explode(days))
+
+    def local(day: Column, hour: int = 0) -> Column:
+        return F.unix_micros(F.to_utc_timestamp(day.cast("timestamp") + F.make_dt_interval(hours=F.lit(hour)), F.col("time_zone")))
+
+    low = F.greatest(F.unix_micros("start_date"), local(F.col("day")))
+    high = F.least(F.unix_micros("end_date"), local(F.date_add("day", 1)))
+    inside = F.greatest(F.lit(0), F.least(high, local(F.col("day"), office_end_hour)) - F.greatest(low, local(F.col("day"), office_start_hour)))
+    return pieces.select("employees_id", "day", (high - low).alias("span"), (high - low - inside).alias("outside")) \
+        .groupBy("employees_id", "day").agg((F.sum("span") / 1e6).alias("work_seconds"), (F.sum("outside") / 1e6).alias("after_hours_seconds"))

@@ -51,6 +51,11 @@ ACTIVITY_LOG = T.StructType(ACTIVITY_EVENT.fields + [T.StructField("landed_at",
 
 CURATED_ACTIVITY = T.StructType(ACTIVITY_EVENT.fields + [T.StructField("start_date_day", T.DateType())])
 
+DEPARTMENT_TIME_ZONES = T.StructType([
+    T.StructField("department_id", T.LongType()),
+    T.StructField("time_zone", T.StringType()),
+])
+
 MESSAGES = T.StructType([
     T.StructField("msg_key", T.StringType()),
     T.StructField("topic", T.StringType()),
@@ -60,6 +65,9 @@ MESSAGES = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+# Topic records as the producer sends them: binary Avro behind a registry header.
+AVRO_MESSAGES = T.StructType([*MESSAGES.fields[:-1], T.StructField("value", T.BinaryType())])
+
 EVENT_COLUMNS = [f.name for f in ACTIVITY_EVENT.fields]
 CURATED_ACTIVITY_COLUMNS = [f.name for f in CURATED_ACTIVITY.fields]
 STAFF_COLUMNS = [f.name for f in STAFF.fields]
@@ -89,6 +97,8 @@ TABLE_SCHEMAS = {
     "activity_log": ACTIVITY_LOG,
     "curated_activity": CURATED_ACTIVITY,
     "activity_messages": MESSAGES,
+    "avro_messages": AVRO_MESSAGES,
+    "department_time_zones": DEPARTMENT_TIME_ZONES,
 }
 
 # Topic names.

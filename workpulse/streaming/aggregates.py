@@ -69,3 +69,15 @@ def watermarked_hourly_complexity(activity: DataFrame, dims: DataFrame, catalog:
     """
     timed = activity.withWatermark("start_date", delay)
     return hourly_department_complexity(timed, dims, catalog)
+
+
+def latest_whereabouts(activity: DataFrame) -> DataFrame:
+    """Where each employee was last seen, as a streaming aggregate.
+
+    The event with the latest start counts, of equal ones the last to land, then
+    the greatest action and location.  Late and repeated events change nothing.
+    """
+    latest = F.max(F.struct("start_date", "landed_at", "action", "location"))
+    return activity.groupBy("employees_id").agg(latest.alias("last")).select(
+        "employees_id", F.col("last.start_date").alias("seen_at"), "last.action", "last.location",
+        F.coalesce(F.col("last.action").isin("Leaving", "left"), F.lit(False)).alias("has_left"))
