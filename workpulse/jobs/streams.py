@@ -164,4 +164,4 @@ def ingest_avro_topics(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     path = scratch_path(spark, "avro_topics")
     run_to_end(avro_values.start_avro_ingest(stream_table(spark, root, "avro_messages"), path, f"{path}_checkpoint"))
-    return spark.read.schema(avro_values.DECODED).parquet(f"{path}/messages").drop("value")
+    return spark.read.schema(avro_values.DECODED).parquet(f"{path}/messages").drop("value", "batch_id")
