@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import canonical_rows
 from workpulse.operators import intervals
+from workpulse.operators.scan import add_time_chunks
 from workpulse.schemas import ACTIVITY_LOG
 from workpulse.sources.tables import read_table
 
@@ -85,3 +87,11 @@ def test_top_k_with_ties_matches_a_full_rank(spark):
     full = df.withColumn("rank", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())).cast("int"))
     want = full.where("rank <= 3")
     assert canonical_rows(got.select("g", "member", "v", "rank").collect()) == canonical_rows(want.collect())
+
+
+def test_misdated_rows_do_not_widen_a_busy_employees_chunks(spark):
+    rows = spark.range(5000).select(F.lit(17).alias("employees_id"), F.timestamp_micros(
+        F.when(F.col("id") < 50, F.col("id")).otherwise(1_709_251_200_000_000 + F.col("id") * 60_000_000)).alias("t"))
+    chunked = add_time_chunks(rows, ["employees_id"], F.col("t"), 30 * 86_400, target_rows=100)
+    sizes = [row["count"] for row in chunked.groupBy("_chunk").count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 200

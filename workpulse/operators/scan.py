@@ -23,37 +23,35 @@ from pyspark.sql import functions as F
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 MICROS = 1_000_000
-# Groups with more rows than this get chunks narrower than the base width.
+# Chunks with more rows than this are cut into narrower ones.
 DEFAULT_TARGET_ROWS = 1_000_000
 
 
 def add_time_chunks(df: DataFrame, group_cols: list[str], ts: Column, base_seconds: int,
                     target_rows: int = DEFAULT_TARGET_ROWS, out_col: str = "_chunk") -> DataFrame:
-    """Add ``out_col``: the index of each row's time chunk within its group.
+    """Add ``out_col``: the start of each row's time chunk within its group, in microseconds.
 
-    Chunks are ``base_seconds`` wide, except in groups holding more than
-    ``target_rows`` rows, whose chunks are narrowed (by powers of two) so that
-    an evenly spread group has about ``target_rows`` rows per chunk.  A group
-    holding a third of all events is thus cut into many tasks, while ordinary
-    groups keep wide chunks and a small summary.  The per-group statistics
-    are a hash aggregate; only the hot groups are kept.  There are at most
-    total rows / ``target_rows`` of them (a million hot groups, about 30 MB,
-    for 10^12 rows at the default target), so that list is broadcast and the
-    big side is never shuffled by group.
+    Chunks are ``base_seconds`` wide.  One that holds more than ``target_rows``
+    rows of a group is cut into equal parts of about that many, whatever the
+    group holds at other times: a few misdated rows do not widen the rest.  A
+    group with a third of all events is thus spread over many tasks, while
+    ordinary groups keep wide chunks and a small summary.  The counts are a
+    hash aggregate, of which only the heavy chunks are kept.  There are at most
+    total rows / ``target_rows`` of them (a million, about 40 MB, for 10^12
+    rows at the default target), so that list is broadcast and the big side is
+    never shuffled by group.
     """
     micros = F.unix_micros(ts)
-    base = F.lit(int(base_seconds) * MICROS)
-    stats = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"),
-                                        F.max(micros).alias("_hi"))
-    # Width such that the group's span splits into about n / target chunks.
-    ideal = (F.col("_hi") - F.col("_lo") + 1) / (F.col("_n") / F.lit(target_rows))
-    halvings = F.greatest(F.lit(0), F.ceil(F.log2(base / F.greatest(ideal, F.lit(1.0)))))
-    hot = (stats.where(F.col("_n") > target_rows)
-           .select(*group_cols, F.greatest(F.lit(1), F.floor(base / F.pow(F.lit(2.0), halvings)))
-                   .cast("bigint").alias("_width")))
-    with_width = df.join(F.broadcast(hot), group_cols, "left")
-    width = F.coalesce(F.col("_width"), base)
-    return with_width.withColumn(out_col, F.floor(micros / width).cast("bigint")).drop("_width")
+    base = int(base_seconds) * MICROS
+    chunked = df.withColumn(out_col, micros - F.pmod(micros, F.lit(base)))
+    heavy = (chunked.groupBy(*group_cols, out_col)
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_first"), F.max(micros).alias("_last"))
+             .where(F.col("_n") > target_rows)
+             .select(*group_cols, out_col, "_first",
+                     F.ceil((F.col("_last") - F.col("_first") + 1) * (F.lit(target_rows) / F.col("_n"))).alias("_width")))
+    joined = chunked.join(F.broadcast(heavy), [*group_cols, out_col], "left")
+    part = micros - F.pmod(micros - F.col("_first"), F.col("_width"))
+    return joined.withColumn(out_col, F.coalesce(part, F.col(out_col))).drop("_first", "_width")
 
 
 def _combine(how: str, carry: Column, local: Column) -> Column:
