@@ -153,6 +153,22 @@ def test_probabilities_of_the_next_id_add_up_to_one(odd_docs):
     assert (10 ** following).sum() == pytest.approx(opening, rel=1e-4)
 
 
+def test_attention_learns_from_every_window(odd_docs, monkeypatch):
+    seen, averaged = [], language_model.averaged
+
+    def noted(parts):
+        mean, count = averaged(parts)
+        seen.append(count)
+        return mean, count
+
+    monkeypatch.setattr(language_model, "averaged", noted)
+    docs = odd_docs.select("doc_id", F.lit(1).cast("long").alias("same"), "text", F.lit(True).alias("learn"))
+    encoded = language_model.encode(docs, tokenizer("word_bpe_49k.json"), 1)
+    language_model.train(encoded, 49_408)
+    lengths = [len(r["ids"]) // 2 for r in encoded.collect()]
+    assert seen == [sum(len(language_model.windows(np.zeros(n, dtype=np.int64))[0]) for n in lengths)] * language_model.ROUNDS
+
+
 def test_near_copies_of_one_text_are_grouped_as_by_brute_force(spark):
     """Made-up texts that share from a third to nearly all of their words with one text."""
     plain = BASE.split()[:120]

@@ -4,13 +4,14 @@ The attention model reads subword ids.  Frequent ids have a class of their own
 and the rest share one.  It predicts the next id's class from the ids before
 it; within the shared class, ids are as likely as they are frequent.  Class
 pairs and id counts come from every training document.  The attention weights
-start from those counts and learn by gradient steps in every task, on windows
-of its own documents; the tasks' weights are averaged.
+start from those counts and learn by gradient steps in every task, on all
+windows of its own documents; the tasks' weights are averaged.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -144,37 +145,39 @@ def gradient(weights: dict[str, np.ndarray], pairs: np.ndarray, inputs: np.ndarr
     """Slope of the mean negative log-probability of the targets."""
     hidden, attention, totals, q, k, v = attend(weights, inputs)
     attention /= totals
-    slope = hidden @ weights["out"] + pairs[inputs]
-    slope = np.exp(slope - slope.max(axis=2, keepdims=True))
-    slope /= slope.sum(axis=2, keepdims=True)
-    row, column = np.nonzero(targets >= 0)
-    slope[row, column, targets[row, column]] -= 1
-    slope *= (targets >= 0)[:, :, None] / np.float32(max(len(row), 1))
-    found = {"out": np.einsum("bth,btc->hc", hidden, slope, optimize=True)}
-    inner = slope @ weights["out"].T * (1 - hidden * hidden)
-    to_attention = inner @ v.transpose(0, 2, 1)
-    to_scores = attention * (to_attention - (to_attention * attention).sum(axis=2, keepdims=True))
+    flat, at = hidden.reshape(-1, WIDTH), np.flatnonzero(targets >= 0)
+    slope = flat @ weights["out"]
+    slope += pairs.take(inputs.ravel(), axis=0)
+    np.minimum(slope, HIGHEST, out=slope)
+    np.exp(slope, out=slope)
+    slope *= (targets.reshape(-1, 1) >= 0) / (slope @ np.ones((CLASSES, 1), dtype=slope.dtype))
+    slope[at, targets.ravel().take(at)] -= 1
+    slope /= np.float32(max(len(at), 1))
+    found = {"out": flat.T @ slope}
+    inner = (slope @ weights["out"].T * (1 - flat * flat)).reshape(hidden.shape)
+    to_scores = inner @ v.transpose(0, 2, 1)
+    to_scores -= (to_scores * attention) @ np.ones((WINDOW, 1), dtype=slope.dtype)
+    to_scores *= attention
     tables = {"own": inner, "value": attention.transpose(0, 2, 1) @ inner, "query": to_scores @ k, "key": to_scores.transpose(0, 2, 1) @ q}
+    of_class = np.zeros((inputs.size, CLASSES + 1), dtype=np.float32)
+    of_class[np.arange(inputs.size), inputs.ravel()] = 1
     for name, values in tables.items():
-        found[name] = np.zeros_like(weights[name])
-        np.add.at(found[name], inputs, values)
+        found[name] = of_class.T @ values.reshape(-1, WIDTH)
     found["distance"] = np.bincount(APART.ravel(), to_scores.sum(axis=0).ravel(), minlength=WINDOW).astype(np.float32)
     return found
 
 
 def learn(weights: dict[str, np.ndarray], pairs: np.ndarray, texts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[dict[str, np.ndarray], int]:
-    """Adaptive gradient steps over (inputs, targets) windows in batches; the weights and the number of windows."""
+    """Adaptive gradient steps over all (inputs, targets) windows in batches; the weights and the number of windows."""
     weights = {name: table.copy() for name, table in weights.items()}
     squares = {name: np.full_like(table, 1e-6) for name, table in weights.items()}
-    waiting, seen = [], 0
-    for window in texts:
-        waiting.append(window)
-        if len(waiting) == BATCH:
-            inputs, targets = map(np.stack, zip(*waiting))
-            for name, slope in gradient(weights, pairs, inputs, targets).items():
-                squares[name] = 0.98 * squares[name] + 0.02 * slope * slope
-                weights[name] -= RATE * slope / np.sqrt(squares[name] + 1e-8)
-            waiting, seen = [], seen + BATCH
+    seen = 0
+    for batch in batched(texts, BATCH):
+        inputs, targets = map(np.stack, zip(*batch))
+        for name, slope in gradient(weights, pairs, inputs, targets).items():
+            squares[name] = 0.98 * squares[name] + 0.02 * slope * slope
+            weights[name] -= RATE * slope / np.sqrt(squares[name] + 1e-8)
+        seen += len(batch)
     return weights, seen
 
 
@@ -269,18 +272,12 @@ def train(encoded: DataFrame, size: int) -> AttentionModel:
     overall = (counts.sum(axis=0) + 1) / (counts.sum() + CLASSES)
     model.pairs = np.log((counts + 10 * overall) / (counts.sum(axis=1, keepdims=True) + 10)).astype(np.float32)
 
-    for step in range(ROUNDS):
+    for _ in range(ROUNDS):
         weights, pairs = model.weights, model.pairs
 
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            def one_of_each() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-                for batch in batches:
-                    for ids in id_arrays(batch.column("ids")):
-                        start = (len(ids) * (2 * step + 1) // (2 * ROUNDS)) // WINDOW * WINDOW
-                        inputs, targets = windows(classes[ids[start:start + WINDOW]])
-                        yield inputs[0], targets[0]
-
-            found, seen = learn(weights, pairs, one_of_each())
+            every = (window for batch in batches for ids in id_arrays(batch.column("ids")) for window in zip(*windows(classes[ids])))
+            found, seen = learn(weights, pairs, every)
             yield pa.RecordBatch.from_arrays([pa.array([pack_weights(found).tobytes()], pa.binary()), pa.array([seen])], names=["weights", "seen"])
 
         mean, seen = averaged(learning.mapInArrow(fit, "weights binary, seen long"))
