@@ -169,6 +169,16 @@ def test_attention_learns_from_every_window(odd_docs, monkeypatch):
     assert seen == [sum(len(language_model.windows(np.zeros(n, dtype=np.int64))[0]) for n in lengths)] * language_model.ROUNDS
 
 
+def test_rare_pairs_count_like_frequent_ones(odd_docs, monkeypatch):
+    def scores() -> list[float]:
+        rows = language_model.score(odd_docs, F.lit(False), tokenizer("word_bpe_49k.json"), 49_408, 1).collect()
+        return sorted(r["score"] for r in rows)
+
+    expected = scores()
+    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 20)
+    assert scores() == pytest.approx(expected, rel=1e-5)
+
+
 def test_near_copies_of_one_text_are_grouped_as_by_brute_force(spark):
     """Made-up texts that share from a third to nearly all of their words with one text."""
     plain = BASE.split()[:120]

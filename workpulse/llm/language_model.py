@@ -27,8 +27,8 @@ CLASSES, WIDTH = 64, 16
 # Windows of this many inputs; the first ones after a cut only serve as context.
 WINDOW, CONTEXT = 32, 8
 ROUNDS, RATE, BATCH = 1, 0.01, 64
-# The model remembers this many pairs of neighbouring ids, the most frequent ones.
-REMEMBERED_PAIRS = 1 << 20
+# Pairs of neighbouring ids this frequent are scored where they stand; the others meet their counts in a join.
+FREQUENT_PAIRS = 1 << 20
 # So many windows are scored at a time; their tables stay in the processor's cache.
 SCORED_WINDOWS = 32
 # Words this frequent are scored where they stand; the others meet their counts in a join.
@@ -37,6 +37,8 @@ FREQUENT_WORDS = 1 << 18
 END_MARK = np.uint64(0)
 
 ENCODED = "doc_id long, same long, learn boolean, ids binary"
+PAIRS = "before long, id long, n long"
+JUDGED = "doc_id long, same long, learn boolean, score double, pairs array<long>, weights array<double>"
 
 
 def encode(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
@@ -77,15 +79,15 @@ def count_pairs(encoded: DataFrame, size: int) -> DataFrame:
                 pairs, n = np.unique(id_pairs(list(id_arrays(batch.column("ids"))), size), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs >> 16), pa.array(pairs & 0xFFFF), pa.array(n)], names=["before", "id", "n"])
 
-    return encoded.where("learn").select("ids").mapInArrow(count, "before long, id long, n long").groupBy("before", "id").agg(F.sum("n").alias("n"))
+    return encoded.where("learn").select("ids").mapInArrow(count, PAIRS).groupBy("before", "id").agg(F.sum("n").alias("n"))
 
 
-def totals(pairs: DataFrame, side: str, size: int) -> np.ndarray:
-    """How often each id stands on one side of a pair."""
-    counts = np.zeros(size, dtype=np.int64)
-    for row in pairs.groupBy(side).agg(F.sum("n").alias("n")).collect():
-        counts[row[side]] = row["n"]
-    return counts
+def totals(pairs: DataFrame, side: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each id stands on one side of a pair, and in how many different pairs."""
+    counts, kinds = np.zeros((2, size), dtype=np.int64)
+    for row in pairs.groupBy(side).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
+        counts[row[side]], kinds[row[side]] = row["n"], row["kinds"]
+    return counts, kinds
 
 
 def windows(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,9 +214,10 @@ def averaged(parts: DataFrame, into: int = 16) -> tuple[np.ndarray | None, int]:
 
 
 class AttentionModel:
-    """Class tables, within-class log-probabilities, attention weights and frequent pairs of ids."""
+    """Class tables, within-class log-probabilities, attention weights and frequent pairs of ids; all pairs are stored in ``counted``."""
 
-    def __init__(self, counts: np.ndarray):
+    def __init__(self, counts: np.ndarray, counted: str):
+        self.counted = counted
         frequent = np.argsort(-counts, kind="stable")[:CLASSES - 1]
         self.classes = np.full(len(counts), CLASSES - 1, dtype=np.int64)
         self.classes[frequent] = np.arange(len(frequent))
@@ -224,37 +227,50 @@ class AttentionModel:
         self.pairs = np.zeros((CLASSES + 1, CLASSES), dtype=np.float32)
         self.weights = first_weights()
 
-    def remember(self, pairs: pa.Table, followed: np.ndarray) -> None:
-        """Keep frequent ``pairs(before, id, n)``; ``followed`` is how often each id stands before another.
+    def remember(self, pairs: pa.Table, followed: np.ndarray, kinds: np.ndarray) -> None:
+        """Keep frequent ``pairs(before, id, n)``.
 
-        An id leaves the attention model as much as it has had different
-        followers, and the share of the pairs that are not kept.
+        ``followed`` is how often each id stands before another and ``kinds``
+        before how many different ones; an id leaves the attention model as
+        much as it has had different followers.
         """
         before, n = pairs["before"].to_numpy(), pairs["n"].to_numpy()
-        kinds, kept = np.bincount(before, minlength=len(followed)), np.bincount(before, n, minlength=len(followed))
         self.remembered = pd.Index(before << 16 | pairs["id"].to_numpy())
-        self.shares = np.append(n / (followed + kinds)[before], 0)
-        self.rest = 1 - kept / np.maximum(followed + kinds, 1)
+        self.total = np.maximum(followed + kinds, 1).astype(np.float64)
+        self.shares = np.append(n / self.total[before], 0)
+        self.rest = np.where(followed > 0, kinds / self.total, 1)
 
-    def score(self, ids: list[np.ndarray]) -> np.ndarray:
-        """The log10 probability of each id sequence, every id scored once."""
+    def judge(self, ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The log10 probability of each id sequence, every id scored once, and what counts of rarer pairs add to it.
+
+        These are the pairs that are not remembered, the number before each
+        sequence, and a weight for each: a pair counted ``n`` times adds
+        ``log10(1 + n / weight)``.
+        """
         cut = [windows(self.classes[one]) for one in ids]
         inputs, targets = (np.concatenate(parts) for parts in zip(*cut))
         found = np.concatenate([log_probabilities(self.weights, self.pairs, inputs[first:first + SCORED_WINDOWS], targets[first:first + SCORED_WINDOWS])
                                 for first in range(0, len(inputs), SCORED_WINDOWS)])
-        pairs = id_pairs(ids, len(self.classes))
+        pairs, borders = id_pairs(ids, len(self.classes)), np.cumsum([0, *map(len, ids)])
         # A pair that is not remembered is at -1, where the share is 0.
-        likely = self.shares[self.remembered.get_indexer(pairs)] + self.rest[pairs >> 16] * np.exp(found + self.within[pairs & 0xFFFF], dtype=np.float64)
-        return words.sums_between(np.log10(likely), np.cumsum([0, *map(len, ids)]))
+        at = self.remembered.get_indexer(pairs)
+        own = self.rest[pairs >> 16] * np.exp(found + self.within[pairs & 0xFFFF], dtype=np.float64)
+        rare = np.flatnonzero(at < 0)
+        return (words.sums_between(np.log10(self.shares[at] + own), borders), pairs[rare],
+                np.searchsorted(rare, borders), own[rare] * self.total[pairs[rare] >> 16])
+
+    def score(self, ids: list[np.ndarray]) -> np.ndarray:
+        """The log10 probability of each id sequence by the remembered pairs and attention."""
+        return self.judge(ids)[0]
 
 
 def train(encoded: DataFrame, size: int) -> AttentionModel:
     """Fit on the rows of ``encoded(learn, ids)`` with ``learn``; without any, all ids are equally likely."""
     spark, path = encoded.sparkSession, scratch_path(encoded.sparkSession, "pairs")
     count_pairs(encoded, size).write.parquet(path)
-    neighbours = spark.read.schema("before long, id long, n long").parquet(path)
-    model = AttentionModel(totals(neighbours, "id", size))
-    model.remember(neighbours.orderBy(F.desc("n"), "before", "id").limit(REMEMBERED_PAIRS).toArrow(), totals(neighbours, "before", size + 1))
+    neighbours = spark.read.schema(PAIRS).parquet(path)
+    model = AttentionModel(totals(neighbours, "id", size)[0], path)
+    model.remember(neighbours.orderBy(F.desc("n"), "before", "id").limit(FREQUENT_PAIRS).toArrow(), *totals(neighbours, "before", size + 1))
     classes, learning = model.classes, encoded.where("learn").select("ids")
 
     def count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -364,17 +380,26 @@ def score(docs: DataFrame, held_out: Column, tokenizer: str, size: int, end_id:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("same"), "text", (~held_out).alias("learn"))
     encode(rows, tokenizer, end_id).write.parquet(path)
     encoded = spark.read.schema(ENCODED).parquet(path)
-    shared = spark.sparkContext.broadcast(train(encoded, size))
+    model = train(encoded, size)
+    shared = spark.sparkContext.broadcast(model)
 
-    def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+    def judge_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        judge = shared.value.judge
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                found = pa.array(model.score(list(id_arrays(part.column("ids")))), pa.float64())
-                yield pa.RecordBatch.from_arrays([*(part.column(name) for name in ("doc_id", "same", "learn")), found],
-                                                 names=["doc_id", "same", "learn", "score"])
-
-    scored = encoded.mapInArrow(score_texts, "doc_id long, same long, learn boolean, score double")
-    return scored.join(word_scores(rows), "same").select(
-        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+                found, pairs, borders, weights = judge(list(id_arrays(part.column("ids"))))
+                lists = [pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.array(values)) for values in (pairs, weights)]
+                yield pa.RecordBatch.from_arrays([*(part.column(name) for name in ("doc_id", "same", "learn")), pa.array(found, pa.float64()), *lists],
+                                                 names=["doc_id", "same", "learn", "score", "pairs", "weights"])
+
+    judged_path = scratch_path(spark, "judged")
+    encoded.mapInArrow(judge_texts, JUDGED).withColumn("row", F.monotonically_increasing_id()).write.parquet(judged_path)
+    judged = spark.read.schema(f"{JUDGED}, row long").parquet(judged_path)
+    counts = spark.read.schema(PAIRS).parquet(model.counted).select(F.shiftleft("before", 16).bitwiseOR(F.col("id")).alias("pair"), "n")
+    more = judged.select("row", F.explode(F.arrays_zip("pairs", "weights")).alias("rare")) \
+        .select("row", F.col("rare.pairs").alias("pair"), F.col("rare.weights").alias("weight")).join(counts, "pair") \
+        .groupBy("row").agg(F.sum(F.log1p(F.col("n") / F.col("weight")) / np.log(10)).alias("more"))
+    return judged.drop("pairs", "weights").join(more, "row", "left").join(word_scores(rows), "same").select(
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))
