@@ -56,6 +56,11 @@ def test_packing_places_every_id_once(odd_docs, no_docs):
         pieces.sort()
         assert [at for at, _ in pieces] == [0, *np.cumsum([n for _, n in pieces])[:-1]]
         assert sum(n for _, n in pieces) <= 2048
+    texts = Counter((i, plain_ids("word_bpe_49k.json", t, 1).tobytes()) for i, t in ODD_ROWS)
+    whole = Counter((r["doc_id"], bytes(r["ids"])) for r in rows if r["length"] == r["doc_tokens"])
+    assert whole == Counter({key: n for key, n in texts.items() if len(key[1]) <= 4 * 2048})
+    long = b"".join(bytes(r["ids"]) for r in sorted((r for r in rows if r["doc_id"] == 10), key=lambda r: r["start"]))
+    assert (10, long) in texts
     assert packing.packed_documents(no_docs, tokenizer("word_bpe_49k.json"), 1).count() == 0
 
 

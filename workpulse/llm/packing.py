@@ -9,7 +9,6 @@ pieces of each length by rank.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,11 +28,14 @@ GAIN, STEPS_PER_LENGTH = 1e-3, 20
 # Pieces of one length ranked by a single task.
 PIECES_PER_RANKING = 1 << 18
 
-PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Pieces of at most ``longest`` tokens of ``docs(doc_id, text)``; null texts hold the end id alone."""
+    """Pieces of at most ``longest`` tokens of ``docs(doc_id, text)``; null texts hold the end id alone.
+
+    ``ids`` are little-endian unsigned 32-bit integers.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
@@ -43,10 +45,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int = S
                 part, rows = batch.slice(first, 256), []
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text").to_pylist())):
                     ids += end
-                    rows += [(doc_id, at // 4, min(longest, (len(ids) - at) // 4), zlib.crc32(ids[at:at + 4 * longest]), len(ids) // 4)
+                    rows += [(doc_id, at // 4, min(longest, (len(ids) - at) // 4), ids[at:at + 4 * longest], len(ids) // 4)
                              for at in range(0, len(ids), 4 * longest)]
-                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)],
-                                                 names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+                kinds = pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()
+                yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
+                                                 names=["doc_id", "start", "length", "ids", "doc_tokens"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, PIECES)
 
@@ -189,24 +192,26 @@ def kind_of(length: Column) -> Column:
 
 
 def pack(pieces: DataFrame, longest: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add sequence_id and offset to ``pieces`` (as ``cut_documents`` returns them).
+    """Add sequence_id and offset to stored ``pieces`` (as ``cut_documents`` returns them, with a unique ``piece``).
 
     Each piece lies in exactly one sequence, the pieces of a sequence follow
     each other from offset 0, and none exceeds ``longest`` tokens.  Repeated
-    and null ids are packed like any others; no pieces give no rows.
+    and null ids are packed like any others; no pieces give no rows.  The
+    token ids only move once, when all places are known.
     """
-    pieces = pieces.withColumn("kind", kind_of(F.col("length")))
-    counts = {row["kind"]: row["count"] for row in pieces.groupBy("kind").count().collect()}
+    light = pieces.select("piece", "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), kind_of(F.col("length")).alias("kind"))
+    counts = {row["kind"]: row["count"] for row in light.groupBy("kind").count().collect()}
     demand = np.array([counts.get(kind + 1, 0) for kind in range(longest // STEP)], dtype=np.int64)
     place = F.pandas_udf(deal(plan(demand)), "sequence_id long, slot long")
-    dealt = ranked(pieces, int(demand.max(initial=0))).withColumn("at", place("kind", "rank"))
+    dealt = ranked(light, int(demand.max(initial=0))).withColumn("at", place("kind", "rank"))
     before = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    return dealt.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "at.sequence_id", "at.slot") \
-        .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0))).drop("slot")
+    places = dealt.select("piece", "length", "at.sequence_id", "at.slot") \
+        .select("piece", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+    return pieces.join(places, "piece").drop("piece")
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, end_id: int, longest: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenize ``docs(doc_id, text)`` once and pack all their tokens."""
+    """Tokenize ``docs(doc_id, text)`` once and pack all their tokens: the ids of each piece and their place in a sequence."""
     path = scratch_path(docs.sparkSession, "pieces")
-    cut_documents(docs, tokenizer, end_id, longest).write.parquet(path)
-    return pack(docs.sparkSession.read.schema(PIECES).parquet(path), longest)
+    cut_documents(docs, tokenizer, end_id, longest).withColumn("piece", F.monotonically_increasing_id()).write.parquet(path)
+    return pack(docs.sparkSession.read.schema(f"{PIECES}, piece long").parquet(path), longest)

@@ -43,8 +43,9 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All document tokens packed into training sequences of at most 2048 tokens."""
-    return packing.packed_documents(read(spark, root, "documents"), tokenizer_file(WORD_TOKENIZER), WORD_END)
+    """Where each piece of a document lies in training sequences of at most 2048 tokens, with the digest of its ids."""
+    packed = packing.packed_documents(read(spark, root, "documents"), tokenizer_file(WORD_TOKENIZER), WORD_END)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def held_out(doc_id: Column, folds: int) -> Column:
