@@ -203,3 +203,26 @@ def test_licences_are_read_and_inherited(spark, odd_docs):
     found = license_scan.licences(spark.createDataFrame(rows, "path string, text string")).collect()
     assert Counter((r["path"], r["licence"]) for r in found) == Counter(
         {("a/LICENSE", "MIT"): 1, ("a/b/c.txt", "MIT"): 2, ("a/d.txt", "Apache-2.0"): 1, ("e/f.txt", None): 1, (None, None): 1})
+
+
+def test_licence_texts_headers_and_tags_are_read(spark):
+    # Made-up files under real licences.
+    permission = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use,
+        copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software
+        is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included
+        in all copies or substantial portions of the Software."""
+    warranty = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+        WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+        HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF
+        OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    rows = [
+        ("a/LICENSE", f"MIT License\n\nCopyright (c) 2020 Jo Do\n\n{permission}\n\n{warranty}\n", "MIT"),
+        ("a/b/c.py", "print(1)", "MIT"),
+        ("a/d.c", "/* SPDX-License-Identifier: GPL-2.0-or-later */\nint x;", "GPL-2.0"),
+        ("a/e.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0\n", "MIT OR Apache-2.0"),
+        ("a/f.js", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed"
+                   " with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\nlet x", "MPL-2.0"),
+        ("g/LICENSE", "We love every licence in the world.", None)]
+    found = license_scan.licences(spark.createDataFrame([row[:2] for row in rows], "path string, text string")).collect()
+    assert {r["path"]: r["licence"] for r in found} == {path: licence for path, _, licence in rows}
