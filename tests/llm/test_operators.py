@@ -197,6 +197,27 @@ def test_near_copies_of_one_text_are_grouped_as_by_brute_force(spark):
     assert 1 < len(set(component.values())) < len(component)
 
 
+def test_repeated_rows_list_as_many_rare_shingles(spark, monkeypatch):
+    """Made-up texts that share from a third to nearly all of their words with one text."""
+    plain = BASE.split()[:120]
+    rows = [(i, " ".join(f"w{i}x{at}" if at % 40 < i % 12 else word for at, word in enumerate(plain))) for i in range(60)]
+    listed, rarest = [], near_duplicates.rarest
+
+    def noted(held):
+        found = rarest(held)
+        listed[-1] |= {(r["id"], r["key"]) for r in found.select("id", "key").collect()}
+        return found
+
+    monkeypatch.setattr(near_duplicates, "rarest", noted)
+    groups = []
+    for copies in (1, 3):
+        listed.append(set())
+        found = near_duplicates.group(spark.createDataFrame(rows * copies, "doc_id long, text string"), 2).collect()
+        groups.append({r["doc_id"]: r["component_id"] for r in found})
+    assert groups[0] == groups[1]
+    assert listed[0] and listed[0] == listed[1]
+
+
 def test_licences_are_read_and_inherited(spark, odd_docs):
     rows = [("a/LICENSE", "x\nReleased under the MIT License."), ("a/b/c.txt", "text"), ("a/d.txt", "Licensed under the Apache License, Version 2.0."),
             ("e/f.txt", "text"), (None, None), ("a/b/c.txt", "text")]

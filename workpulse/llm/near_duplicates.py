@@ -34,6 +34,7 @@ SIMILAR_PERCENT = 80
 
 MULTIPLIERS = words.mix(np.arange(1, POSITIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
+SHINGLES = "key long, id long, version long, n long"
 SETS = "doc_id long, n_shingles long, low long, high long, signature binary"
 
 
@@ -171,8 +172,14 @@ def apart(members: DataFrame, found: DataFrame) -> DataFrame:
         .select(*members.columns, "component", "members", F.col("largest.component").alias("main"), F.col("largest.first").alias("first"))
 
 
+def versions(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id``, ``version`` and ``text`` of the rows with one of ``ids(id)``, repeated rows once."""
+    return docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("version"), "text") \
+        .join(ids, "id").dropDuplicates(["id", "version"])
+
+
 def listed_shingles(docs: DataFrame, size: int) -> DataFrame:
-    """``key``, ``id`` and the set's size ``n`` for each shingle of ``docs(id, text)``."""
+    """``key``, ``id``, ``version`` and the set's size ``n`` for each shingle of ``docs(id, version, text)``; versions are an id's texts."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,21 +187,21 @@ def listed_shingles(docs: DataFrame, size: int) -> DataFrame:
                 part = batch.slice(first, last - first)
                 hashes, before = shingles(part.column("text"), size)
                 count = np.diff(before)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(np.repeat(part.column("id").to_numpy(), count)), pa.array(np.repeat(count, count))],
-                    names=["key", "id", "n"])
+                owners = [pa.array(np.repeat(part.column(name).to_numpy(), count)) for name in ("id", "version")]
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *owners, pa.array(np.repeat(count, count))],
+                                                 names=["key", "id", "version", "n"])
 
-    return docs.select("id", "text").mapInArrow(listed, "key long, id long, n long")
+    return docs.select("id", "version", "text").mapInArrow(listed, SHINGLES)
 
 
 def rarest(held: DataFrame) -> DataFrame:
-    """The rarest shingles of each set in ``held(key, id, n, documents)``.
+    """The rarest shingles of each set in ``held(key, id, version, n, documents)``, whose rows are distinct.
 
     Of two sets that are similar enough, each has too few shingles outside the
     other to fill this list, so they share one of them, whatever the order.
     Rarity keeps passages that many documents quote out of the lists.
     """
-    place = F.row_number().over(Window.partitionBy("id", "n").orderBy("documents", "key"))
+    place = F.row_number().over(Window.partitionBy("id", "version").orderBy("documents", "key"))
     return held.withColumn("place", place) \
         .where(100 * (F.col("place") - 1) <= (100 - SIMILAR_PERCENT) * F.col("n")).where("documents > 1").drop("place")
 
@@ -210,13 +217,13 @@ def measured(left: DataFrame, held: DataFrame, docs: DataFrame, size: int) -> Da
     ``outside`` together.
     """
     pivots = left.groupBy("id", "main").count().groupBy("id").agg(F.max(F.struct("count", "main"))["main"].alias("pivot"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(pivots.select(F.col("pivot").alias("id")).distinct(), "id")
+    texts = versions(docs, pivots.select(F.col("pivot").alias("id")).distinct())
     theirs = listed_shingles(texts, size).select(F.col("id").alias("pivot"), "key").distinct().withColumn("shared", F.lit(True))
-    onward = Window.partitionBy("id", "n").orderBy("documents", "key").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    onward = Window.partitionBy("id", "version").orderBy("documents", "key").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     outside = F.col("shared").isNull() & (F.col("documents") > 1)
     counted = held.join(pivots, "id").join(theirs, ["pivot", "key"], "left") \
         .withColumn("inside", F.count("shared").over(onward)).withColumn("outside", F.count_if(outside).over(onward))
-    # An id with several texts can list a shingle twice; the larger counts hold for both.
+    # An id with several texts of one size can list a shingle twice; the larger counts hold for both.
     return left.join(rarest(counted).groupBy("key", "id", "n", "pivot").agg(
         F.max("inside").alias("inside"), F.max("outside").alias("outside")), ["key", "id", "n"])
 
@@ -251,10 +258,10 @@ def links(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
     tried, found = tried.union(more), found.union(stored(confirmed(within_distance(more, classes), docs, size), "found-2"))
 
     waiting = apart(members.select("key", "id"), found).where("members > 2").select("id").distinct()
-    docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(waiting, "id").write.parquet(f"{path}/waiting")
-    shingled = listed_shingles(spark.read.schema("id long, text string").parquet(f"{path}/waiting"), size)
+    versions(docs, waiting).write.parquet(f"{path}/waiting")
+    shingled = listed_shingles(spark.read.schema("id long, version long, text string").parquet(f"{path}/waiting"), size)
     shingled.write.parquet(f"{path}/shingles")
-    shingled = spark.read.schema("key long, id long, n long").parquet(f"{path}/shingles")
+    shingled = spark.read.schema(SHINGLES).parquet(f"{path}/shingles")
     held = shingled.join(shingled.groupBy("key").agg(F.count("*").alias("documents")), "key")
     apart(rarest(held).select("key", "id", "n").distinct(), found).write.parquet(f"{path}/left")
     left = spark.read.parquet(f"{path}/left")
