@@ -26,7 +26,6 @@ def plain_ids(name: str, text: str | None, end: int) -> np.ndarray:
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_file(tokenizer(name))
-    whole.encode_special_tokens = True
     return np.array([*whole.encode(text or "", add_special_tokens=False).ids, end], dtype="<u4")
 
 

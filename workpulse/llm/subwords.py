@@ -3,7 +3,8 @@
 Both supported kinds of tokenizer (byte-level pieces that carry the space
 before a word, and pieces with word ends that drop white space) never merge
 across a space that is followed by a visible character.  A text can be cut
-there, and most of its words have been encoded before.
+there, and most of its words have been encoded before.  Texts that contain one
+of the file's added tokens, such as an end mark, are left to the tokenizer.
 """
 
 from __future__ import annotations
@@ -42,7 +43,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        # A normalized token can be spelled in other ways, so then every text is left to the tokenizer.
+        self.added = [""] if any(token.normalized for token in added) else [token.content for token in added]
         # A byte-level piece carries its space; word-end pieces do not see it.
         self.lead = " " if "ByteLevel" in _kinds(json.loads(self.tokenizer.to_str())["pre_tokenizer"]) \
             and self.tokenizer.encode(" a", add_special_tokens=False).ids \
@@ -78,7 +81,14 @@ class WordEncoder:
         known.update(zip(new, self._ids(new, lead)))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each whole text; nulls are empty."""
+        """The ids of each whole text, as the tokenizer gives them without adding any; nulls are empty."""
+        marked = {at: text for at, text in enumerate(texts) if text and any(token in text for token in self.added)}
+        out = self._encode_words([None if at in marked else text for at, text in enumerate(texts)] if marked else texts)
+        for at, text in marked.items():
+            out[at] = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return out
+
+    def _encode_words(self, texts: list[str | None]) -> list[bytes]:
         out, known, openings = [], self.known, self.openings
         for start in range(0, len(texts), 64):
             part = [text or "" for text in texts[start:start + 64]]
