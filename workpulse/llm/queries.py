@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workpulse.llm import host_rules, language_model, near_duplicates, packing, personal_data, piece_codec, quality_classifier, token_store, vector_search
+from workpulse.llm import (
+    filter_audit, host_rules, language_model, lexical_search, near_duplicates, packing, personal_data, piece_codec, quality_classifier,
+    repeated_passages, token_store, vector_search)
 from workpulse.llm.workers import ship_package
 from workpulse.session import configure, scratch_path
 
@@ -99,3 +101,19 @@ def piece_round_trips(spark: SparkSession, root: str) -> DataFrame:
     return piece_codec.decode(piece_codec.encode(docs, model), model).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+
+
+def filter_effects(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, in every order of application."""
+    return filter_audit.audit(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by weighted words."""
+    return lexical_search.search(read(spark, root, "documents"), read(spark, root, "benchmark"), 50)
+
+
+def first_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document stands earlier already, with the digest of what is left."""
+    left = repeated_passages.remove_repeats(read(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
