@@ -36,7 +36,7 @@ LENGTH = 100
 GRAM = 24
 BLOCK = 1 << 20
 SEGMENT_BYTES = 16 << 20
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 2 << 20
 NO_ID = np.iinfo(np.int64).max
 
 # Sampled documents, and contexts among them that make an anchor too common. Neither changes what is found.
@@ -181,6 +181,17 @@ def later_copies(texts: pa.Array, counts: np.ndarray, places: np.ndarray) -> np.
     return copies
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``length`` places lie in one of the ranges."""
+    if not len(starts):
+        return np.zeros(length, dtype=bool)
+    order = np.argsort(starts)
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    apart = starts[1:] > reach[:-1]
+    edges = np.stack([starts[np.append(True, apart)], reach[np.append(apart, True)]], axis=1).reshape(-1)
+    return np.repeat(np.arange(len(edges) + 1) % 2 == 1, np.diff(np.concatenate([[0], edges, [length]])))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, most_bytes: int) -> Iterator[pa.Table]:
     """Rows sorted by ``key``, cut between its values once they hold ``most_bytes``."""
     waiting: list[pa.RecordBatch] = []
@@ -261,10 +272,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 table = feather.read_table(opened(f"{path}/{of}.segment")).combine_chunks()
                 data, offsets = text_bytes(table["text"].combine_chunks())
                 again, ends = (table[name].combine_chunks().flatten().to_numpy() for name in ("again", "until"))
-                covered = np.bincount(np.append(start[own], again), minlength=len(data) + 1) - np.bincount(np.append(until[own], ends), minlength=len(data) + 1)
-                removed = np.cumsum(covered)[:len(data)] > 0
-                _, _, spans = runs(removed, offsets)
-                gone = np.append(0, np.cumsum(removed))[offsets]
+                removed = covered(np.append(start[own], again), np.append(until[own], ends), len(data))
+                begins, ends, spans = runs(removed, offsets)
+                gone = np.append(0, np.cumsum(ends - begins))[spans]
                 kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(table), [None, pa.py_buffer(offsets - gone), pa.py_buffer(data[~removed])])
                 for first, last in blocks(kept):
                     counts = [pa.array(np.diff(values[first:last + 1])) for values in (offsets, gone, spans)]
