@@ -79,6 +79,15 @@ def hour_start(ts: Column) -> Column:
     return F.date_trunc("hour", ts)
 
 
+def one_hour() -> Column:
+    return F.make_dt_interval(hours=F.lit(1))
+
+
+def hour_end(ts: Column) -> Column:
+    """The first whole UTC hour at or after a timestamp."""
+    return F.when(hour_start(ts) == ts, ts).otherwise(hour_start(ts) + one_hour())
+
+
 def time_partition_values(ts: Column, granularity: str = "day") -> dict[str, Column]:
     """Zero-padded UTC folder values: year, plus month and day as granularity asks."""
     values = {"year": F.date_format(ts, "yyyy")}

@@ -8,27 +8,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workpulse.functions.time import hour_start
+from workpulse.functions.time import hour_end, one_hour
 from workpulse.operators.multiset import expand_copies, multiset_excess
 from workpulse.session import checkpoint_root
 from workpulse.sources.catalog import DayTable, Lake
 
 
-def one_hour() -> Column:
-    return F.make_dt_interval(hours=F.lit(1))
-
-
 def _stored(rows: DataFrame) -> DataFrame:
     """Rows kept as they are now, whatever is written to the tables they come from."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint(eager=True)
 
 
-def hour_after(time: Column) -> Column:
-    """The first whole hour at or after ``time``."""
-    return F.when(hour_start(time) == time, time).otherwise(hour_start(time) + one_hour())
-
-
 def _missed_hours(spark: SparkSession, lake: Lake) -> tuple | None:
     """The first and last whole hour without a refresh, or None."""
     curated, raw = lake.curated_activity, lake.activity_log
@@ -38,7 +29,7 @@ def _missed_hours(spark: SparkSession, lake: Lake) -> tuple | None:
     refreshed = F.lit(curated.read(spark).where(F.col(curated.day) == F.lit(last_day)).agg(F.max("start_date")).first()[0])
     landed = raw.read(spark).where(F.col("start_date") > refreshed - one_hour()).agg(F.max("start_date").alias("latest"))
     # The last hour is the latest before landed + 1 hour.
-    hours = landed.select(hour_after(refreshed).alias("first"), hour_after(F.col("latest")).alias("last")).where("first <= last").first()
+    hours = landed.select(hour_end(refreshed).alias("first"), hour_end(F.col("latest")).alias("last")).where("first <= last").first()
     return tuple(hours) if hours else None
 
 
@@ -48,7 +39,7 @@ def _refresh_hour(time: Column, first: Column) -> Column:
     A refresh selects both ends of the hour before it, so a row on a whole
     hour belongs to two; the second finds it in place already.
     """
-    return F.when(hour_after(time) >= first, hour_after(time)).when(time + one_hour() == first, first)
+    return F.when(hour_end(time) >= first, hour_end(time)).when(time + one_hour() == first, first)
 
 
 def catch_up(spark: SparkSession, lake: Lake) -> DataFrame:
