@@ -95,3 +95,55 @@ def test_misdated_rows_do_not_widen_a_busy_employees_chunks(spark):
     chunked = add_time_chunks(rows, ["employees_id"], F.col("t"), 30 * 86_400, target_rows=100)
     sizes = [row["count"] for row in chunked.groupBy("_chunk").count().collect()]
     assert sum(sizes) == 5000 and max(sizes) <= 200
+
+
+def test_contact_hours_of_a_busy_room_are_cut_into_chunks(spark):
+    import random
+
+    from workpulse.operators.intervals import contact_hours
+
+    draw, start = random.Random(4), dt.datetime(2024, 3, 1)
+    rows = []
+    for _ in range(400):
+        begin = start + dt.timedelta(minutes=draw.randint(0, 300))
+        rows.append((draw.choice(["hall", "hall", "hall", "lab", None]), draw.choice("ABC"), begin, begin + dt.timedelta(minutes=draw.randint(0, 90))))
+    rows.append(("hall", "A", dt.datetime(1970, 1, 2), None))
+    expected = {}
+    for room, one, s, e in rows:
+        for other_room, other, s2, e2 in rows:
+            if room and room == other_room and one < other and e and e2 and min(e, e2) > max(s, s2):
+                expected[room, one, other] = expected.get((room, one, other), 0) + (min(e, e2) - max(s, s2)).total_seconds() / 3600
+    located = spark.createDataFrame(rows, "location string, department_name string, start_date timestamp, end_date timestamp")
+    for target in (20, 1_000_000):
+        found = contact_hours(located, ["C", "A", "B"], chunk_seconds=3600, target_rows=target).collect()
+        assert {tuple(row[:3]): row[3] for row in found} == pytest.approx(expected)
+
+
+def test_busy_employees_get_tasks_in_proportion(spark):
+    from workpulse.operators.staff import join_busy_staff, spread_events
+
+    events = spark.range(3000).select(F.when(F.col("id") % 2 == 0, 17).otherwise(F.col("id") % 50).alias("employees_id"), F.col("id").alias("event"))
+    busy = spark.createDataFrame([(17, 15)], "employees_id long, _tasks int")
+    sizes = [row["count"] for row in spread_events(events, busy).groupBy("employees_id", "_task").count().collect()]
+    assert max(sizes) <= 200
+    staff = spark.range(40).select(F.col("id").alias("employees_id"), (F.col("id") * 2).alias("department_id"))
+    joined = join_busy_staff(events, staff, rows_per_task=100)
+    assert joined.columns == ["employees_id", "event", "department_id"]
+    assert sorted(joined.collect()) == sorted(events.join(staff, "employees_id").collect())
+
+
+def test_looking_ahead_takes_time_in_proportion(spark):
+    import time
+
+    from workpulse.operators.scan import chunked_scan
+
+    def seconds(rows):
+        df = spark.range(rows).select(F.lit(1).alias("g"), F.lit(0).alias("_chunk"), F.col("id").alias("t"))
+        begin = time.monotonic()
+        ahead = chunked_scan(df, ["g"], "_chunk", [F.col("t")], F.col("t"), "min", "ahead", reverse=True, include_current=False)
+        assert ahead.agg(F.sum(F.coalesce("ahead", F.lit(0)))).first()[0] == rows * (rows - 1) // 2
+        return time.monotonic() - begin
+
+    seconds(1000)
+    # A frame computed anew for every row takes minutes for this many.
+    assert seconds(200_000) < 20

@@ -76,3 +76,12 @@ def room_flow(spark: SparkSession, root: str) -> DataFrame:
 
     (activity,) = tables(spark, root, "activity_log")
     return movement.room_flow(activity)
+
+
+def department_contact_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours that staff of each two departments spend in the same room at the same time."""
+    from workpulse.operators.staff import attach_department
+
+    activity, staff, departments = tables(spark, root, "activity_log", "staff", "departments")
+    located = attach_department(activity.select("employees_id", "location", "start_date", "end_date"), staff, departments)
+    return ops.contact_hours(located, [row["name"] for row in departments.select("name").distinct().collect()])

@@ -7,7 +7,7 @@ events are ever materialized.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workpulse.functions.time import utc_day
@@ -74,9 +74,9 @@ def overlapping_pairs(activity: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SE
     ends_before = chunked_scan(chunked, ["employees_id"], "_chunk",
                                [F.col("t"), F.col("kind")], (F.col("kind") == 0).cast("bigint"),
                                "sum", "ends_so_far")
+    # Both outgrow 64 bits long before the result does.
     disjoint = (ends_before.where(F.col("kind") == 1).groupBy("employees_id")
-                .agg(F.sum("ends_so_far").alias("_disjoint")))
-    # The product of two counts outgrows 64 bits long before the result does.
+                .agg(F.sum(F.col("ends_so_far").cast("decimal(28,0)")).alias("_disjoint")))
     m = F.col("_m").cast("decimal(19,0)")
     return (totals.join(disjoint, "employees_id", "left")
             .select("employees_id", "events",
@@ -192,3 +192,44 @@ def shift_lengths(activity: DataFrame, chunk_seconds: int = 86400,
                          minutes.alias("shift_minutes"))
 
 
+def contact_hours(located: DataFrame, names: list[str], chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
+                  target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """How long people of different departments are in one location together.
+
+    ``located`` has location, department_name (one of ``names``, a small
+    vocabulary), start_date and end_date.  Between two changes in a location,
+    ``a`` people of one department and ``b`` of another share ``a * b`` times
+    the time that passes; no pairs of events are made.  Changes at one instant
+    are summed first, and busy locations are cut into time chunks.
+    """
+    names = sorted(names)
+    present = located.where(F.col("location").isNotNull() & (F.col("end_date") > F.col("start_date")))
+    edges = present.select("location", "department_name", F.explode(F.array(
+        F.struct(F.col("start_date").alias("t"), F.lit(1).alias("delta")),
+        F.struct(F.col("end_date").alias("t"), F.lit(-1).alias("delta")))).alias("e")).select("location", "department_name", "e.*")
+    counts = [f"_count_{at}" for at in range(len(names))]
+    changes = edges.groupBy("location", "t").agg(*[
+        F.sum(F.when(F.col("department_name") == name, F.col("delta")).otherwise(0)).alias(count) for name, count in zip(names, counts)])
+    chunked = add_time_chunks(changes, ["location"], F.col("t"), chunk_seconds, target_rows)
+
+    within = Window.partitionBy("location", "_chunk").orderBy("t")
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = chunked.select("location", "_chunk", "t", F.lead("t").over(within).alias("_next"), *[F.sum(c).over(running).alias(c) for c in counts])
+    chunks = Window.partitionBy("location").orderBy("_chunk")
+    before = chunks.rowsBetween(Window.unboundedPreceding, -1)
+    sums = chunked.groupBy("location", "_chunk").agg(F.min("t").alias("_first"), *[F.sum(c).alias(c) for c in counts])
+    carried = sums.select("location", "_chunk", F.lead("_first").over(chunks).alias("_following"),
+                          *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in counts])
+
+    def people(count: str) -> Column:
+        return (F.col(count) + F.col(f"{count}_before")).cast("decimal(18,0)")
+
+    here = F.filter(F.array(*[F.struct(F.lit(name).alias("name"), people(count).alias("people")) for name, count in zip(names, counts)]),
+                    lambda group: group["people"] > 0)
+    passed = (F.unix_micros(F.coalesce("_next", "_following")) - F.unix_micros("t")).cast("decimal(18,0)")
+    stays = local.join(carried, ["location", "_chunk"]).select("location", here.alias("here"), passed.alias("passed")).where(F.size("here") > 1)
+    pairs = F.flatten(F.transform("here", lambda a, at: F.transform(
+        F.slice("here", at + 2, F.size("here")), lambda b: F.struct(
+            a["name"].alias("department_a"), b["name"].alias("department_b"), (a["people"] * b["people"]).alias("pairs")))))
+    return stays.select("location", "passed", F.explode(pairs).alias("pair")).groupBy("location", "pair.department_a", "pair.department_b") \
+        .agg((F.sum(F.col("pair.pairs") * F.col("passed")).cast("double") / 3.6e9).alias("contact_hours"))

@@ -83,18 +83,15 @@ def chunked_scan(df: DataFrame, group_cols: list[str], chunk: Column | str, orde
     # An inclusive scan uses a RANGE frame so rows tied on the order keys
     # (peers) all see each other: the result must not depend on how a sort
     # happened to arrange equal keys.
-    by_order = Window.partitionBy(*part).orderBy(*order_cols)
-    if reverse:
-        local_w = (by_order.rangeBetween(Window.currentRow, Window.unboundedFollowing) if include_current
-                   else by_order.rowsBetween(1, Window.unboundedFollowing))
-        carry_frame = (1, Window.unboundedFollowing)
-    else:
-        local_w = (by_order.rangeBetween(Window.unboundedPreceding, Window.currentRow) if include_current
-                   else by_order.rowsBetween(Window.unboundedPreceding, -1))
-        carry_frame = (Window.unboundedPreceding, -1)
+    # Backwards is a descending order: Spark computes a frame that ends at the
+    # last row anew for every row, one that starts at the first only once.
+    by_order = Window.partitionBy(*part).orderBy(*[F.desc(c) if reverse else F.asc(c) for c in order_cols])
+    local_w = (by_order.rangeBetween(Window.unboundedPreceding, Window.currentRow) if include_current
+               else by_order.rowsBetween(Window.unboundedPreceding, -1))
     local = keyed.withColumn("_local", agg("_value").over(local_w))
     summaries = keyed.groupBy(*part).agg(agg("_value").alias("_chunk_value"))
-    carry_w = Window.partitionBy(*group_cols).orderBy("_chunk").rowsBetween(*carry_frame)
+    chunks = Window.partitionBy(*group_cols).orderBy(F.desc("_chunk") if reverse else F.asc("_chunk"))
+    carry_w = chunks.rowsBetween(Window.unboundedPreceding, -1)
     carries = summaries.select(*part, agg("_chunk_value").over(carry_w).alias("_carry"))
     joined = local.join(carries, part, "inner")
     dropped = ["_value", "_local", "_carry"] + ([] if isinstance(chunk, str) else [chunk_col])

@@ -58,7 +58,7 @@ def staff_departments(current: DataFrame, departments: DataFrame) -> DataFrame:
     )
 
 
-# Tasks that the events of one employee are spread over in a shuffled join.
+# Tasks that the events of one employee are spread over when a stream is joined, whose events cannot be counted first.
 SALTS = 8
 
 
@@ -80,13 +80,38 @@ def join_staff(events: DataFrame, dims: DataFrame) -> DataFrame:
     return spread.join(dims, ["employees_id", "_salt"]).drop("_salt")
 
 
+# Events of one employee that a task of a shuffled join should get at most.
+ROWS_PER_TASK = 1_000_000
+
+
+def join_busy_staff(events: DataFrame, dims: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``join_staff`` for stored events, whatever share of them one employee has.
+
+    Employees with more than ``rows_per_task`` events are counted first, and
+    each is given tasks in proportion.  Only their staff rows are copied.
+    There are at most all events / ``rows_per_task`` such employees (a million
+    for 10^12 events), so that list is broadcast.
+    """
+    busy = F.broadcast(events.groupBy("employees_id").agg(F.count("*").alias("_events")).where(F.col("_events") > rows_per_task)
+                       .select("employees_id", F.ceil(F.col("_events") / rows_per_task).cast("int").alias("_tasks")))
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce("_tasks", F.lit(1)) - 1))
+    return spread_events(events, busy).join(dims.join(busy, "employees_id", "left").withColumn("_task", copies).drop("_tasks"),
+                                            ["employees_id", "_task"]).drop("_task")
+
+
+def spread_events(events: DataFrame, busy: DataFrame) -> DataFrame:
+    """Deal the events of ``busy(employees_id, _tasks)`` out evenly: ``_task`` from 0, 0 for all others."""
+    task = F.pmod(F.xxhash64(*events.columns), F.col("_tasks")).cast("int")
+    return events.join(busy, "employees_id", "left").withColumn("_task", F.coalesce(task, F.lit(0))).drop("_tasks")
+
+
 def attach_department(activity: DataFrame, staff: DataFrame, departments: DataFrame) -> DataFrame:
     """Add ``department_id`` and ``department_name`` via each employee's current record.
 
     Events of unknown employees, or of employees whose current department is
     unknown, are dropped.
     """
-    return join_staff(activity, salted(staff_departments(current_department(staff), departments)))
+    return join_busy_staff(activity, staff_departments(current_department(staff), departments))
 
 
 def staff_history_versions(staff: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workpulse.functions.time import duration_minutes
-from workpulse.operators.staff import current_department, staff_departments, join_staff, salted
+from workpulse.operators.staff import current_department, join_busy_staff, join_staff, staff_departments
 from workpulse.operators.taxonomy import AS_WRITTEN, DEFAULT, activity_taxonomy, classify
 from workpulse.schemas import ENRICHED_COLUMNS
 
@@ -22,13 +22,13 @@ def staff_dimension(staff: DataFrame, departments: DataFrame) -> DataFrame:
     return staff_departments(current_department(staff), departments)
 
 
-def enrich_events(activity: DataFrame, dims: DataFrame, catalog: DataFrame, profile: str = DEFAULT) -> DataFrame:
+def enrich_events(activity: DataFrame, dims: DataFrame, catalog: DataFrame, profile: str = DEFAULT, join=join_staff) -> DataFrame:
     """Enrich events against a prepared staff dimension (see ``staff_dimension``)."""
     how = "inner" if profile == AS_WRITTEN else "left"
     if profile not in (DEFAULT, AS_WRITTEN):
         raise ValueError(f"unknown profile {profile!r}")
     events = activity.select("employees_id", "action", "location", "start_date", "end_date")
-    joined = join_staff(events, dims)
+    joined = join(events, dims)
     classified = classify(joined, activity_taxonomy(catalog, profile), how)
     return with_duration(classified).select(*ENRICHED_COLUMNS)
 
@@ -63,4 +63,4 @@ def enrich(activity: DataFrame, staff: DataFrame, departments: DataFrame, catalo
         located = event_department_dimension(events, departments)
         classified = classify(located, activity_taxonomy(catalog, profile), how)
         return with_duration(classified).select(*ENRICHED_COLUMNS)
-    return enrich_events(activity, salted(staff_dimension(staff, departments)), catalog, profile)
+    return enrich_events(activity, staff_dimension(staff, departments), catalog, profile, join_busy_staff)

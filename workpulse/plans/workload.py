@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from workpulse.functions.time import hour_start, utc_day
 from workpulse.operators.aggregates import CATEGORIES, top_k_with_ties
-from workpulse.operators.staff import current_department, join_staff, salted
+from workpulse.operators.staff import current_department, join_busy_staff
 from workpulse.operators.taxonomy import DEFAULT, activity_taxonomy, classify
 from workpulse.plans.enrich import staff_dimension, with_duration
 
@@ -200,7 +200,7 @@ def after_hours_work_local(activity: DataFrame, staff: DataFrame, catalog: DataF
         .select("employees_id", "start_date", "end_date")
     last_instant = F.timestamp_micros(F.unix_micros("end_date") - 1)
     days = F.sequence(*[F.to_date(F.from_utc_timestamp(at, F.col("time_zone"))) for at in (F.col("start_date"), last_instant)])
-    pieces = join_staff(work, salted(zones)).withColumn("day", F.explode(days))
+    pieces = join_busy_staff(work, zones).withColumn("day", F.explode(days))
 
     def local(day: Column, hour: int = 0) -> Column:
         return F.unix_micros(F.to_utc_timestamp(day.cast("timestamp") + F.make_dt_interval(hours=F.lit(hour)), F.col("time_zone")))
