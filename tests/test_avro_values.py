@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from workpulse.schemas import AVRO_MESSAGES
 from workpulse.session import scratch_path
 from workpulse.streaming import avro_values
+from workpulse.sinks.topics import Transport
 from workpulse.streaming.changelog import run_to_end
+from workpulse.streaming.sources import kafka_messages, stream_avro_messages
 
 
 def number(value: int) -> bytes:
@@ -45,3 +47,27 @@ def test_messages_are_decoded_or_quarantined_once(spark):
     assert (found[1]["id"], found[1]["location"], found[1]["end_date"]) == (2**63 - 1, "Desk", dt.datetime(2024, 3, 1))
     counts = {name: spark.read.parquet(f"{path}/out/{name}").count() for name in ("staff", "activity", "quarantine")}
     assert counts == {"staff": 1, "activity": 2, "quarantine": 9}
+
+
+def test_rejected_messages_are_recovered_once(spark):
+    path = scratch_path(spark, "redrive-test")
+    values = [*[(topic, value) for topic, value, _ in VALUES], ("employees", STAFF[5:]), ("employees_activity", STAFF), ("employees_activity", STAFF[5:])]
+    rows = [("k", topic, 0, at, dt.datetime(2024, 3, 1), value) for at, (topic, value) in enumerate(values)]
+    spark.createDataFrame(rows, AVRO_MESSAGES).write.parquet(f"{path}/in/avro_messages.parquet")
+    run_to_end(avro_values.start_avro_ingest(stream_avro_messages(spark, Transport("files", f"{path}/in"), ["employees", "employees_activity"]),
+                                             f"{path}/out", f"{path}/checkpoint"))
+    for _ in range(2):
+        found = {row["kafka_offset"]: row for row in avro_values.redrive_rejected(spark, f"{path}/out").drop("created_at").collect()}
+        assert {at: row["outcome"] for at, row in found.items()} == {
+            3: "other topic", 4: "lost", 5: "lost", 6: "lost", 7: "lost", 10: "lost", 11: "lost", 12: "no header", 13: "other topic", 14: "lost"}
+        assert found[3]["action"] == "Coding" and found[12]["full_name"] == found[13]["full_name"] == "Ada Ø"
+        counts = {name: spark.read.parquet(f"{path}/out/{name}").count() for name in ("staff", "activity", "quarantine")}
+        assert counts == {"staff": 1 + 2, "activity": 2 + 1, "quarantine": 10}
+
+
+def test_values_from_kafka_stay_bytes(spark):
+    rows = [(b"key", bytearray(value) if value else None, topic, 3, at, dt.datetime(2024, 3, 1), 0) for at, (topic, value, _) in enumerate(VALUES)]
+    raw = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    messages = kafka_messages(raw)
+    assert messages.columns == AVRO_MESSAGES.names
+    assert [row["valid"] for row in avro_values.decode_messages(messages).orderBy("kafka_offset").select("valid").collect()] == [valid for *_, valid in VALUES]

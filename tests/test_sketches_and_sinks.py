@@ -70,3 +70,22 @@ def test_index_documents_keep_null_fields(spark, small):
     write_index(df, "docs", sink)
     text = spark.read.text(sink.index_path("docs")).collect()
     assert any('"category":null' in r[0] for r in text)
+
+
+def test_jobs_report_rejected_rows(spark, odd, caplog):
+    for job, table, columns in ((sinks.export_activity_avro, "activity_log", EVENT_COLUMNS), (sinks.publish_activity_topic, "activity_log", EVENT_COLUMNS),
+                                (sinks.publish_staff_topic, "staff", STAFF_COLUMNS)):
+        caplog.clear()
+        job(spark, odd)
+        rows = read_table(spark, odd, table).select(*columns)
+        whole = rows.dropna().count()
+        assert f"{whole} r" in caplog.text and f"{rows.count() - whole} rejected" in caplog.text
+
+
+def test_history_keeps_events_without_an_employee(spark, small):
+    from workpulse.operators.movement import with_record_in_force
+
+    events = read_table(spark, small, "activity_log").limit(5)
+    events = events.unionByName(events.withColumn("employees_id", F.lit(None).cast("long")).limit(2))
+    found = with_record_in_force(events, read_table(spark, small, "staff"))
+    assert found.count() == 7 and found.where("employees_id IS NULL AND in_force_since IS NULL").count() == 2

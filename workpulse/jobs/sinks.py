@@ -7,6 +7,8 @@ what it reads back from there.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from workpulse.jobs import DEFAULT_AS_OF, DEFAULT_HOURS
@@ -22,6 +24,8 @@ from workpulse.sinks.avro import export_avro, read_avro
 from workpulse.sinks.index import IndexSink, read_index, write_index
 from workpulse.sinks.topics import Transport, publish_topic, read_published
 
+log = logging.getLogger(__name__)
+
 ENRICH_TABLES = ("activity_log", "staff", "departments", "action_catalog")
 
 
@@ -57,7 +61,8 @@ def export_activity_avro(spark: SparkSession, root: str) -> DataFrame:
     """Activity rows exported as Avro under the activity record schema, read back."""
     (activity,) = tables(spark, root, "activity_log")
     path = scratch_path(spark, "avro_activity")
-    export_avro(activity, path, ACTIVITY_AVRO_SCHEMA, EVENT_COLUMNS)
+    counts = export_avro(activity, path, ACTIVITY_AVRO_SCHEMA, EVENT_COLUMNS)
+    log.warning("activity export: %(written)d rows written, %(rejected)d rejected", counts)
     return read_avro(spark, path, ACTIVITY_AVRO_SCHEMA, ACTIVITY_EVENT).select(*EVENT_COLUMNS)
 
 
@@ -65,7 +70,8 @@ def publish_activity_topic(spark: SparkSession, root: str) -> DataFrame:
     """Activity rows published as keyed records to the activity topic, read back."""
     (activity,) = tables(spark, root, "activity_log")
     transport = Transport("files", scratch_path(spark, "topics"))
-    publish_topic(activity, "employees_activity", transport, ACTIVITY_AVRO_SCHEMA, EVENT_COLUMNS)
+    counts = publish_topic(activity, "employees_activity", transport, ACTIVITY_AVRO_SCHEMA, EVENT_COLUMNS)
+    log.warning("topic employees_activity: %(sent)d records sent, %(rejected)d rejected", counts)
     return read_published(spark, "employees_activity", transport, ACTIVITY_AVRO_SCHEMA, EVENT_COLUMNS)
 
 
@@ -73,5 +79,6 @@ def publish_staff_topic(spark: SparkSession, root: str) -> DataFrame:
     """Staff rows published as keyed records to the staff topic, read back."""
     (staff,) = tables(spark, root, "staff")
     transport = Transport("files", scratch_path(spark, "topics"))
-    publish_topic(staff, "employees", transport, STAFF_AVRO_SCHEMA, STAFF_COLUMNS)
+    counts = publish_topic(staff, "employees", transport, STAFF_AVRO_SCHEMA, STAFF_COLUMNS)
+    log.warning("topic employees: %(sent)d records sent, %(rejected)d rejected", counts)
     return read_published(spark, "employees", transport, STAFF_AVRO_SCHEMA, STAFF_COLUMNS)

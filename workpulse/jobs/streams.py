@@ -21,7 +21,7 @@ from workpulse.sinks.topics import Transport
 from workpulse.streaming import aggregates, avro_values, sessions, topics
 from workpulse.streaming.changelog import latest_view, run_to_end, write_changelog
 from workpulse.streaming.report import report_batch_writer
-from workpulse.streaming.sources import stream_table, stream_topic_records
+from workpulse.streaming.sources import stream_avro_messages, stream_table, stream_topic_records
 from workpulse.plans.report import DETAIL_INDEX
 
 STATIC_TABLES = ("staff", "departments", "action_catalog")
@@ -163,5 +163,13 @@ def ingest_avro_topics(spark: SparkSession, root: str) -> DataFrame:
     """Both topics ingested from Avro values into raw tables; one row per message, read back."""
     configure(spark)
     path = scratch_path(spark, "avro_topics")
-    run_to_end(avro_values.start_avro_ingest(stream_table(spark, root, "avro_messages"), path, f"{path}_checkpoint"))
+    run_to_end(avro_values.start_avro_ingest(stream_avro_messages(spark, Transport("files", root)), path, f"{path}_checkpoint"))
     return spark.read.schema(avro_values.DECODED).parquet(f"{path}/messages").drop("value", "batch_id")
+
+
+def redrive_rejected_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that the Avro ingest rejected, and the records recovered from them into the raw tables."""
+    configure(spark)
+    path = scratch_path(spark, "avro_redrive")
+    run_to_end(avro_values.start_avro_ingest(stream_avro_messages(spark, Transport("files", root)), path, f"{path}_checkpoint"))
+    return avro_values.redrive_rejected(spark, path)

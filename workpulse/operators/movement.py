@@ -41,6 +41,9 @@ def with_record_in_force(activity: DataFrame, staff: DataFrame, target_rows: int
     columns are null when the employee had no record yet.  Staff records join
     the events' time line, so the work does not grow with records per employee.
     """
+    # Events without an employee or a time have no place on a time line.
+    placed = F.col("employees_id").isNotNull() & F.col("start_date").isNotNull()
+    others, activity = activity.where(~placed), activity.where(placed)
     record = F.struct(F.col("created_at"), F.col("department_id"))
     records = staff.select(F.col("id").alias("employees_id"), F.col("created_at").alias("_at"), F.lit(0).alias("_kind"), record.alias("_record"))
     event = F.struct(*activity.columns)
@@ -49,4 +52,5 @@ def with_record_in_force(activity: DataFrame, staff: DataFrame, target_rows: int
     chunked = add_time_chunks(line, ["employees_id"], F.col("_at"), CHUNK_SECONDS, target_rows)
     found = chunked_scan(chunked, ["employees_id"], "_chunk", [F.col("_at"), F.col("_kind")], F.col("_record"), "max", "_latest")
     return found.where("_kind = 1").select("_event.*", F.col("_latest.created_at").alias("in_force_since"),
-                                           F.col("_latest.department_id").alias("department_id"))
+                                           F.col("_latest.department_id").alias("department_id")) \
+        .unionByName(others, allowMissingColumns=True)

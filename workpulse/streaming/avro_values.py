@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from workpulse.schemas import ACTIVITY_EVENT, ACTIVITY_TOPIC, STAFF, STAFF_TOPIC
+from workpulse.session import checkpoint_root
 from workpulse.streaming.changelog import BATCH_COLUMN, batch_writer
 
 # The registry's schema id and the record's fields for each topic.
@@ -21,59 +22,93 @@ RECORD_FIELDS = {field.name: field for _, record in TOPIC_RECORDS.values() for f
 DECODED = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
     T.StructField("valid", T.BooleanType()), *RECORD_FIELDS.values(), T.StructField("value", T.BinaryType())])
+RECOVERED = T.StructType([*DECODED.fields[:3], T.StructField("outcome", T.StringType()), *RECORD_FIELDS.values()])
+QUARANTINE = T.StructType([*DECODED.fields[:3], T.StructField("value", T.BinaryType()), T.StructField("reason", T.StringType())])
+# The batch that recovered rows are filed under; streams count theirs from 0.
+RECOVERED_BATCH = -1
+
+
+def _whole_number(value: bytes, at: int) -> tuple[int, int]:
+    found = 0
+    for place in range(10):
+        found |= (value[at + place] & 127) << 7 * place
+        if value[at + place] < 128:
+            found &= (1 << 64) - 1
+            return found >> 1 ^ -(found & 1), at + place + 1
+    raise ValueError("a number of more than ten bytes")
+
+
+def read_record(value: bytes | None, topic: str, header: bool = True) -> dict | None:
+    """The fields of a value that is the topic's header, if it has one, and exactly one record; else None.
+
+    Lengths are checked against the value before anything is read, so no value
+    can exhaust a task's memory.
+    """
+    if value is None or topic not in TOPIC_RECORDS:
+        return None
+    number, fields = TOPIC_RECORDS[topic]
+    start = bytes([0]) + number.to_bytes(4, "big") if header else b""
+    if not value.startswith(start):
+        return None
+    found, at = {}, len(start)
+    try:
+        for field in fields:
+            number, at = _whole_number(value, at)
+            if field.dataType != T.StringType():
+                found[field.name] = number
+            elif 0 <= number <= len(value) - at:
+                found[field.name], at = value[at:at + number].decode(), at + number
+            else:
+                return None
+    except (IndexError, ValueError):
+        return None
+    return found if at == len(value) else None
+
+
+def _field_arrays(found: list[dict | None]) -> dict[str, pa.Array]:
+    """The fields of all records as typed columns, null where a record is missing or lacks one."""
+    arrays = {}
+    for name, field in RECORD_FIELDS.items():
+        values = pa.array([one and one.get(name) for one in found], pa.string() if field.dataType == T.StringType() else pa.int64())
+        arrays[name] = values.cast(pa.timestamp("us", "UTC")) if field.dataType == T.TimestampType() else values
+    return arrays
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per message: whether its value is one whole record of its topic, and the record's fields.
 
     Fields that the topic's record lacks are null, and all are for an invalid
-    value, which is kept as it came.  Lengths are checked against the value
-    before anything is read, so no value can exhaust a task's memory.
+    value, which is kept as it came.
     """
-    kinds = {topic: (bytes([0]) + number.to_bytes(4, "big"), [(f.name, f.dataType == T.StringType()) for f in record.fields])
-             for topic, (number, record) in TOPIC_RECORDS.items()}
-    types = {name: pa.string() if field.dataType == T.StringType() else pa.int64() for name, field in RECORD_FIELDS.items()}
-    times = [name for name, field in RECORD_FIELDS.items() if field.dataType == T.TimestampType()]
-
-    def whole_number(value: bytes, at: int) -> tuple[int, int]:
-        found = 0
-        for place in range(10):
-            found |= (value[at + place] & 127) << 7 * place
-            if value[at + place] < 128:
-                found &= (1 << 64) - 1
-                return found >> 1 ^ -(found & 1), at + place + 1
-        raise ValueError("a number of more than ten bytes")
-
-    def record(topic: str, value: bytes | None) -> dict | None:
-        header, fields = kinds.get(topic, (None, None))
-        if value is None or header is None or value[:5] != header:
-            return None
-        found, at = {}, 5
-        try:
-            for name, is_text in fields:
-                number, at = whole_number(value, at)
-                if is_text:
-                    if not 0 <= number <= len(value) - at:
-                        return None
-                    found[name], at = value[at:at + number].decode(), at + number
-                else:
-                    found[name] = number
-        except (IndexError, ValueError):
-            return None
-        return found if at == len(value) else None
-
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [record(*pair) for pair in zip(batch.column("topic").to_pylist(), batch.column("value").to_pylist())]
-            fields = {name: pa.array([one and one.get(name) for one in found], kind) for name, kind in types.items()}
-            for name in times:
-                fields[name] = fields[name].cast(pa.timestamp("us", "UTC"))
-            yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in ("topic", "kafka_partition", "kafka_offset")}
-                                             | {"valid": pa.array([one is not None for one in found])} | fields | {"value": batch.column("value")})
+            found = [read_record(value, topic) for topic, value in zip(batch.column("topic").to_pylist(), batch.column("value").to_pylist())]
+            yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in MESSAGE_COLUMNS}
+                                             | {"valid": pa.array([one is not None for one in found])} | _field_arrays(found) | {"value": batch.column("value")})
 
     return messages.select(*MESSAGE_COLUMNS, "value").mapInArrow(decode, DECODED)
 
 
+def recover_messages(rejected: DataFrame) -> DataFrame:
+    """What became of each rejected message, and the fields of the records found after all.
+
+    ``outcome`` is 'other topic' for a whole record of the other topic, header
+    included, 'no header' for one of its own topic without it, else 'lost'.
+    """
+    other = dict(zip(TOPIC_RECORDS, reversed(TOPIC_RECORDS)))
+
+    def recover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            outcomes, found = [], []
+            for topic, value in zip(batch.column("topic").to_pylist(), batch.column("value").to_pylist()):
+                misplaced = read_record(value, other.get(topic))
+                found.append(misplaced or read_record(value, topic, header=False))
+                outcomes.append("other topic" if misplaced else "no header" if found[-1] else "lost")
+            yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in MESSAGE_COLUMNS} | {"outcome": pa.array(outcomes)} | _field_arrays(found))
+
+    return rejected.select(*MESSAGE_COLUMNS, "value").mapInArrow(recover, RECOVERED)
+
+
 def start_avro_ingest(messages: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
     """Append both topics to ``staff`` and ``activity`` under ``path``; invalid messages go to ``quarantine``.
 
@@ -93,3 +128,19 @@ def start_avro_ingest(messages: DataFrame, path: str, checkpoint: str) -> Stream
 
     return decode_messages(messages).writeStream.option("checkpointLocation", checkpoint) \
         .foreachBatch(write).trigger(availableNow=True).start()
+
+
+def redrive_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """Bring quarantined messages that hold a record after all into ``staff`` and ``activity`` under ``path``.
+
+    The quarantine stays as it is.  All recovered rows form one batch of their
+    tables, which every run writes anew: a rerun adds nothing, and a later run
+    also finds what was rejected since.  Returns the outcome of each message.
+    """
+    quarantine = spark.read.schema(QUARANTINE).parquet(f"{path}/quarantine")
+    checkpoint_root(spark)
+    recovered = recover_messages(quarantine).checkpoint(eager=True)
+    staff = (F.col("topic") == STAFF_TOPIC) == (F.col("outcome") == "no header")
+    for name, chosen, record in (("staff", staff, STAFF), ("activity", ~staff, ACTIVITY_EVENT)):
+        batch_writer(f"{path}/{name}")(recovered.where("outcome <> 'lost'").where(chosen).select(*record.names), RECOVERED_BATCH)
+    return recovered

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workpulse.schemas import MESSAGES, TABLE_SCHEMAS
+from workpulse.schemas import ACTIVITY_TOPIC, MESSAGES, STAFF_TOPIC, TABLE_SCHEMAS
 from workpulse.sinks.topics import Transport
 
 
@@ -33,6 +33,24 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(file_or_folder(root, name))
 
 
+def kafka_messages(raw: DataFrame) -> DataFrame:
+    """Rows as Kafka's source gives them, under the message columns; values stay bytes."""
+    return raw.select(
+        F.col("key").cast("string").alias("msg_key"), "topic", F.col("partition").alias("kafka_partition"),
+        F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("published_at"), "value")
+
+
+def stream_avro_messages(spark: SparkSession, transport: Transport, topics=(STAFF_TOPIC, ACTIVITY_TOPIC)) -> DataFrame:
+    """Topic records with binary Avro values as a stream, for ``avro_values``.
+
+    ``kind='kafka'`` subscribes to ``topics``; ``kind='files'`` streams the
+    landed ``avro_messages`` table under the transport's root.
+    """
+    if transport.kind == "kafka":
+        return kafka_messages(spark.readStream.format("kafka").options(**transport.options).option("subscribe", ",".join(topics)).load())
+    return stream_table(spark, transport.root, "avro_messages").where(F.col("topic").isin(*topics))
+
+
 def stream_topic_records(spark: SparkSession, transport: Transport, topics=None,
                          messages_root: str | None = None) -> DataFrame:
     """Raw topic records as a stream with the message columns.
@@ -44,11 +62,7 @@ def stream_topic_records(spark: SparkSession, transport: Transport, topics=None,
     if transport.kind == "kafka":
         raw = (spark.readStream.format("kafka").options(**transport.options)
                .option("subscribe", ",".join(topics)).load())
-        return raw.select(
-            F.col("key").cast("string").alias("msg_key"), "topic",
-            F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
-            F.col("timestamp").alias("published_at"), F.col("value").cast("string").alias("payload"),
-        )
+        return kafka_messages(raw).withColumn("value", F.col("value").cast("string")).withColumnRenamed("value", "payload")
     if transport.kind == "files":
         stream = spark.readStream.schema(MESSAGES).parquet(
             file_or_folder(messages_root or transport.root, "activity_messages"))
