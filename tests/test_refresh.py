@@ -72,23 +72,29 @@ def test_layout_rewrite_keeps_rows_and_reports_partitions(spark, small):
     assert all(".zstd." in r["f"] for r in files)
 
 
-def test_upsert_in_place_is_idempotent(spark, small):
+def test_upsert_changes_only_buckets_of_newer_records(spark, small):
     from workpulse.operators.staff import current_staff
     from workpulse.operators.windows import trailing_window
 
-    staff = read_table(spark, small, "staff")
-    curated = read_table(spark, small, "curated_staff")
-    base = scratch_path(spark, "test_upsert")
-    name = "test_current_staff"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    refresh.bootstrap_table(current_staff(curated), name, f"{base}/version=initial")
-    source = trailing_window(staff, "2024-03-20 00:00:00", 24 * 20, time_col="created_at")
-    once = refresh.upsert_current_staff_table(source, name, base).collect()
-    twice = refresh.upsert_current_staff_table(source, name, base).collect()
-    assert sorted(once) == sorted(twice)
-    ids = [r["id"] for r in once]
-    assert len(ids) == len(set(ids))
+    def files():
+        rows = spark.table(name).select("id_bucket", F.col("_metadata.file_path")).distinct().collect()
+        return {bucket: {row[1] for row in rows if row[0] == bucket} for bucket in {row[0] for row in rows}}
+
+    staff, name = read_table(spark, small, "staff"), "test_current_staff"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+    refresh.create_current_staff_table(trailing_window(staff, "2024-03-20 00:00:00", 24 * 400, time_col="created_at"), name, scratch_path(spark, name), 8)
+    before = files()
+    ids = [row["id"] for row in spark.table(name).where("id_bucket IN (1, 2)").collect()]
+    source = staff.where(F.col("id").isin(ids)).unionByName(staff.where(F.col("id").isin(ids)).withColumn("created_at", F.lit("2020-01-01").cast("timestamp")))
+    newest = staff.where(F.col("id") == ids[0]).limit(1).withColumn("created_at", F.lit("2025-01-01").cast("timestamp"))
+    once = sorted(refresh.upsert_current_staff_table(source.unionByName(newest), name).collect())
+    after = files()
+    assert all(after[bucket] == held for bucket, held in before.items() if bucket not in (1, 2)) and after != before
+    assert sorted(refresh.upsert_current_staff_table(source.unionByName(newest), name).collect()) == once and files() == after
+    everything = refresh.upsert_current_staff_table(staff, name)
+    expected = current_staff(staff.unionByName(newest)).select("id", "created_at", "department_id")
+    assert sorted(everything.select("id", "created_at", "department_id").collect()) == sorted(expected.collect())
+    spark.sql(f"DROP TABLE {name}")
 
 
 def test_refresh_over_read_only_earlier_rows(spark, small):
@@ -120,3 +126,17 @@ def test_missing_target_locations_read_as_empty(spark, small):
     path = staged_copy(spark, small)
     both = refresh.read_existing(spark, [missing, path], CURATED_ACTIVITY).count()
     assert both == read_table(spark, small, "curated_activity").count()
+
+
+def test_clustered_layout_skips_files_by_employee_and_by_time(spark, medium):
+    curated = read_table(spark, medium, "curated_activity").where("start_date > '2000-01-01'")
+    dest = scratch_path(spark, "test_clustered")
+    rewrite_layout(curated, dest, partition_by=(), cluster_by=("employees_id", "start_date"), rows_per_file=300)
+    back = refresh.read_curated_activity(spark, dest)
+    assert back.exceptAll(curated).count() == 0 and back.count() == curated.count()
+    ranges = back.groupBy(F.col("_metadata.file_path")).agg(*[f(c).alias(f"{name}_{c}") for c in ("employees_id", "start_date")
+                                                               for name, f in (("low", F.min), ("high", F.max))]).collect()
+    some = curated.where("employees_id <> 17").orderBy(F.xxhash64("id", "start_date")).limit(20).collect()
+    for column in ("employees_id", "start_date"):
+        read = sum(row[f"low_{column}"] <= one[column] <= row[f"high_{column}"] for row in ranges for one in some) / len(some)
+        assert read < 0.35 * len(ranges), (column, read, len(ranges))

@@ -7,6 +7,8 @@ earlier results; the final state must equal the batch computation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests.compare import canonical_rows
@@ -154,3 +156,19 @@ def test_folder_stream_reads_every_file(spark, small):
              .format("parquet").option("checkpointLocation", f"{out}_ckpt").trigger(availableNow=True).start(out))
     run_to_end(query)
     assert canonical_rows(spark.read.schema(ACTIVITY_LOG).parquet(out).collect()) == canonical_rows(activity.collect())
+
+
+def test_a_batch_touches_only_its_own_days(spark):
+    path = scratch_path(spark, "session_days")
+    at = lambda text: dt.datetime.fromisoformat(f"2024-03-{text}")
+    spark.createDataFrame([], sessions.SESSION_PARTS).write.partitionBy(*sessions.FOLDERS).parquet(path)
+    write, seen = sessions.session_batch_writer(path, 30), []
+    batches = [["01 23:50", "02 00:15", "02 23:30", "05 10:00"], ["03 00:00", "02 00:45"], ["02 23:31"], ["05 10:29", "05 10:59", "01 23:20"]]
+    for number, times in enumerate(batches):
+        seen += map(at, times)
+        events = lambda values: spark.createDataFrame([(i, value) for i in (1, 17) for value in values], "employees_id long, start_date timestamp")
+        write(events([at(text) for text in times]), number)
+        log = spark.read.parquet(path).where(F.col("batch_id") == number)
+        covered = {day for text in times for day in (at(text).date(), (at(text) + dt.timedelta(minutes=30, microseconds=-1)).date())}
+        assert {row["day"] for row in log.select("day").distinct().collect()} == covered
+        assert canonical_rows(sessions.current_sessions(spark, path).collect()) == canonical_rows(sessionize(events(seen)).collect())

@@ -10,7 +10,7 @@ from workpulse.jobs import DEFAULT_AS_OF, DEFAULT_HOURS
 from workpulse.jobs._io import tables
 from workpulse.operators import staff as ops
 from workpulse.operators.windows import trailing_window
-from workpulse.plans.refresh import bootstrap_table, upsert_current_staff_table
+from workpulse.plans.refresh import create_current_staff_table, upsert_current_staff_table
 from workpulse.session import scratch_path
 
 
@@ -52,11 +52,10 @@ def upsert_current_staff(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, ho
     place.
     """
     curated, staff = tables(spark, root, "curated_staff", "staff")
-    base = scratch_path(spark, "current_staff")
     table = f"current_staff_{uuid.uuid4().hex[:12]}"
-    bootstrap_table(ops.current_staff(curated), table, f"{base}/version=initial")
+    create_current_staff_table(curated, table, scratch_path(spark, "current_staff"), buckets=16)
     source = trailing_window(staff, as_of, hours, time_col="created_at")
-    return upsert_current_staff_table(source, table, base)
+    return upsert_current_staff_table(source, table)
 
 
 def read_departments(spark: SparkSession, root: str) -> DataFrame:

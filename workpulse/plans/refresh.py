@@ -18,14 +18,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workpulse.functions.time import as_timestamp, hours_before, utc_day
 from workpulse.operators.multiset import expand_copies, multiset_excess
+from workpulse.operators.staff import current_staff, upsert_current
 from workpulse.operators.windows import days_window, trailing_window
 from workpulse.schemas import CURATED_ACTIVITY, CURATED_ACTIVITY_COLUMNS, EVENT_COLUMNS, STAFF, STAFF_COLUMNS
 from workpulse.session import checkpoint_root
+from workpulse.sources.catalog import overwrite_partitions
 
 PARTITION_COLUMN = "start_date_day"
 
@@ -203,25 +205,41 @@ def bootstrap_curated_staff(staff: DataFrame, table: str, as_of, hours: int = 1,
     return bootstrap_table(first, table, location).select(*STAFF_COLUMNS)
 
 
-def upsert_current_staff_table(source: DataFrame, table: str, base_location: str) -> DataFrame:
+BUCKET = "id_bucket"
+BUCKETS_PROPERTY = "id_buckets"
+
+
+def create_current_staff_table(staff: DataFrame, table: str, location: str | None = None, buckets: int = 256) -> None:
+    """Make catalog table ``table`` of current staff records, dealt into ``buckets`` folders by id."""
+    rows = current_staff(staff).withColumn(BUCKET, _bucket_of(buckets)).hint("rebalance", BUCKET)
+    writer = rows.select(*STAFF_COLUMNS, BUCKET).write.format("parquet").partitionBy(BUCKET)
+    (writer.option("path", location) if location else writer).saveAsTable(table)
+    staff.sparkSession.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{int(buckets)}')")
+
+
+def _bucket_of(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(int(buckets))).cast("int")
+
+
+def upsert_current_staff_table(source: DataFrame, table: str) -> DataFrame:
     """Merge staff records into the one-row-per-id catalog table ``table``.
 
     A source row replaces the table's row of its id when it is later by
-    ``(created_at, department_id)``; new ids are inserted.  Plain Parquet has
-    no MERGE and a job cannot overwrite the files it reads, so the merged
-    table is written as a new version folder under ``base_location`` and the
-    catalog entry is pointed at it in one metadata operation; readers see
-    either the old or the new version.  Merging the same records again
-    produces the same rows.  Returns the table after the merge.
+    ``(created_at, department_id)``; new ids are inserted.  Only buckets that
+    an id changes in are written anew, so an hour's records touch few files
+    and merging the same records again touches none.  Returns the table after
+    the merge.
     """
-    import uuid
-
-    from workpulse.operators.staff import upsert_current
-
     spark = source.sparkSession
-    merged = upsert_current(spark.table(table), source)
-    version = f"{base_location.rstrip('/')}/version={uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").parquet(version)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    buckets = int(spark.sql(f"SHOW TBLPROPERTIES {table} ('{BUCKETS_PROPERTY}')").first()["value"])
+    version = F.struct("created_at", "department_id")
+    held = spark.table(table)
+    newer = current_staff(source).withColumn(BUCKET, _bucket_of(buckets)).select(*STAFF_COLUMNS, BUCKET, version.alias("_new"))
+    changed = newer.join(held.select(BUCKET, "id", version.alias("_old")), [BUCKET, "id"], "left") \
+        .where(F.col("_old").isNull() | (F.col("_new") > F.col("_old")))
+    touched = [row[0] for row in changed.select(BUCKET).distinct().collect()]
+    if touched:
+        of_buckets = F.col(BUCKET).isin(touched)
+        merged = upsert_current(held.where(of_buckets), newer.where(of_buckets)).withColumn(BUCKET, _bucket_of(buckets))
+        overwrite_partitions(merged.select(*STAFF_COLUMNS, BUCKET).hint("rebalance", BUCKET), table)
+    return spark.table(table).select(*STAFF_COLUMNS)

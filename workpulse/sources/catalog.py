@@ -18,6 +18,22 @@ from workpulse.schemas import ACTIVITY_LOG, EVENT_COLUMNS, STAFF_COLUMNS
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
+def overwrite_partitions(rows: DataFrame, table: str) -> None:
+    """Put ``rows``, in the table's column order, in place of all rows of the partitions they hold.
+
+    ``rows`` may read the table: new files are staged first and then put in
+    place partition by partition, so that a failed run leaves each old or new.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, before)
+    spark.catalog.refreshTable(table)
+
+
 @dataclass(frozen=True)
 class DayTable:
     """Catalog table ``name``: ``columns`` and, last, the UTC day of ``time``."""
@@ -49,18 +65,9 @@ class DayTable:
         self._few_files(rows.select(*self.columns, self.day)).write.insertInto(self.name)
 
     def replace_days(self, rows: DataFrame, emptied: Iterable = ()) -> None:
-        """Put ``rows`` in place of all rows of the days they hold, and remove all rows of ``emptied`` days.
-
-        ``rows`` may read this table: new files are staged first and then put
-        in place day by day, so that a failed run leaves each day old or new.
-        """
+        """Put ``rows`` in place of all rows of the days they hold, and remove all rows of ``emptied`` days."""
+        overwrite_partitions(self._few_files(rows.select(*self.columns, self.day)), self.name)
         spark = rows.sparkSession
-        before = spark.conf.get(OVERWRITE_MODE)
-        spark.conf.set(OVERWRITE_MODE, "dynamic")
-        try:
-            self._few_files(rows.select(*self.columns, self.day)).write.insertInto(self.name, overwrite=True)
-        finally:
-            spark.conf.set(OVERWRITE_MODE, before)
         types = {field.name: field.dataType.simpleString() for field in rows.schema}
         nothing = ", ".join(f"CAST(NULL AS {types[column]})" for column in self.columns)
         for day in emptied:
