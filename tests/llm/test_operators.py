@@ -103,10 +103,29 @@ def test_personal_data_is_found_and_replaced(spark, odd_docs, no_docs):
     assert personal_data.find_spans(odd_docs).count() == len(ODD_ROWS) and personal_data.find_spans(no_docs).count() == 0
 
 
-def test_pieces_give_back_every_text(odd_docs):
+def test_piece_ids_are_those_of_the_library(spark, odd_docs, medium):
+    from sentencepiece import SentencePieceProcessor
+
     model = tokenizer("piece_bpe_32k.model")
-    rows = piece_codec.decode(piece_codec.encode(odd_docs.select("text"), model), model).collect()
-    assert all(r["decoded"] == (r["text"] or "") for r in rows)
+    library = SentencePieceProcessor(model_file=model)
+    more = ["internationalization, tokenization", "  ▁▁ a▁b ", "<s> </s> <0x41>", "aaaaab" * 40, "日本語のテキスト" * 300, "x" * 3000, "\0\t\r\n"]
+    texts = odd_docs.select("text").unionByName(spark.createDataFrame([(text,) for text in more], "text string")) \
+        .unionByName(spark.read.parquet(f"{medium}/documents.parquet").select("text"))
+    for row in piece_codec.decode(piece_codec.encode(texts, model), model).collect():
+        if row["text"] is None:
+            assert row["ids"] is None and row["decoded"] is None
+        else:
+            assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode(row["text"])
+            assert row["decoded"] == row["text"].replace("▁", " ")
+
+
+def test_long_text_without_spaces_is_cut_where_no_piece_crosses():
+    import time
+
+    codec = piece_codec.loaded(piece_codec.PieceCodec, tokenizer("piece_bpe_32k.model"))
+    begin = time.monotonic()
+    assert len(codec.encode(["日本語" * 110_000])[0]) >= 4 * 330_000
+    assert time.monotonic() - begin < 10
 
 
 def test_classifier_learns_marks_of_bad_text(spark, odd_docs, no_docs):

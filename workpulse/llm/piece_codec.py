@@ -1,10 +1,14 @@
-"""Texts as subword pieces of highest total score, and back.
+"""Texts as SentencePiece ids, and back.
 
 All pieces lie in one Aho-Corasick automaton over bytes.  Reading a word byte
 by byte, its state knows every piece that ends there: the longest by the state
 itself, shorter ones along the output links.  Each of them may improve the
 best score up to this position, so one pass finds the best segmentation.  Many
 words take each step together, as arrays.
+
+The scores of a unigram model are added up.  Those of a byte-pair model are an
+order of joining: there, a piece may follow another only if joining would not
+cross the border between them, and one segmentation is left.
 """
 
 import re
@@ -12,18 +16,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+TEXTS_AT_ONCE = 1024
 WORDS_AT_ONCE = 20_000
-MOST_CACHED = 1_000_000
+MOST_CACHED = 300_000
+# Longer words are cut between letters that stand together in no piece.
+LONG_WORD = 64
 # A byte without a piece costs more than any piece.
 BYTE_COST = 1e10
 
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-_codecs: dict[str, "PieceCodec"] = {}
+_loaded: dict[tuple, object] = {}
 
 
 class PieceCodec:
@@ -35,12 +42,62 @@ class PieceCodec:
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         self.byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
+        self.is_byte = np.zeros(len(ids), dtype=bool)
+        self.is_byte[self.byte_ids] = True
         normal = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.written = {i: model.id_to_piece(i).encode() for i in normal}
         self.written |= {int(i): bytes([byte]) for byte, i in enumerate(self.byte_ids)}
-        self.spoken = {i: text.replace(SPACE.encode(), b" ") for i, text in self.written.items()}
         self.known: dict[str, bytes] = {}
-        self._build({self.written[i]: (i, model.get_score(i)) for i in normal})
+        scores = {i: model.get_score(i) for i in normal}
+        self.joins = all(score.is_integer() for score in scores.values())
+        if self.joins:
+            self._order_joins({model.id_to_piece(i): i for i in normal}, scores)
+            scores = {i: 0.0 for i in normal if self.rank[i] < 0 or self.left[i] >= 0}
+        self._build({self.written[i]: (i, score) for i, score in scores.items()})
+
+    def _order_joins(self, pieces: dict[str, int], scores: dict[int, float]) -> None:
+        """When each piece is joined, from which two, and what any two neighbours give."""
+        count = max(pieces.values()) + 1
+        self.rank = np.full(count, -1, dtype=np.int64)
+        self.left, self.right = np.full((2, count), -1, dtype=np.int32)
+        self.inner = {piece[at:at + 2] for piece in pieces for at in range(len(piece) - 1)}
+        ways: dict[int, list[tuple[int, int, int]]] = {}
+        for piece, i in pieces.items():
+            if len(piece) > 1:
+                self.rank[i] = -int(scores[i])
+                for at in range(1, len(piece)):
+                    if piece[:at] in pieces and piece[at:] in pieces:
+                        ways.setdefault(len(piece), []).append((pieces[piece[:at]], pieces[piece[at:]], i))
+        left, right, whole = np.array([way for of in ways.values() for way in of]).reshape(-1, 3).T
+        keys = left * count + right
+        order = np.argsort(keys)
+        self.neighbours, self.joined_at = keys[order], self.rank[whole[order]]
+        for length in sorted(ways):
+            left, right, whole = np.array(ways[length]).T
+            last = self._apart(left, right, self.rank[whole])
+            self.left[whole[last]], self.right[whole[last]] = left[last], right[last]
+
+    def _apart(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | None = None) -> np.ndarray:
+        """Whether joining, up to a rank, leaves the border between each two pieces alone.
+
+        Both pieces are taken apart again, latest join first.  What stands at
+        the border in the meantime must not be joined before it changes; of
+        equal ranks the leftmost comes first.
+        """
+        apart, rows = np.ones(len(left), dtype=bool), np.arange(len(left))
+        until = np.full(len(left), np.iinfo(np.int64).max) if until is None else until
+        while len(rows):
+            key = left * np.int64(len(self.rank)) + right
+            at = np.minimum(np.searchsorted(self.neighbours, key), len(self.neighbours) - 1)
+            crossed = (self.neighbours[at] == key) & (self.joined_at[at] < until)
+            apart[rows[crossed]] = False
+            later, earlier = self.rank[left], self.rank[right]
+            go_on = ~crossed & ((later >= 0) | (earlier >= 0))
+            rows, left, right, later, earlier = (values[go_on] for values in (rows, left, right, later, earlier))
+            undo = later > earlier
+            until = np.where(undo, later, earlier + 1)
+            left, right = np.where(undo, self.right[left], left), np.where(undo, right, self.left[right])
+        return apart
 
     def _build(self, pieces: dict[bytes, tuple[int, float]]) -> None:
         """Trie by depth, each level's missing steps and output links taken from shorter suffixes."""
@@ -49,7 +106,7 @@ class PieceCodec:
             for end in range(1, len(piece) + 1):
                 states.setdefault(piece[:end], len(states))
         count = len(states)
-        self.step = np.zeros((count, 256), dtype=np.int32)
+        self.step = np.zeros((count, 256), dtype=np.uint16 if count < 1 << 16 else np.int32)
         self.piece = np.full(count, -1, dtype=np.int32)
         self.score = np.zeros(count)
         self.length = np.zeros(count, dtype=np.int32)
@@ -89,8 +146,15 @@ class PieceCodec:
             row = np.flatnonzero(ending)
             while len(row):
                 end = ending[row]
-                score = best[at + 1 - self.length[end], row] + self.score[end]
+                before = at + 1 - self.length[end]
+                score = best[before, row] + self.score[end]
                 better = score > best[at + 1, row]
+                if self.joins:
+                    # Nothing is joined with the start or with single bytes.
+                    pair = np.flatnonzero(better & (before > 0))
+                    previous = chosen[before[pair], row[pair]]
+                    known = ~self.is_byte[previous]
+                    better[pair[known]] = self._apart(previous[known], self.piece[end[pair[known]]])
                 of, end_better = row[better], end[better]
                 best[at + 1, of], chosen[at + 1, of], size[at + 1, of] = score[better], self.piece[end_better], self.length[end_better]
                 ending[row] = self.link[end]
@@ -103,54 +167,82 @@ class PieceCodec:
         return [row[row >= 0].astype("<u4").tobytes() for row in ids]
 
     def _learn(self, new: set[str]) -> None:
-        words = sorted(new, key=len)
+        long = {word: self._cut(word) for word in new if len(word) > LONG_WORD} if self.joins else {}
+        words = sorted(new.difference(long).union(*long.values()), key=len)
         start = 0
         while start < len(words):
             # Longer words in smaller groups: the tables of a group hold every position.
             end = start + max(1, min(WORDS_AT_ONCE, 400_000 // max(len(words[min(start + WORDS_AT_ONCE, len(words)) - 1]), 1)))
             self.known.update(zip(words[start:end], self._segment([word.encode() for word in words[start:end]])))
             start = end
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; nulls are empty."""
-        own_mark = self.byte_ids[list(SPACE.encode())].astype("<u4").tobytes()
-        cut = [[WORD.findall(part.replace(" ", SPACE)) for part in f" {text or ''}".split(SPACE)] for text in texts]
-        new = {word for parts in cut for words in parts for word in words}
-        self._learn(new.difference(self.known))
-        found = [own_mark.join(b"".join([self.known[word] for word in words]) for words in parts) for parts in cut]
+        for word, parts in long.items():
+            self.known[word] = b"".join([self.known[part] for part in parts])
+
+    def _cut(self, word: str) -> list[str]:
+        """Parts of a word that no piece crosses."""
+        borders = [0, *[at for at in range(1, len(word)) if word[at - 1:at + 1] not in self.inner], len(word)]
+        return [word[start:end] for start, end in zip(borders, borders[1:])]
+
+    def encode(self, texts: list[str | None]) -> list[bytes | None]:
+        """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
+        cut = [WORD.findall(f" {text}".replace(" ", SPACE)) if text else [] for text in texts]
+        self._learn(set().union(*cut).difference(self.known))
+        found = [None if text is None else b"".join([self.known[word] for word in words]) for text, words in zip(texts, cut)]
         if len(self.known) > MOST_CACHED:
             self.known.clear()
         return found
 
+
+class PieceText:
+    """What each id of a SentencePiece model file stands for."""
+
+    def __init__(self, path: str):
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_file=path)
+        self.spoken = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace(SPACE, " ").encode()
+                       for i in range(model.get_piece_size())]
+
     def decode(self, ids: bytes) -> str:
         """The text of an id sequence."""
         return b"".join([self.spoken[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode(errors="replace")[1:]
 
 
-def codec(path: str) -> PieceCodec:
-    """The codec of a model file, built once in each Python process."""
-    if path not in _codecs:
-        _codecs[path] = PieceCodec(path)
-    return _codecs[path]
+def loaded(kind: type, path: str):
+    """The codec or texts of a model file, built once in each Python process."""
+    if (kind, path) not in _loaded:
+        _loaded[kind, path] = kind(path)
+    return _loaded[kind, path]
 
 
 def encode(docs: DataFrame, model: str) -> DataFrame:
-    """Add ``ids`` to ``docs(text)``: null and empty texts are a single space piece."""
+    """Add ``ids`` to ``docs(text)``: none for an empty text, null for a null one."""
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([one for first in range(0, len(texts), 256) for one in codec(model).encode(texts[first:first + 256].to_pylist())], pa.binary())
+            yield pa.array([one for first in range(0, len(texts), TEXTS_AT_ONCE) for one in loaded(PieceCodec, model).encode(texts[first:first + TEXTS_AT_ONCE].to_pylist())], pa.binary())
 
     return docs.withColumn("ids", ids("text"))
 
 
 def decode(encoded: DataFrame, model: str) -> DataFrame:
-    """Add ``decoded``: the exact text that ``ids`` came from."""
+    """Add ``decoded``: the text that ``ids`` came from, with a space for every ``▁``."""
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            yield pa.array([codec(model).decode(one) for one in ids.to_pylist()], pa.string())
+            yield pa.array([None if one is None else loaded(PieceText, model).decode(one) for one in ids.to_pylist()], pa.string())
 
     return encoded.withColumn("decoded", texts("ids"))
+
+
+def written(ids: Column) -> Column:
+    """Ids in decimal with single spaces between them."""
+
+    @F.arrow_udf("string")
+    def numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for held in batches:
+            yield pa.array([None if one is None else " ".join(map(str, np.frombuffer(one, "<u4").tolist())) for one in held.to_pylist()], pa.string())
+
+    return numbers(ids)

@@ -95,12 +95,12 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def piece_round_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Every document as subword pieces and back: how many pieces, their digest, and whether the text survived."""
+    """Every document as subword ids and back: how many ids, their digest, and the text rebuilt from them."""
     model = tokenizer_file(PIECE_MODEL)
-    docs = read(spark, root, "documents").select("doc_id", "text")
-    return piece_codec.decode(piece_codec.encode(docs, model), model).select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    encoded = piece_codec.encode(read(spark, root, "documents").select("doc_id", "text"), model)
+    return piece_codec.decode(encoded.drop("text"), model).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_ids"), F.sha2(piece_codec.written(F.col("ids")), 256).alias("ids_digest"),
+        F.col("decoded").alias("text"))
 
 
 def filter_effects(spark: SparkSession, root: str) -> DataFrame:
