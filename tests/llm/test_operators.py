@@ -119,6 +119,23 @@ def test_piece_ids_are_those_of_the_library(spark, odd_docs, medium):
             assert row["decoded"] == row["text"].replace("▁", " ")
 
 
+def test_round_trips_describe_the_ids(odd_docs, no_docs):
+    from hashlib import sha256
+
+    from sentencepiece import SentencePieceProcessor
+
+    model = tokenizer("piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=model)
+    found = Counter(map(tuple, piece_codec.round_trips(odd_docs.select("doc_id", "text"), model).collect()))
+    expected = Counter()
+    for i, text in ODD_ROWS:
+        ids = library.encode(text or "")
+        digest = sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        expected[(i, None, None, None) if text is None else (i, len(ids), digest, text.replace("▁", " "))] += 1
+    assert found == expected
+    assert piece_codec.round_trips(no_docs.select("doc_id", "text"), model).count() == 0
+
+
 def test_long_text_without_spaces_is_cut_where_no_piece_crosses():
     import time
 

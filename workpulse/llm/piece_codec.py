@@ -13,16 +13,17 @@ cross the border between them, and one segmentation is left.
 
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-TEXTS_AT_ONCE = 1024
+TEXTS_AT_ONCE = 512
 WORDS_AT_ONCE = 20_000
-MOST_CACHED = 300_000
+MOST_CACHED = 200_000
 # Longer words are cut between letters that stand together in no piece.
 LONG_WORD = 64
 # A byte without a piece costs more than any piece.
@@ -237,12 +238,24 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
     return encoded.withColumn("decoded", texts("ids"))
 
 
-def written(ids: Column) -> Column:
-    """Ids in decimal with single spaces between them."""
+def round_trips(docs: DataFrame, model: str) -> DataFrame:
+    """Replace ``text`` by what its ids say: ``n_ids``, ``ids_digest`` (SHA-256 of the ids in decimal, spaces between) and ``text``.
 
-    @F.arrow_udf("string")
-    def numbers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for held in batches:
-            yield pa.array([None if one is None else " ".join(map(str, np.frombuffer(one, "<u4").tolist())) for one in held.to_pylist()], pa.string())
+    Null texts give nulls.  Both ways run in one Python process for each task.
+    """
 
-    return numbers(ids)
+    @F.arrow_udf("struct<n_ids: bigint, ids_digest: string, text: string>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec, texts_of = loaded(PieceCodec, model), loaded(PieceText, model)
+        for texts in batches:
+            counts, digests, decoded = [], [], []
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                for ids in codec.encode(texts[first:first + TEXTS_AT_ONCE].to_pylist()):
+                    numbers = None if ids is None else np.frombuffer(ids, "<u4").tolist()
+                    counts.append(None if ids is None else len(numbers))
+                    digests.append(None if ids is None else sha256(" ".join(map(str, numbers)).encode()).hexdigest())
+                    decoded.append(None if ids is None else texts_of.decode(ids))
+            yield pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())],
+                                             names=["n_ids", "ids_digest", "text"])
+
+    return docs.withColumn("coded", coded("text")).drop("text").select("*", "coded.*").drop("coded")

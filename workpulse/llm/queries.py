@@ -96,11 +96,7 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, root: str) -> DataFrame:
     """Every document as subword ids and back: how many ids, their digest, and the text rebuilt from them."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = piece_codec.encode(read(spark, root, "documents").select("doc_id", "text"), model)
-    return piece_codec.decode(encoded.drop("text"), model).select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_ids"), F.sha2(piece_codec.written(F.col("ids")), 256).alias("ids_digest"),
-        F.col("decoded").alias("text"))
+    return piece_codec.round_trips(read(spark, root, "documents").select("doc_id", "text"), tokenizer_file(PIECE_MODEL))
 
 
 def filter_effects(spark: SparkSession, root: str) -> DataFrame:
