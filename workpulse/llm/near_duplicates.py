@@ -197,13 +197,17 @@ def listed_shingles(docs: DataFrame, size: int) -> DataFrame:
 def rarest(held: DataFrame) -> DataFrame:
     """The rarest shingles of each set in ``held(key, id, version, n, documents)``, whose rows are distinct.
 
+    ``held`` leaves out the shingles that no other set has.  They are the
+    rarest, so the set's others come after them.
+
     Of two sets that are similar enough, each has too few shingles outside the
     other to fill this list, so they share one of them, whatever the order.
     Rarity keeps passages that many documents quote out of the lists.
     """
-    place = F.row_number().over(Window.partitionBy("id", "version").orderBy("documents", "key"))
+    text = Window.partitionBy("id", "version")
+    place = F.row_number().over(text.orderBy("documents", "key")) + F.col("n") - F.count("*").over(text)
     return held.withColumn("place", place) \
-        .where(100 * (F.col("place") - 1) <= (100 - SIMILAR_PERCENT) * F.col("n")).where("documents > 1").drop("place")
+        .where(100 * (F.col("place") - 1) <= (100 - SIMILAR_PERCENT) * F.col("n")).drop("place")
 
 
 def measured(left: DataFrame, held: DataFrame, docs: DataFrame, size: int) -> DataFrame:
@@ -219,8 +223,9 @@ def measured(left: DataFrame, held: DataFrame, docs: DataFrame, size: int) -> Da
     pivots = left.groupBy("id", "main").count().groupBy("id").agg(F.max(F.struct("count", "main"))["main"].alias("pivot"))
     texts = versions(docs, pivots.select(F.col("pivot").alias("id")).distinct())
     theirs = listed_shingles(texts, size).select(F.col("id").alias("pivot"), "key").distinct().withColumn("shared", F.lit(True))
-    onward = Window.partitionBy("id", "version").orderBy("documents", "key").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    outside = F.col("shared").isNull() & (F.col("documents") > 1)
+    # Counted from the most frequent shingle on, so that each row adds to the one before.
+    onward = Window.partitionBy("id", "version").orderBy(F.desc("documents"), F.desc("key")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    outside = F.col("shared").isNull()
     counted = held.join(pivots, "id").join(theirs, ["pivot", "key"], "left") \
         .withColumn("inside", F.count("shared").over(onward)).withColumn("outside", F.count_if(outside).over(onward))
     # An id with several texts of one size can list a shingle twice; the larger counts hold for both.
@@ -262,7 +267,8 @@ def links(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
     shingled = listed_shingles(spark.read.schema("id long, version long, text string").parquet(f"{path}/waiting"), size)
     shingled.write.parquet(f"{path}/shingles")
     shingled = spark.read.schema(SHINGLES).parquet(f"{path}/shingles")
-    held = shingled.join(shingled.groupBy("key").agg(F.count("*").alias("documents")), "key")
+    shingled.join(shingled.groupBy("key").agg(F.count("*").alias("documents")).where("documents > 1"), "key").write.parquet(f"{path}/held")
+    held = spark.read.parquet(f"{path}/held")
     apart(rarest(held).select("key", "id", "n").distinct(), found).write.parquet(f"{path}/left")
     left = spark.read.parquet(f"{path}/left")
     measured(left, held, docs, size).write.parquet(f"{path}/measured")

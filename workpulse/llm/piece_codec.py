@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-TEXTS_AT_ONCE = 512
+TEXTS_AT_ONCE = 1024
 WORDS_AT_ONCE = 20_000
-MOST_CACHED = 200_000
+MOST_CACHED = 800_000
 # Longer words are cut between letters that stand together in no piece.
 LONG_WORD = 64
 # A byte without a piece costs more than any piece.
