@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workpulse.llm import words
@@ -34,7 +34,7 @@ SIMILAR_PERCENT = 80
 
 MULTIPLIERS = words.mix(np.arange(1, POSITIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
-SHINGLES = "key long, id long, version long, n long"
+SHINGLES = "id long, version long, n long, keys array<long>"
 SETS = "doc_id long, n_shingles long, low long, high long, signature binary"
 
 
@@ -179,39 +179,56 @@ def versions(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def listed_shingles(docs: DataFrame, size: int) -> DataFrame:
-    """``key``, ``id``, ``version`` and the set's size ``n`` for each shingle of ``docs(id, version, text)``; versions are an id's texts."""
+    """``id``, ``version``, the set's size ``n`` and its shingles ``keys`` for each text of ``docs(id, version, text)``; versions are an id's texts."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in words.blocks(batch.column("text"), words.BLOCK_BYTES):
                 part = batch.slice(first, last - first)
                 hashes, before = shingles(part.column("text"), size)
-                count = np.diff(before)
-                owners = [pa.array(np.repeat(part.column(name).to_numpy(), count)) for name in ("id", "version")]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *owners, pa.array(np.repeat(count, count))],
-                                                 names=["key", "id", "version", "n"])
+                keys = pa.ListArray.from_arrays(pa.array(before, pa.int32()), pa.array(hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("version"), pa.array(np.diff(before), pa.int64()), keys],
+                                                 names=["id", "version", "n", "keys"])
 
     return docs.select("id", "version", "text").mapInArrow(listed, SHINGLES)
 
 
-def rarest(held: DataFrame) -> DataFrame:
-    """The rarest shingles of each set in ``held(key, id, version, n, documents)``, whose rows are distinct.
+def ranked(listed: DataFrame) -> DataFrame:
+    """The sets of ``listed(id, version, n, keys)`` with only the shingles that another set has too, rarest first.
+
+    Single shingles travel as two numbers, and each set comes back as one row.
+    """
+    spark, path = listed.sparkSession, scratch_path(listed.sparkSession, "ranked")
+    listed.withColumn("place", F.monotonically_increasing_id()).write.parquet(path)
+    listed = spark.read.schema(f"{SHINGLES}, place long").parquet(path)
+    single = listed.select("place", F.explode("keys").alias("key"))
+    common = single.groupBy("key").agg(F.count("*").alias("documents")).where("documents > 1")
+    # Dealt out by set first, so that lists are made once and not shuffled in parts.
+    ordered = single.join(common, "key").repartition("place").groupBy("place") \
+        .agg(F.sort_array(F.collect_list(F.struct("documents", "key")))["key"].alias("keys"))
+    return listed.drop("keys").join(ordered, "place").drop("place")
+
+
+def rare_count() -> Column:
+    """How many of a ranked set's ``keys`` count as its rarest.
 
-    ``held`` leaves out the shingles that no other set has.  They are the
-    rarest, so the set's others come after them.
+    Shingles that no other set has are rarer than these and take up places.
 
     Of two sets that are similar enough, each has too few shingles outside the
-    other to fill this list, so they share one of them, whatever the order.
+    other to fill all places, so they share one that is listed, whatever the order.
     Rarity keeps passages that many documents quote out of the lists.
     """
-    text = Window.partitionBy("id", "version")
-    place = F.row_number().over(text.orderBy("documents", "key")) + F.col("n") - F.count("*").over(text)
-    return held.withColumn("place", place) \
-        .where(100 * (F.col("place") - 1) <= (100 - SIMILAR_PERCENT) * F.col("n")).drop("place")
+    places = F.floor((100 - SIMILAR_PERCENT) * F.col("n") / 100) + 1
+    return F.greatest(places - F.col("n") + F.size("keys"), F.lit(0)).cast("int")
+
 
+def rarest(sets: DataFrame) -> DataFrame:
+    """``key``, ``id`` and ``n`` for the rarest shingles of each of the ranked ``sets(id, n, keys)``."""
+    return sets.select(F.explode(F.slice("keys", F.lit(1), rare_count())).alias("key"), "id", "n")
 
-def measured(left: DataFrame, held: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """``left(key, id, n, main)`` with what each set can share with another from this shingle on.
+
+def measured(left: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``left(key, id, n, main)`` with what each of the ranked ``sets`` can share with another from this shingle on.
 
     A set's pivot is the first document of the group that it meets most often.
     ``inside`` counts the set's shingles that the pivot has too, ``outside``
@@ -222,15 +239,27 @@ def measured(left: DataFrame, held: DataFrame, docs: DataFrame, size: int) -> Da
     """
     pivots = left.groupBy("id", "main").count().groupBy("id").agg(F.max(F.struct("count", "main"))["main"].alias("pivot"))
     texts = versions(docs, pivots.select(F.col("pivot").alias("id")).distinct())
-    theirs = listed_shingles(texts, size).select(F.col("id").alias("pivot"), "key").distinct().withColumn("shared", F.lit(True))
-    # Counted from the most frequent shingle on, so that each row adds to the one before.
-    onward = Window.partitionBy("id", "version").orderBy(F.desc("documents"), F.desc("key")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    outside = F.col("shared").isNull()
-    counted = held.join(pivots, "id").join(theirs, ["pivot", "key"], "left") \
-        .withColumn("inside", F.count("shared").over(onward)).withColumn("outside", F.count_if(outside).over(onward))
+    # Any set can serve as a pivot, as long as all use the same text of an id.
+    theirs = listed_shingles(texts, size).groupBy(F.col("id").alias("pivot")).agg(F.min_by("keys", "version").alias("theirs"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 500):
+                part = batch.slice(first, 500)
+                rare, found = part.column("rare").to_numpy(), []
+                for place, count in enumerate(rare):
+                    keys, pivot = (part.column(name)[place].values.to_numpy() for name in ("keys", "theirs"))
+                    shared = np.isin(keys, pivot, assume_unique=True)
+                    # Counted from the most frequent shingle on.
+                    found.append((keys[:count], *(np.cumsum(kind[::-1])[::-1][:count] for kind in (shared, ~shared))))
+                keys, inside, outside = (pa.array(np.concatenate(values), pa.int64()) for values in zip(*found))
+                owner = [pa.array(np.repeat(part.column(name).to_numpy(), rare)) for name in ("id", "n", "pivot")]
+                yield pa.RecordBatch.from_arrays([keys, *owner, inside, outside], names=["key", "id", "n", "pivot", "inside", "outside"])
+
+    counted = sets.withColumn("rare", rare_count()).where("rare > 0").join(pivots, "id").join(theirs, "pivot") \
+        .select("id", "n", "pivot", "rare", "keys", "theirs").mapInArrow(count, "key long, id long, n long, pivot long, inside long, outside long")
     # An id with several texts of one size can list a shingle twice; the larger counts hold for both.
-    return left.join(rarest(counted).groupBy("key", "id", "n", "pivot").agg(
-        F.max("inside").alias("inside"), F.max("outside").alias("outside")), ["key", "id", "n"])
+    return left.join(counted.groupBy("key", "id", "n").agg(*[F.max(name).alias(name) for name in ("pivot", "inside", "outside")]), ["key", "id", "n"])
 
 
 def links(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
@@ -264,14 +293,11 @@ def links(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
 
     waiting = apart(members.select("key", "id"), found).where("members > 2").select("id").distinct()
     versions(docs, waiting).write.parquet(f"{path}/waiting")
-    shingled = listed_shingles(spark.read.schema("id long, version long, text string").parquet(f"{path}/waiting"), size)
-    shingled.write.parquet(f"{path}/shingles")
-    shingled = spark.read.schema(SHINGLES).parquet(f"{path}/shingles")
-    shingled.join(shingled.groupBy("key").agg(F.count("*").alias("documents")).where("documents > 1"), "key").write.parquet(f"{path}/held")
-    held = spark.read.parquet(f"{path}/held")
-    apart(rarest(held).select("key", "id", "n").distinct(), found).write.parquet(f"{path}/left")
-    left = spark.read.parquet(f"{path}/left")
-    measured(left, held, docs, size).write.parquet(f"{path}/measured")
+    waiting = spark.read.schema("id long, version long, text string").parquet(f"{path}/waiting")
+    ranked(listed_shingles(waiting, size)).write.parquet(f"{path}/sets")
+    sets = spark.read.schema(SHINGLES).parquet(f"{path}/sets")
+    apart(rarest(sets).distinct(), found).write.parquet(f"{path}/left")
+    measured(spark.read.parquet(f"{path}/left"), sets, docs, size).write.parquet(f"{path}/measured")
     left = spark.read.parquet(f"{path}/measured")
     others = left.where("component != main").select(
         "key", *[F.col(name).alias(alias) for name, alias in (
