@@ -25,21 +25,23 @@ def test_long_texts_are_measured_in_linear_time(spark):
     words = [" ".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=100_000)) for seed in (1, 1, 2)]
     docs = spark.createDataFrame(list(enumerate(" ".join(a + b + c for a, b, c in zip(t[::2], t[4::2], t[8::2])) for t in words)), "doc_id long, text string")
     begin = time.monotonic()
-    sets = near_duplicates.ranked(near_duplicates.listed_shingles(near_duplicates.versions(docs, docs.select(F.col("doc_id").alias("id"))), 2))
+    texts = near_duplicates.versions(docs, docs.select(F.col("doc_id").alias("id")))
+    sets = near_duplicates.ranked(near_duplicates.listed_shingles(texts, 2))
     left = near_duplicates.rarest(sets).withColumn("main", F.lit(0).cast("long"))
-    assert near_duplicates.measured(left, sets, docs, 2).agg(F.max("inside")).first()[0] > 10_000
+    assert near_duplicates.measured(left, sets, texts, 2).agg(F.max("inside")).first()[0] > 10_000
     assert time.monotonic() - begin < 30
 
 
 def test_shared_shingles_are_counted_from_each_rare_one_on(spark):
     """Made-up sets of letters; the first document is the pivot of all."""
-    texts = {0: "a b c d e f g h i j k l", 1: "a b c d e f g h i j x y", 2: "x y c d e f g h i j k z", 3: "a b x y e f g h i j k l"}
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    sets = near_duplicates.ranked(near_duplicates.listed_shingles(near_duplicates.versions(docs, docs.select(F.col("doc_id").alias("id"))), 1))
+    letters = {0: "a b c d e f g h i j k l", 1: "a b c d e f g h i j x y", 2: "x y c d e f g h i j k z", 3: "a b x y e f g h i j k l"}
+    docs = spark.createDataFrame(list(letters.items()), "doc_id long, text string")
+    texts = near_duplicates.versions(docs, docs.select(F.col("doc_id").alias("id")))
+    sets = near_duplicates.ranked(near_duplicates.listed_shingles(texts, 1))
     kept = {row["id"]: row["keys"] for row in sets.collect()}
     pivot = set(kept[0])
-    found = near_duplicates.measured(near_duplicates.rarest(sets).withColumn("main", F.lit(0).cast("long")), sets, docs, 1).collect()
-    assert {row["id"] for row in found} == set(texts)
+    found = near_duplicates.measured(near_duplicates.rarest(sets).withColumn("main", F.lit(0).cast("long")), sets, texts, 1).collect()
+    assert {row["id"] for row in found} == set(letters)
     for row in found:
         onward = kept[row["id"]][kept[row["id"]].index(row["key"]):]
         assert (row["inside"], row["outside"]) == (len(pivot & set(onward)), len(set(onward) - pivot))

@@ -136,14 +136,14 @@ def within_distance(pairs: DataFrame, classes: DataFrame) -> DataFrame:
         .select("a", "b", "sa", "sb").mapInArrow(close, "a long, b long").distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """Pairs whose full shingle sets are similar enough; an id with several texts is linked by any of them."""
+def confirmed(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Pairs whose full sets in ``texts(id, text)`` are similar enough; an id with several texts is linked by any of them."""
     spark = pairs.sparkSession
     path = scratch_path(spark, "pairs")
     pairs.write.parquet(f"{path}/pairs")
     pairs = spark.read.schema("a long, b long").parquet(f"{path}/pairs")
     used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(used, "id").write.parquet(f"{path}/texts")
+    texts.select("id", "text").join(used, "id").write.parquet(f"{path}/texts")
     texts = spark.read.schema("id long, text string").parquet(f"{path}/texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +227,7 @@ def rarest(sets: DataFrame) -> DataFrame:
     return sets.select(F.explode(F.slice("keys", F.lit(1), rare_count())).alias("key"), "id", "n")
 
 
-def measured(left: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+def measured(left: DataFrame, sets: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     """``left(key, id, n, main)`` with what each of the ranked ``sets`` can share with another from this shingle on.
 
     A set's pivot is the first document of the group that it meets most often.
@@ -238,9 +238,9 @@ def measured(left: DataFrame, sets: DataFrame, docs: DataFrame, size: int) -> Da
     ``outside`` together.
     """
     pivots = left.groupBy("id", "main").count().groupBy("id").agg(F.max(F.struct("count", "main"))["main"].alias("pivot"))
-    texts = versions(docs, pivots.select(F.col("pivot").alias("id")).distinct())
     # Any set can serve as a pivot, as long as all use the same text of an id.
-    theirs = listed_shingles(texts, size).groupBy(F.col("id").alias("pivot")).agg(F.min_by("keys", "version").alias("theirs"))
+    theirs = listed_shingles(texts.join(pivots.select(F.col("pivot").alias("id")).distinct(), "id"), size) \
+        .groupBy(F.col("id").alias("pivot")).agg(F.min_by("keys", "version").alias("theirs"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -283,21 +283,22 @@ def links(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
         .where("least < most").select("key", "least").write.parquet(f"{path}/keys")
     chunk_keys(classes).join(spark.read.parquet(f"{path}/keys"), "key").write.parquet(f"{path}/members")
     members = spark.read.parquet(f"{path}/members")
+    # Only these documents are ever compared, so the other texts are read once and not shuffled for each step.
+    versions(docs, members.select("id").distinct()).write.parquet(f"{path}/texts")
+    texts = spark.read.schema("id long, version long, text string").parquet(f"{path}/texts")
 
     tried = stored(members.groupBy("id").agg(F.min("least").alias("least")).where("least < id").select(*pair("least", "id")), "tried-1")
-    found = stored(confirmed(within_distance(tried, classes), docs, size), "found-1")
+    found = stored(confirmed(within_distance(tried, classes), texts, size), "found-1")
 
     others = apart(members.select("key", "id"), found).where("component != main")
     more = stored(others.select(*pair("first", "id")).distinct().join(tried, ["a", "b"], "left_anti"), "tried-2")
-    tried, found = tried.union(more), found.union(stored(confirmed(within_distance(more, classes), docs, size), "found-2"))
+    tried, found = tried.union(more), found.union(stored(confirmed(within_distance(more, classes), texts, size), "found-2"))
 
     waiting = apart(members.select("key", "id"), found).where("members > 2").select("id").distinct()
-    versions(docs, waiting).write.parquet(f"{path}/waiting")
-    waiting = spark.read.schema("id long, version long, text string").parquet(f"{path}/waiting")
-    ranked(listed_shingles(waiting, size)).write.parquet(f"{path}/sets")
+    ranked(listed_shingles(texts.join(waiting, "id"), size)).write.parquet(f"{path}/sets")
     sets = spark.read.schema(SHINGLES).parquet(f"{path}/sets")
     apart(rarest(sets).distinct(), found).write.parquet(f"{path}/left")
-    measured(spark.read.parquet(f"{path}/left"), sets, docs, size).write.parquet(f"{path}/measured")
+    measured(spark.read.parquet(f"{path}/left"), sets, texts, size).write.parquet(f"{path}/measured")
     left = spark.read.parquet(f"{path}/measured")
     others = left.where("component != main").select(
         "key", *[F.col(name).alias(alias) for name, alias in (
@@ -308,7 +309,7 @@ def links(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
     possible = (100 + SIMILAR_PERCENT) * most >= SIMILAR_PERCENT * (F.col("n") + F.col("nx"))
     more = left.join(others, "key").where(possible).where("component != cx AND (component = main OR id < x)") \
         .select(*pair("id", "x")).distinct().join(tried, ["a", "b"], "left_anti")
-    return found.union(stored(confirmed(within_distance(more, classes), docs, size), "found-3"))
+    return found.union(stored(confirmed(within_distance(more, classes), texts, size), "found-3"))
 
 
 def group(docs: DataFrame, shingle_words: int) -> DataFrame:
