@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import zlib
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.llm.conftest import BASE, ODD_ROWS, sentence
 from workpulse.llm import (
     host_rules, language_model, license_scan, near_duplicates, packing, personal_data, piece_codec, quality_classifier,
-    token_store, vector_search)
+    queries, token_store, vector_search)
 from workpulse.session import scratch_path
 
 
@@ -103,6 +104,20 @@ def test_personal_data_is_found_and_replaced(spark, odd_docs, no_docs):
     assert personal_data.find_spans(odd_docs).count() == len(ODD_ROWS) and personal_data.find_spans(no_docs).count() == 0
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    """Made-up addresses and numbers, a different number of each kind in every text."""
+    card, mail, ip, phone = "4111 1111 1111 1111", "ann@example.org", "10.0.0.7", "+49 (30) 1234567"
+    texts = {1: f"{mail}; {card}", 2: f"{ip}, {ip}, {ip}", 3: f"{card} / {card} / {phone}", 4: f"{mail} {mail}", 5: "none", 6: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r for r in queries.personal_spans(spark, str(tmp_path)).collect()}
+    for doc_id, text in texts.items():
+        spans = [(name, m.start(), m.end()) for name, part in zip(personal_data.KINDS, (mail, ip, card, phone))
+                 for m in re.finditer(re.escape(part), text or "")]
+        row = found[doc_id]
+        assert [row[f"n_{name}"] for name in personal_data.KINDS] == [sum(s[0] == name for s in spans) for name in personal_data.KINDS]
+        assert row["base_sha256"] == hashlib.sha256(",".join(f"{n}:{a}:{b}" for n, a, b in spans).encode()).hexdigest()
+
+
 def test_piece_ids_are_those_of_the_library(spark, odd_docs, medium):
     from sentencepiece import SentencePieceProcessor
 

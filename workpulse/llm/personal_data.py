@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workpulse.session import scratch_path
@@ -212,6 +212,11 @@ def find_spans(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.array_sort("base").alias("base"), F.array_sort(F.concat("base", added)).alias("spans"))
 
 
+def number_of(spans: str, kind: int) -> Column:
+    """How many of the spans are of one kind, by its place in ``KINDS``."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def written(spans: str):
     """``kind:start:end`` of each span, joined by commas."""
     names = F.array(*map(F.lit, KINDS))

@@ -72,8 +72,7 @@ def host_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def personal_spans(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = personal_data.find_spans(read(spark, root, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for kind, name in enumerate(personal_data.KINDS)]
+    counts = [personal_data.number_of("base", kind).alias(f"n_{name}") for kind, name in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.written("base"), 256).alias("base_sha256"),
                         personal_data.written("spans").alias("spans"))
 
