@@ -119,6 +119,21 @@ def test_contact_hours_of_a_busy_room_are_cut_into_chunks(spark):
         assert {tuple(row[:3]): row[3] for row in found} == pytest.approx(expected)
 
 
+def test_contact_hours_pair_departments_after_summing_events(spark):
+    """Made-up stays; pairing departments for every event would grow with the square of their number."""
+    import re
+
+    from workpulse.operators.intervals import contact_hours
+
+    noon = dt.datetime(2024, 3, 1, 12)
+    rows = [("hall", name, noon, noon + dt.timedelta(hours=at + 1)) for at, name in enumerate(["A", "B", "B", None])]
+    located = spark.createDataFrame(rows, "location string, department_name string, start_date timestamp, end_date timestamp")
+    found = contact_hours(located, ["B", None, "A"])
+    assert [tuple(row) for row in found.collect()] == [("hall", "A", "B", 2.0)]
+    steps = re.findall(r"\b(Generate|Aggregate|Window|Join) ", found._jdf.queryExecution().optimizedPlan().toString())
+    assert steps[steps.index("Generate") + 1] == "Aggregate"
+
+
 def test_busy_employees_get_tasks_in_proportion(spark):
     from workpulse.operators.staff import join_busy_staff, spread_events
 

@@ -197,39 +197,49 @@ def contact_hours(located: DataFrame, names: list[str], chunk_seconds: int = DEF
     """How long people of different departments are in one location together.
 
     ``located`` has location, department_name (one of ``names``, a small
-    vocabulary), start_date and end_date.  Between two changes in a location,
-    ``a`` people of one department and ``b`` of another share ``a * b`` times
-    the time that passes; no pairs of events are made.  Changes at one instant
-    are summed first, and busy locations are cut into time chunks.
+    vocabulary), start_date and end_date.  No pairs of events are made: with
+    ``a`` people of one department and ``b`` of another present, the time they
+    share is the sum of ``-t`` times the change of ``a * b`` over all arrivals
+    and departures ``t``.  An event of the first department changes it by
+    ``b``, so each event adds one number for every other department.  Busy
+    locations are cut into time chunks, whose sums are combined afterwards.
     """
-    names = sorted(names)
-    present = located.where(F.col("location").isNotNull() & (F.col("end_date") > F.col("start_date")))
+    names = sorted(name for name in names if name is not None)
+    present = located.where(F.col("location").isNotNull() & F.col("department_name").isNotNull() & (F.col("end_date") > F.col("start_date")))
     edges = present.select("location", "department_name", F.explode(F.array(
-        F.struct(F.col("start_date").alias("t"), F.lit(1).alias("delta")),
-        F.struct(F.col("end_date").alias("t"), F.lit(-1).alias("delta")))).alias("e")).select("location", "department_name", "e.*")
-    counts = [f"_count_{at}" for at in range(len(names))]
-    changes = edges.groupBy("location", "t").agg(*[
-        F.sum(F.when(F.col("department_name") == name, F.col("delta")).otherwise(0)).alias(count) for name, count in zip(names, counts)])
-    chunked = add_time_chunks(changes, ["location"], F.col("t"), chunk_seconds, target_rows)
-
-    within = Window.partitionBy("location", "_chunk").orderBy("t")
-    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = chunked.select("location", "_chunk", "t", F.lead("t").over(within).alias("_next"), *[F.sum(c).over(running).alias(c) for c in counts])
-    chunks = Window.partitionBy("location").orderBy("_chunk")
-    before = chunks.rowsBetween(Window.unboundedPreceding, -1)
-    sums = chunked.groupBy("location", "_chunk").agg(F.min("t").alias("_first"), *[F.sum(c).alias(c) for c in counts])
-    carried = sums.select("location", "_chunk", F.lead("_first").over(chunks).alias("_following"),
-                          *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in counts])
-
-    def people(count: str) -> Column:
-        return (F.col(count) + F.col(f"{count}_before")).cast("decimal(18,0)")
-
-    here = F.filter(F.array(*[F.struct(F.lit(name).alias("name"), people(count).alias("people")) for name, count in zip(names, counts)]),
-                    lambda group: group["people"] > 0)
-    passed = (F.unix_micros(F.coalesce("_next", "_following")) - F.unix_micros("t")).cast("decimal(18,0)")
-    stays = local.join(carried, ["location", "_chunk"]).select("location", here.alias("here"), passed.alias("passed")).where(F.size("here") > 1)
-    pairs = F.flatten(F.transform("here", lambda a, at: F.transform(
-        F.slice("here", at + 2, F.size("here")), lambda b: F.struct(
-            a["name"].alias("department_a"), b["name"].alias("department_b"), (a["people"] * b["people"]).alias("pairs")))))
-    return stays.select("location", "passed", F.explode(pairs).alias("pair")).groupBy("location", "pair.department_a", "pair.department_b") \
-        .agg((F.sum(F.col("pair.pairs") * F.col("passed")).cast("double") / 3.6e9).alias("contact_hours"))
+        F.struct(F.col("start_date").alias("t"), F.lit(1).cast("long").alias("delta")),
+        F.struct(F.col("end_date").alias("t"), F.lit(-1).cast("long").alias("delta")))).alias("e")).select("location", "department_name", "e.*")
+    chunked = add_time_chunks(edges, ["location"], F.col("t"), chunk_seconds, target_rows)
+
+    def of(name: str, value: str) -> Column:
+        return F.when(F.col("department_name") == name, F.col(value)).otherwise(0)
+
+    def exact(value: Column | str) -> Column:
+        return F.col(value).cast("decimal(19,0)") if isinstance(value, str) else value.cast("decimal(19,0)")
+
+    # People are counted from the start of the chunk here, and so is time; both may be negative or small.
+    places = range(len(names))
+    running = Window.partitionBy("location", "_chunk").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    moved = F.col("delta") * (F.unix_micros("t") - F.col("_chunk"))
+    local = chunked.select("location", "_chunk", "department_name", "delta", moved.alias("moved"),
+                           *[F.sum(of(name, "delta")).over(running).alias(f"_here_{at}") for at, name in enumerate(names)])
+    sums = local.groupBy("location", "_chunk", "department_name").agg(
+        F.sum("delta").alias("delta"), F.sum("moved").alias("moved"),
+        *[F.sum(F.col("delta") * F.col(f"_here_{at}")).alias(f"_met_{at}") for at in places],
+        *[F.sum(exact(F.col("moved") * F.col(f"_here_{at}"))).alias(f"_moved_{at}") for at in places])
+
+    earlier = Window.partitionBy("location").orderBy("_chunk").rangeBetween(Window.unboundedPreceding, -1)
+    carried = sums.select("*", *[F.coalesce(F.sum(of(name, "delta")).over(earlier), F.lit(0)).alias(f"_before_{at}") for at, name in enumerate(names)])
+
+    def shared(at: int) -> Column:
+        before = exact(f"_before_{at}")
+        change = (before * exact("delta") + exact(f"_met_{at}")).cast("decimal(20,0)")
+        return -F.sum((exact("_chunk") * change + before * exact("moved") + F.col(f"_moved_{at}")).cast("decimal(38,0)"))
+
+    others = carried.groupBy("location", "department_name").agg(
+        F.array(*[F.struct(F.lit(name).alias("name"), shared(at).alias("micros")) for at, name in enumerate(names)]).alias("others"))
+    return (others.select("location", "department_name", F.explode("others").alias("other")).where("department_name != other.name")
+            .groupBy("location", F.least("department_name", "other.name").alias("department_a"),
+                     F.greatest("department_name", "other.name").alias("department_b"))
+            .agg(F.sum("other.micros").alias("micros")).where("micros > 0")
+            .select("location", "department_a", "department_b", (F.col("micros").cast("double") / 3.6e9).alias("contact_hours")))
