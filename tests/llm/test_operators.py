@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -11,11 +12,12 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm.conftest import BASE, ODD_ROWS, sentence
 from workpulse.llm import (
     host_rules, language_model, license_scan, near_duplicates, packing, personal_data, piece_codec, quality_classifier,
-    queries, token_store, vector_search)
+    queries, subwords, token_store, vector_search)
 from workpulse.session import scratch_path
 
 
@@ -24,8 +26,6 @@ def tokenizer(name: str) -> str:
 
 
 def plain_ids(name: str, text: str | None, end: int) -> np.ndarray:
-    from tokenizers import Tokenizer
-
     whole = Tokenizer.from_file(tokenizer(name))
     return np.array([*whole.encode(text or "", add_special_tokens=False).ids, end], dtype="<u4")
 
@@ -39,6 +39,20 @@ def test_token_store_gives_back_all_ids(spark, odd_docs, no_docs):
     assert token_store.token_digests(no_docs, scratch_path(spark, "test-store"), tokenizer("byte_bpe_50k.json"), 2).count() == 0
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_are_cut_where_the_tokenizer_does(name):
+    """Made-up texts of letters, marks and all kinds of white space."""
+    draw = random.Random(5)
+    parts = ["a", "B", " ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\x1c", "É", "é", "\u0301", "İ", "Σ", "µ", "ß", "'s", ".", ",", "1", "日"]
+    texts = [*parts, *("".join(draw.choices(parts, k=draw.randint(2, 20))) for _ in range(3000))]
+    found = subwords.encoder(tokenizer(name)).encode(texts)
+    expected = Tokenizer.from_file(tokenizer(name)).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [one.ids for one in expected]
+    if name.startswith("word"):
+        # A line end parts words that are remembered each.
+        assert not any("\n" in word for word in subwords.encoder(tokenizer(name)).known)
+
+
 def test_perfect_hash_is_minimal_and_turns_strangers_away():
     keys = np.random.default_rng(0).integers(0, 2**63, (2, 5000)).astype(np.uint64)
     sizes, bits, slot = token_store.perfect_hash(*keys)

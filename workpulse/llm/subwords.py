@@ -3,7 +3,8 @@
 Both supported kinds of tokenizer (byte-level pieces that carry the space
 before a word, and pieces with word ends that drop white space) never merge
 across a space that is followed by a visible character.  A text can be cut
-there, and most of its words have been encoded before.  Texts that contain one
+there, and most of its words have been encoded before.  Where white space is
+dropped, every space and line end is such a place.  Texts that contain one
 of the file's added tokens, such as an end mark, are left to the tokenizer.
 """
 
@@ -50,6 +51,9 @@ class WordEncoder:
         self.lead = " " if "ByteLevel" in _kinds(json.loads(self.tokenizer.to_str())["pre_tokenizer"]) \
             and self.tokenizer.encode(" a", add_special_tokens=False).ids \
             != self.tokenizer.encode("a", add_special_tokens=False).ids else ""
+        # Up to this letter, the normalizer does no more than lower-case.
+        normalizer = self.tokenizer.normalizer
+        self.last_plain = "ÿ" if normalizer and all(normalizer.normalize_str(c) == c.lower() for c in map(chr, range(128, 256)) if c.isalpha()) else "z"
         self.letters = Letters(self.tokenizer.pre_tokenizer)
         self.stops = {stop: self.tokenizer.encode(stop, add_special_tokens=False).ids for stop in STOPS}
         self.known: dict[str, bytes] = {}
@@ -64,10 +68,12 @@ class WordEncoder:
         steps = self.tokenizer
         normalize = steps.normalizer.normalize_str if steps.normalizer else str
         split, tokenize, letters, found = steps.pre_tokenizer.pre_tokenize_str, steps.model.tokenize, self.letters, []
+        last_plain = self.last_plain if steps.normalizer else ""
         for word in words:
             core = word[:-1] if word[-1:] in STOPS else word
-            if core.isalpha():
-                plain = core.lower() if steps.normalizer and core.isascii() else normalize(core)
+            plain = "" if not core.isalpha() else core.lower() if max(core) <= last_plain else normalize(core)
+            # Lower-casing can part a letter from its mark.
+            if plain.isalpha():
                 ids = [token.id for token in tokenize((lead + plain).translate(letters))]
                 if core is not word:
                     ids += self.stops[word[-1]]
@@ -92,9 +98,11 @@ class WordEncoder:
         out, known, openings = [], self.known, self.openings
         for start in range(0, len(texts), 64):
             part = [text or "" for text in texts[start:start + 64]]
+            if not self.lead:
+                part = [text.replace("\n", " ") for text in part]
             cut = [text.split(" ") for text in part]
             new = set().union(*cut).difference(known)
-            unsafe = {word for word in new if not word or word[0].isspace()}
+            unsafe = {word for word in new if not word or word[0].isspace()} if self.lead else None
             if unsafe:
                 # Only spaces before a visible character are safe to cut at.
                 cut = [words if unsafe.isdisjoint(words) else CUT.split(text) for text, words in zip(part, cut)]
