@@ -238,14 +238,40 @@ def test_attention_learns_from_every_window(odd_docs, monkeypatch):
     assert seen == [sum(len(language_model.windows(np.zeros(n, dtype=np.int64))[0]) for n in lengths)] * language_model.ROUNDS
 
 
-def test_rare_pairs_count_like_frequent_ones(odd_docs, monkeypatch):
-    def scores() -> list[float]:
-        rows = language_model.score(odd_docs, F.lit(False), tokenizer("word_bpe_49k.json"), 49_408, 1).collect()
-        return sorted(r["score"] for r in rows)
-
-    expected = scores()
-    monkeypatch.setattr(language_model, "FREQUENT_PAIRS", 20)
-    assert scores() == pytest.approx(expected, rel=1e-5)
+def test_rare_pairs_count_like_frequent_ones(odd_docs):
+    """Each id, whatever stands before it, gets what attention over the ids before it says."""
+    docs = odd_docs.select("doc_id", F.lit(1).cast("long").alias("same"), "text", F.lit(True).alias("learn"))
+    model = language_model.train(language_model.encode(docs, tokenizer("word_bpe_49k.json"), 1), 49_408)
+    weights = {name: table.astype(np.float64) for name, table in model.weights.items()}
+
+    def plain(ids: np.ndarray) -> float:
+        total, inputs = 0.0, [49_408, *map(int, ids)]
+        for at, one in enumerate(ids):
+            first = at // language_model.NEW * language_model.NEW - language_model.CONTEXT
+            x = weights["ids"][[inputs[max(place, 0)] for place in range(first, at + 1)]]
+            seen = np.exp(x @ (x[-1] @ weights["query"]) + weights["apart"][np.arange(len(x))[::-1]])
+            hidden = np.tanh(np.concatenate([seen @ x / seen.sum(), x[-1]]) @ weights["state"])
+            choice = np.exp(hidden @ weights["choice"])
+            total += np.log10(choice @ weights["kinds"][one] / choice.sum())
+        return total
+
+    texts = [plain_ids("word_bpe_49k.json", text, 1) for text in (BASE, "again " * 200, sentence(99, 50), "")]
+    assert model.score(texts) == pytest.approx([plain(ids) for ids in texts], rel=1e-5)
+
+
+def test_attention_predicts_rare_ids_from_earlier_ones(spark, odd_docs):
+    """Made-up texts that keep to one of two sets of rare words; the word before each, always the same, tells nothing."""
+    vocabulary = Tokenizer.from_file(tokenizer("word_bpe_49k.json")).get_vocab()
+    rare = sorted(word[:-4] for word in vocabulary if re.fullmatch("[a-z]{6}</w>", word))[:200]
+    draw, sets = random.Random(7), (rare[::2], rare[1::2])
+    texts = [" ".join(f"the {draw.choice(sets[i % 2])}" for _ in range(60)) for i in range(500)]
+    docs = spark.createDataFrame([(i, 1, text, True) for i, text in enumerate(texts)], "doc_id long, same long, text string, learn boolean")
+    model = language_model.train(language_model.encode(docs, tokenizer("word_bpe_49k.json"), 1), 49_408)
+    the, *known = (np.array([vocabulary[f"{word}</w>"] for word in part], dtype="<u2") for part in (["the"], *sets))
+    for own, other in (known, known[::-1]):
+        opening = [one for word in own[:6] for one in (the[0], word)]
+        scores = [model.score([np.array([*opening, the[0], word], dtype="<u2") for word in part[6:]]).mean() for part in (own, other)]
+        assert scores[0] > scores[1] + 0.5
 
 
 def test_near_copies_of_one_text_are_grouped_as_by_brute_force(spark):
