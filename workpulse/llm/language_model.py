@@ -92,9 +92,13 @@ def first_weights(counts: np.ndarray, seed: int = 0) -> dict[str, np.ndarray]:
 
 
 def weighed(weights: dict[str, np.ndarray], counts: np.ndarray) -> dict[str, np.ndarray]:
-    """The weights with each id's places among the kinds scaled to its count."""
-    scale = (counts + 0.1) * (FIRST_PLACES * KINDS / (counts + 0.1).sum()) / weights["kinds"].sum(axis=1)
-    return weights | {"kinds": weights["kinds"] * scale.astype(np.float32)[:, None]}
+    """The weights with each id's places among the kinds scaled to its count.
+
+    Every kind keeps a small share, as numbers next to zero are very slow to work with.
+    """
+    shares = weights["kinds"] / weights["kinds"].sum(axis=1, keepdims=True) + np.float32(1e-6)
+    scale = (counts + 0.1) * (FIRST_PLACES * KINDS / (counts + 0.1).sum()) / (1 + 1e-6 * KINDS)
+    return weights | {"kinds": shares * scale.astype(np.float32)[:, None]}
 
 
 APART = np.arange(CONTEXT, WINDOW)[:, None] - np.arange(WINDOW)
@@ -133,11 +137,14 @@ def log_probabilities(weights: dict[str, np.ndarray], inputs: np.ndarray, target
 
 
 def sums_by_id(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``ids`` that are not negative and the sum of each one's rows."""
+    """The distinct ``ids`` that are not negative and the sum of each one's rows.
+
+    Two neighbouring columns are added as one complex number, in half the time.
+    """
     order = np.argsort((ids + 1).astype(np.uint16), kind="stable")
     ids = ids.take(order)
     starts = np.flatnonzero(np.diff(ids, prepend=-1))
-    return ids[starts], np.add.reduceat(values.take(order, axis=0), starts, axis=0)
+    return ids[starts], np.add.reduceat(values.view(np.complex64).take(order, axis=0), starts, axis=0).view(np.float32)
 
 
 class Learner:
@@ -194,10 +201,11 @@ class Learner:
         to_query = to_scores @ x
         to_x = to_scores.transpose(0, 2, 1) @ query
         to_x += scores.transpose(0, 2, 1) @ to_sums
-        to_x[:, CONTEXT:] += to_query @ weights["query"].T
-        to_x[:, CONTEXT:] += to_both[:, :, WIDTH:]
-        slopes = {"choice": hidden.T @ choice, "state": both.reshape(-1, 2 * WIDTH).T @ inner,
-                  "query": own.reshape(-1, WIDTH).T @ to_query.reshape(-1, WIDTH),
+        to_own = to_query @ weights["query"].T
+        to_own += to_both[:, :, WIDTH:]
+        to_x[:, CONTEXT:] += to_own
+        slopes = {"choice": (choice.T @ hidden).T, "state": (inner.T @ both.reshape(-1, 2 * WIDTH)).T,
+                  "query": (to_query.reshape(-1, WIDTH).T @ own.reshape(-1, WIDTH)).T,
                   "apart": np.bincount(APART.ravel(), to_scores.sum(axis=0).ravel(), minlength=WINDOW).astype(np.float32)}
         for name, slope in slopes.items():
             slope /= np.float32(max(np.count_nonzero(known), 1))
