@@ -198,6 +198,27 @@ def test_search_finds_neighbours_and_skips_vectors_without_direction(spark, odd_
     assert len(found) == 150 and hits >= 135
 
 
+def test_search_sends_a_query_once_to_each_shelf(spark, odd_docs, monkeypatch):
+    """Equal vectors fill a cell beyond one shelf; ties go to smaller ids, and vectors do not travel to every cell."""
+    monkeypatch.setattr(vector_search, "SHELF_VECTORS", 300)
+    draw = np.random.default_rng(1).normal(size=(2000, 8))
+    draw[500:1400] = draw[500]
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(draw)]
+    sent, compare = spark.sparkContext.accumulator(0), vector_search.compare_shelf
+
+    def counted(queries, entries, count):
+        sent.add(len(queries))
+        return compare(queries, entries, count)
+
+    monkeypatch.setattr(vector_search, "compare_shelf", counted)
+    found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0, 5).collect()
+    assert 0 < sent.value <= 20 * (2000 // 300 + 1)
+    by_query = {}
+    for row in sorted(found, key=lambda r: (r["query_id"], r["rank"])):
+        by_query.setdefault(row["query_id"], []).append(row["vec_id"])
+    assert len(found) == 100 and by_query[500] == [501, 502, 503, 504, 505] and by_query[900] == [500, 501, 502, 503, 504]
+
+
 def test_language_model_scores(odd_docs, no_docs):
     asked = F.coalesce(F.col("doc_id") == 4, F.lit(False))
     rows = language_model.score(odd_docs, asked, tokenizer("word_bpe_49k.json"), 49_408, 1).collect()

@@ -3,13 +3,14 @@
 Unit vectors are cut into halves and each half gets its own centroids, so a
 few centroids make many cells.  A query visits pairs of centroids by summed
 distance, nearest first, until the cells hold a set share of all vectors;
-what they hold is then ranked by exact cosine.  Visited cells are compared in
-blocks of bounded size, so neither a full cell nor many queries meet in one task.
+what they hold is then ranked by exact cosine.  Neighbouring cells share a shelf
+of bounded size, and a full cell spreads over several.  A query's vector travels
+once to each shelf it visits and is compared there with whole cells by matrix
+products, which leave few vectors for the exact cosine.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,11 @@ VECTORS_PER_CELL, MOST_CENTROIDS = 200, 256
 # Share of all vectors that a query's cells hold.  Vectors without clusters need a
 # large one: at 0.8, nine in ten true neighbours are found even among random vectors.
 VISITED_SHARE = 0.8
-BLOCK_VECTORS, BLOCK_QUERIES = 4096, 1024
+SHELF_VECTORS, SHELF_QUERIES = 8192, 1024
+# Pairs whose exact cosines are taken at once.
+PAIRS = 1 << 16
+# Matrix products differ from exact cosines by less than this.
+ROUNDING = 1e-9
 ROUNDS = 10
 
 FOUND = "query_id long, vec_id long, score double"
@@ -37,12 +42,15 @@ def usable(embedding: Column) -> Column:
     return embedding.isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(embedding, lambda x: x != 0)
 
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors brought to length one."""
+    unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return unit / np.sqrt((unit * unit).sum(axis=1, keepdims=True))
+
+
 def halves(vectors: np.ndarray) -> list[np.ndarray]:
     """Both halves of the vectors, brought to length one."""
-    middle = (vectors.shape[1] + 1) // 2
-    largest = np.abs(vectors).max(axis=1, keepdims=True)
-    unit = vectors / largest
-    unit = unit / np.sqrt((unit * unit).sum(axis=1, keepdims=True))
+    middle, unit = (vectors.shape[1] + 1) // 2, directions(vectors)
     return [unit[:, :middle], unit[:, middle:]]
 
 
@@ -60,27 +68,48 @@ def fit_centroids(vectors: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
-def visited(near: list[np.ndarray], held: np.ndarray, enough: float) -> list[int]:
+def visited(near: list[np.ndarray], held: np.ndarray, enough: float) -> np.ndarray:
     """Cells by summed distance until they hold ``enough`` vectors; ``near`` has the distances to each half's centroids."""
-    order = [np.argsort(distance, kind="stable") for distance in near]
-    width, cells, total = len(near[1]), [], 0
-    waiting, seen = [(near[0][order[0][0]] + near[1][order[1][0]], 0, 0)], {(0, 0)}
-    while waiting and total < enough:
-        _, i, j = heapq.heappop(waiting)
-        cell = int(order[0][i]) * width + int(order[1][j])
-        if held[cell]:
-            cells.append(cell)
-            total += int(held[cell])
-        for a, b in ((i + 1, j), (i, j + 1)):
-            if a < len(near[0]) and b < width and (a, b) not in seen:
-                seen.add((a, b))
-                heapq.heappush(waiting, (near[0][order[0][a]] + near[1][order[1][b]], a, b))
-    return cells
-
-
-def cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Exact cosine in double precision, the same for equal vectors wherever they stand."""
-    return (vectors * query).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum()))
+    cells = np.flatnonzero(held)
+    cells = cells[np.argsort((near[0][:, None] + near[1]).ravel()[cells], kind="stable")]
+    return cells[:np.searchsorted(np.cumsum(held[cells]), enough) + 1]
+
+
+def cosines(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Exact cosine of each row pair in double precision, the same for equal vectors wherever they stand."""
+    return (vectors * others).sum(axis=1) / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((others * others).sum(axis=1)))
+
+
+def best(found: pd.DataFrame, count: int) -> pd.DataFrame:
+    """The first ``count`` rows of each query by score, ties by id."""
+    return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(count)
+
+
+def compare_cell(asked: np.ndarray, query_ids: np.ndarray, held: np.ndarray, ids: np.ndarray, count: int) -> pd.DataFrame:
+    """The ``count`` nearest of the ``held`` vectors for each one ``asked``, never one with its own id."""
+    near = directions(asked) @ directions(held).T
+    near[query_ids[:, None] == ids] = -np.inf
+    least = np.partition(near, -count, axis=1)[:, -count] - ROUNDING if len(ids) > count else np.full(len(asked), -np.inf)
+    query, at = np.nonzero((near >= least[:, None]) & (near > -np.inf))
+    score = [cosines(held[at[i:i + PAIRS]], asked[query[i:i + PAIRS]]) for i in range(0, len(at), PAIRS)]
+    return best(pd.DataFrame({"query_id": query_ids[query], "vec_id": ids[at], "score": np.concatenate([np.zeros(0), *score])}), count)
+
+
+def compare_shelf(queries: pd.DataFrame, entries: pd.DataFrame, count: int) -> pd.DataFrame:
+    """The ``count`` nearest entries of a shelf for each query, among the cells that the query visits."""
+    found = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
+    if queries.empty or entries.empty:
+        return found[0]
+    entries = entries.sort_values("cell")
+    held, ids, cells = np.stack(entries["embedding"]), entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
+    asked, query_ids = np.stack(queries["embedding"]), queries["vec_id"].to_numpy()
+    visits, visitors = np.concatenate(queries["cells"].tolist()), np.repeat(np.arange(len(queries)), queries["cells"].map(len))
+    order = np.argsort(visits, kind="stable")
+    visits, visitors = visits[order], visitors[order]
+    for cell in np.intersect1d(cells, visits):
+        here, by = (slice(*np.searchsorted(column, [cell, cell + 1])) for column in (cells, visits))
+        found.append(compare_cell(asked[visitors[by]], query_ids[visitors[by]], held[here], ids[here], count))
+    return best(pd.concat(found), count)
 
 
 def nearest(vectors: DataFrame, queries: Column, count: int) -> DataFrame:
@@ -114,38 +143,39 @@ def nearest(vectors: DataFrame, queries: Column, count: int) -> DataFrame:
     for row in stored.groupBy("cell").count().collect():
         held[row["cell"]] = row["count"]
     asked = stored.where(queries).dropDuplicates(["vec_id"])
-    parts = asked.count() // BLOCK_QUERIES + 1
+    parts = asked.count() // SHELF_QUERIES + 1
     enough = max(VISITED_SHARE * total, count + 1)
+    # A cell stands on ``spread`` shelves from ``shelf`` on.
+    shelf, spread = (np.cumsum(held) - held) // SHELF_VECTORS, held // SHELF_VECTORS + 1
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first in range(0, len(batch), 64):
                 part = batch.iloc[first:first + 64]
                 near = [distances(half, own) for half, own in zip(halves(np.stack(part["embedding"])), centroids)]
-                rows = [(i, cell, block) for i in range(len(part)) for cell in visited([near[0][i], near[1][i]], held, enough)
-                        for block in range(int(held[cell]) // BLOCK_VECTORS + 1)]
-                at, cell, block = zip(*rows)
-                yield part.iloc[list(at)][["vec_id", "embedding"]].assign(cell=cell, block=block)
+                at, shelves, lists = [], [], []
+                for i in range(len(part)):
+                    cells = np.sort(visited([near[0][i], near[1][i]], held, enough))
+                    copies = spread[cells]
+                    stands = np.repeat(shelf[cells] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
+                    own, starts = np.unique(stands, return_index=True)
+                    at += [i] * len(own)
+                    shelves += own.tolist()
+                    lists += np.split(np.repeat(cells, copies), starts[1:])
+                yield part.iloc[at][["vec_id", "embedding"]].assign(cells=lists, shelf=shelves)
 
     def compare(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or entries.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        matrix, ids, found = np.stack(entries["embedding"]), entries["vec_id"].to_numpy(), []
-        for query_id, query in zip(queries["vec_id"], queries["embedding"]):
-            score = cosines(matrix, query)
-            score[ids == query_id] = -np.inf
-            least = np.partition(score, -count)[-count] if len(score) > count else -np.inf
-            at = np.flatnonzero((score >= least) & (score > -np.inf))
-            at = at[np.lexsort((ids[at], -score[at]))][:count]
-            found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at], "score": score[at]}))
-        return pd.concat(found)
-
-    blocks = F.array(*[F.lit(int(n) // BLOCK_VECTORS + 1) for n in held])
-    entries = stored.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.get(blocks, F.col("cell").cast("int")))) \
-        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-    probes = asked.select("vec_id", "embedding").mapInPandas(visit, "vec_id long, embedding array<double>, cell long, block long") \
+        return compare_shelf(queries, entries, count)
+
+    used = np.flatnonzero(held)
+    places = spark.createDataFrame(pd.DataFrame({"cell": used, "first": shelf[used], "spread": spread[used]}))
+    entries = stored.join(F.broadcast(places), "cell") \
+        .withColumn("shelf", F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("spread"))) \
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))) \
+        .select("vec_id", "embedding", "cell", "shelf", "part")
+    probes = asked.select("vec_id", "embedding").mapInPandas(visit, "vec_id long, embedding array<double>, cells array<long>, shelf long") \
         .withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("long"))
-    keys = ["cell", "block", "part"]
+    keys = ["shelf", "part"]
     found = probes.groupBy(*keys).cogroup(entries.groupBy(*keys)).applyInPandas(compare, FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
