@@ -53,6 +53,19 @@ def test_words_are_cut_where_the_tokenizer_does(name):
         assert not any("\n" in word for word in subwords.encoder(tokenizer(name)).known)
 
 
+def test_words_are_encoded_once(monkeypatch):
+    """Words after a line end are remembered apart from those before it, and words in use outlast a full memory."""
+    monkeypatch.setattr(subwords, "MOST_CACHED", 40)
+    encoder, learned = subwords.WordEncoder(tokenizer("byte_bpe_50k.json")), []
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda words, *lead: learned.extend(words) or ids(words, *lead))
+    encoder.encode(["so it went.\nThen it went on", "and it went.\nThen no more", "all went.\nThen"])
+    assert learned.count("\nThen") == 1 and not any("\n" in word[1:] for word in learned)
+    for number in range(60):
+        encoder.encode([f"so it went {'abcdefgh'[number % 8]}{'klmnopqr'[number // 8]}x"])
+    assert learned.count("went") == 1 and len(encoder.known) + len(encoder.older) <= 50
+
+
 def test_perfect_hash_is_minimal_and_turns_strangers_away():
     keys = np.random.default_rng(0).integers(0, 2**63, (2, 5000)).astype(np.uint64)
     sizes, bits, slot = token_store.perfect_hash(*keys)

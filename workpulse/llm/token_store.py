@@ -125,8 +125,8 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, wide: b
         with replaced(f"{path}/shard-{shard:06d}.ids") as out:
             while batch is not None:
                 tokens = []
-                for start in range(0, batch.num_rows, 64):
-                    for ids in encode(batch.column("text")[start:start + 64].to_pylist()):
+                for start in range(0, batch.num_rows, 1024):
+                    for ids in encode(batch.column("text")[start:start + 1024].to_pylist()):
                         out.write(np.append(np.frombuffer(ids, "<u4"), end_id).astype(kind).tobytes())
                         tokens.append(len(ids) // 4 + 1)
                 ends = position + np.cumsum(tokens, dtype=np.int64)
