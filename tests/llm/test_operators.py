@@ -6,10 +6,12 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -247,6 +249,17 @@ def test_language_model_scores(odd_docs, no_docs):
     assert language_model.score(no_docs, asked, tokenizer("word_bpe_49k.json"), 49_408, 1).count() == 0
 
 
+def test_counting_words_needs_little_memory():
+    texts = pa.array([f"word{number} and more of the same " * 1000 for number in range(1000)])
+    language_model.distinct_tokens(texts[:10])
+    tracemalloc.start()
+    kinds, n = language_model.distinct_tokens(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(kinds) == 1006 and n.sum() == 1000 * (6 * 1000 + 1)
+    assert most < 8 * texts.nbytes
+
+
 def test_probabilities_of_the_next_id_add_up_to_one(odd_docs):
     docs = odd_docs.select("doc_id", F.lit(1).cast("long").alias("same"), "text", F.lit(True).alias("learn"))
     model = language_model.train(language_model.encode(docs, tokenizer("word_bpe_49k.json"), 1), 49_408)

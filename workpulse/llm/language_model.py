@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workpulse.llm import words
-from workpulse.llm.subwords import encoder
+from workpulse.llm.subwords import encoder, forget_words
 from workpulse.session import scratch_path
 
 # Hidden numbers of a place, and distributions over all ids that it chooses from.
@@ -285,6 +285,7 @@ def count_ids(encoded: DataFrame, size: int) -> tuple[np.ndarray, int]:
     """How often each id stands in the training documents, and how many these are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         counts = np.zeros(size + 1, dtype=np.int64)
         for batch in batches:
             for ids in in_parts(id_arrays(batch.column("ids"))):
@@ -338,12 +339,22 @@ def hashed_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found, before[1:], END_MARK), before + np.arange(len(before))
 
 
+def distinct_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of all texts' words and end marks, and how often each stands.
+
+    Texts are hashed in blocks, as that needs many times their size in memory.
+    """
+    found = [hashed_tokens(texts.slice(first, last - first))[0] for first, last in words.blocks(texts)]
+    return np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *found]), return_counts=True)
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (a hash) and ``n`` over the rows of ``docs(text, learn)`` with ``learn``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         for batch in batches:
-            kinds, n = np.unique(hashed_tokens(batch.column("text"))[0], return_counts=True)
+            kinds, n = distinct_tokens(batch.column("text"))
             yield pa.RecordBatch.from_arrays([pa.array(kinds.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     return docs.where("learn").select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -363,32 +374,33 @@ def word_scores(docs: DataFrame) -> DataFrame:
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
     shared = spark.sparkContext.broadcast((top["word"].to_numpy(), np.log10(top["n"].to_numpy() + 1.0)))
 
-    def looked_up(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logs = shared.value
-        for first, last in words.blocks(batch.column("text")):
-            part = batch.slice(first, last - first)
-            found, before = hashed_tokens(part.column("text"))
-            found = found.view(np.int64)
-            at = np.searchsorted(known, found)
-            at[at == len(known)] = 0
-            frequent = known[at] == found if len(known) else np.zeros(len(found), dtype=bool)
-            yield part.column("same").to_numpy(), found, before, frequent, np.where(frequent, logs[at], 0) if len(known) else np.zeros(len(found))
-
-    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for same, _, before, frequent, logs in looked_up(batch):
-                columns = same, np.diff(before), words.sums_between(frequent, before), words.sums_between(logs, before)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["same", "n_tokens", "known", "logs"])
-
-    def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for same, found, before, frequent, _ in looked_up(batch):
-                owner = np.repeat(same, np.diff(before))
-                yield pa.RecordBatch.from_arrays([pa.array(owner[~frequent]), pa.array(found[~frequent])], names=["same", "word"])
-
-    texts = docs.select("same", "text")
-    scored = texts.mapInArrow(score_frequent, "same long, n_tokens long, known long, logs double")
-    rare = texts.mapInArrow(list_rare, "same long, word long").join(counts, "word") \
+            for first, last in words.blocks(batch.column("text")):
+                part = batch.slice(first, last - first)
+                found, before = hashed_tokens(part.column("text"))
+                found = found.view(np.int64)
+                if len(known):
+                    at = np.searchsorted(known, found)
+                    at[at == len(known)] = 0
+                    frequent = known[at] == found
+                    found_logs = np.where(frequent, logs[at], 0)
+                else:
+                    frequent, found_logs = np.zeros(len(found), dtype=bool), np.zeros(len(found))
+                rare_before = np.concatenate([[0], np.cumsum(~frequent)])[before]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("same"), pa.array(np.diff(before)), pa.array(words.sums_between(frequent, before)),
+                     pa.array(words.sums_between(found_logs, before)),
+                     pa.ListArray.from_arrays(pa.array(rare_before.astype(np.int32)), pa.array(found[~frequent]))],
+                    names=["same", "n_tokens", "known", "logs", "words"])
+
+    # Each text is hashed once; its rare words are listed beside its sums.
+    path = scratch_path(spark, "tokens")
+    listed = "same long, n_tokens long, known long, logs double, words array<long>"
+    docs.select("same", "text").mapInArrow(look_up, listed).write.parquet(path)
+    scored = spark.read.schema(listed).parquet(path)
+    rare = scored.select("same", F.explode("words").alias("word")).join(counts, "word") \
         .groupBy("same").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     # Repeated rows have their rare words counted once for each copy.
     once = scored.groupBy("same").agg(F.count("*").alias("copies"), *[F.first(name).alias(name) for name in ("n_tokens", "known", "logs")])

@@ -198,3 +198,8 @@ def encoder(path: str) -> WordEncoder:
     if path not in _encoders:
         _encoders[path] = WordEncoder(path)
     return _encoders[path]
+
+
+def forget_words() -> None:
+    """Free what encoders of this Python process remember, for work that encodes no more texts."""
+    _encoders.clear()
